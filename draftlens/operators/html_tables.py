@@ -106,14 +106,23 @@ def cell_by_stat(cells: Column, stat: str) -> Column:
 
 
 def season_columns(names: Column, named: str = "exact") -> dict:
-    """Where the career jobs find each field: G, Rec and AV by name, yards and TDs by position."""
-    ignore = named == "any_case"
+    """Where the career jobs find each field (0-based column, -1 when absent).
+
+    ``exact``: G, Rec and AV by exact name, receiving yards and TDs at columns 9 and 11.
+    ``any_case``: the first columns named g, rec, yds, td and av in any case.
+    """
+    if named == "any_case":
+        return {f: name_index(names, f, True) for f in ["g", "rec", "yds", "td", "av"]}
+
+    def fixed(i):
+        return F.when(F.size(names) > i, F.lit(i)).otherwise(F.lit(-1))
+
     return {
-        "g": name_index(names, "G", ignore),
-        "rec": name_index(names, "Rec", ignore),
-        "yds": F.lit(9),
-        "td": F.lit(11),
-        "av": name_index(names, "AV", ignore),
+        "g": name_index(names, "G"),
+        "rec": name_index(names, "Rec"),
+        "yds": fixed(9),
+        "td": fixed(11),
+        "av": name_index(names, "AV"),
     }
 
 
@@ -185,8 +194,6 @@ def with_season_table(parsed: DataFrame, mode: str = "visible", named: str = "ex
 
 def column_present(field: str) -> Column:
     """Whether the located table has the column a field reads."""
-    if field in ("yds", "td"):
-        return F.size("names") > F.col("col_idx")[field]
     return F.col("col_idx")[field] >= 0
 
 

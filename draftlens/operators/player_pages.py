@@ -310,23 +310,26 @@ def last_season_games(parsed: DataFrame, mode: str = "visible") -> DataFrame:
     )
 
 
-def published_career_row(parsed: DataFrame, mode: str = "visible") -> DataFrame:
-    df = H.with_season_table(parsed, mode).filter(F.col("season_table").isNotNull())
+def published_picks() -> Column:
+    """(source, row) candidates for the published totals, on a ``with_season_table`` row."""
     fields = {f: F.col("col_idx")[f] for f in ["g", "rec", "yds", "td", "av"]}
     rows = F.concat(
         H.named_rows(H.section_rows(F.col("season_table"), "body"), fields),
         H.named_rows(H.section_rows(F.col("season_table"), "foot"), fields),
     )
-    df = df.withColumn("all_rows", rows)
-    career = H.first(F.filter("all_rows", lambda r: r.season == "Career"))
-    tail = H.last("all_rows")
+    career = H.first(F.filter(rows, lambda r: r.season == "Career"))
+    tail = H.last(rows)
     tail_ok = F.coalesce(tail.season, F.lit("")).eqNullSafe("") | (F.lower(tail.season) == "career")
-    picks = F.array(
+    return F.array(
         F.struct(F.lit("first_career").alias("source"), career.alias("r")),
         F.struct(F.lit("last_row").alias("source"), F.when(tail_ok, tail).alias("r")),
     )
+
+
+def published_career_row(parsed: DataFrame, mode: str = "visible") -> DataFrame:
+    df = H.with_season_table(parsed, mode).filter(F.col("season_table").isNotNull())
     return (
-        df.select("player_id", F.explode(picks).alias("p"))
+        df.select("player_id", F.explode(published_picks()).alias("p"))
         .filter(F.col("p.r").isNotNull())
         .select(
             "player_id",
