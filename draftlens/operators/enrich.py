@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from draftlens.functions import columns as C
 from draftlens.operators import html_tables as H
@@ -285,13 +286,21 @@ def thousand_yard_seasons(threshold: int = 1000) -> Column:
     return F.when(t.isNotNull(), F.size(hits).cast("long")).otherwise(F.lit(0).cast("long"))
 
 
-def score_success(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
-    typed = R.typed_with_pending(roster)
-    parsed = latest_responses(player_pages)
-    tys = parsed.select(
+def page_thousand_yard_seasons(parsed: DataFrame) -> DataFrame:
+    """Per latest response: its status and 1,000-yard season count (0 unless status 200)."""
+    return parsed.select(
         "player_id", "status",
         F.when(F.col("status") == 200, thousand_yard_seasons()).otherwise(F.lit(0).cast("long")).alias("tys"),
     )
+
+
+def score_success(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
+    """Estimated seasons, success score and two-of-six label per roster row (429s left out)."""
+    return score_success_from(roster, page_thousand_yard_seasons(latest_responses(player_pages)))
+
+
+def score_success_from(roster: DataFrame, tys: DataFrame) -> DataFrame:
+    typed = R.typed_with_pending(roster)
     df = typed.join(tys, "player_id", "left").filter(~F.col("status").eqNullSafe(429))
     av = F.coalesce(C.decimal_to_long(F.col("raw_career_av")), F.lit(0).cast("long"))
     games = F.coalesce(C.decimal_to_long(F.col("raw_games_played")), F.lit(0).cast("long"))
@@ -360,3 +369,74 @@ def career_total_audit(parsed: DataFrame) -> DataFrame:
         same.alias("matches"),
         (F.col("pub_g") - F.col("games_played")).alias("gap_games"),
     )
+
+
+# -- replaying crawl runs ----------------------------------------------------------------------
+
+def replay_crawl_runs(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
+    """Resumable passes, one per crawl run in order, as a closed form (no driver loop).
+
+    A pending row is finished by the first run (in run order) whose outcome for its player
+    leaves career_av not NULL; until then each run that holds its player overwrites it.
+    So a row ends with its first finishing outcome, else with its player's last run
+    outcome. Passes stop once no row is pending, so their number is the latest finishing
+    run position if every pending row finishes, else the number of runs.
+    """
+    runs = player_pages.groupBy("run_id").agg(F.min("fetched_at").alias("first_fetch"))
+    ordered = runs.withColumn(
+        "run_pos", F.row_number().over(Window.orderBy("first_fetch", "run_id"))
+    )
+    n_runs = runs.select(F.count("*")).scalar()
+    outcomes = run_outcomes(player_pages, latest_run_only=False).join(
+        F.broadcast(ordered.select("run_id", "run_pos")), "run_id"
+    )
+    o = F.struct("run_pos", "run_id", "new_av", "new_games", "new_note")
+    per_player = outcomes.groupBy("player_id").agg(
+        F.min(F.when(F.col("new_av").isNotNull(), o)).alias("fin"),
+        F.max(o).alias("last"),
+    )
+    typed = R.typed_with_pending(roster)
+    df = typed.join(per_player, "player_id", "left")
+    chosen = F.when(F.col("pending"), F.coalesce("fin", "last"))
+    df = df.withColumn("o", chosen).withColumn(
+        "finished_in_run", F.when(F.col("pending"), F.col("fin.run_id"))
+    ).withColumn(
+        "_pass_need",
+        F.when(F.col("pending"), F.coalesce(F.col("fin.run_pos").cast("long"), n_runs.cast("long"))),
+    )
+    passes = df.select(F.coalesce(F.max("_pass_need"), F.lit(0).cast("long"))).scalar()
+    change = F.col("o").isNotNull()
+    return df.select(
+        "player_id", "league", "year", "player",
+        F.when(change, F.col("o.new_av")).otherwise(F.col("career_av")).alias("career_av"),
+        F.when(change, F.col("o.new_games")).otherwise(F.col("games_played")).alias("games_played"),
+        F.when(change, F.col("o.new_note")).otherwise(F.col("note")).alias("note"),
+        "finished_in_run",
+        passes.alias("passes"),
+    )
+
+
+def label_agreement(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
+    """How often the final, strict and two-of-six labels agree, over distinct roster players.
+
+    All three come from one tokenizing pass over each player's latest response.
+    """
+    parsed = latest_responses(player_pages)
+    df = PP.with_profile(parsed)
+    ok = F.col("status") == 200
+    strict = F.when(ok, F.when(F.col("table_found"), PP.strict_success()).otherwise(F.lit(False)))
+    labels = df.select(
+        "player_id", "status",
+        F.col("successful").alias("final"),
+        strict.alias("strict"),
+        F.when(ok, thousand_yard_seasons()).otherwise(F.lit(0).cast("long")).alias("tys"),
+    )
+    two = score_success_from(roster, labels.select("player_id", "status", "tys")).groupBy("player_id").agg(
+        F.max("successful").alias("two_of_six"))
+    players = roster.filter(F.col("player_id") != "").select("player_id").distinct()
+    return (
+        players.join(labels.select("player_id", "final", "strict"), "player_id", "left")
+        .join(two, "player_id", "left")
+        .groupBy("final", "strict", "two_of_six")
+        .agg(F.count("*").alias("players"))
+    )

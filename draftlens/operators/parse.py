@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from draftlens import schemas
+from draftlens.functions import html_tokenizer
+
+# The tokenizer travels with the task by value, so executors need no installed package.
+cloudpickle.register_pickle_by_value(html_tokenizer)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _EMPTY = {
     "comments": None,
@@ -45,8 +53,7 @@ def parse_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
     def run(batches):
         import pyarrow as pa
 
-        from draftlens.functions.html_tokenizer import tokenize_page
-
+        tokenize_page = html_tokenizer.tokenize_page
         for batch in batches:
             htmls = batch.column(html_col).to_pylist()
             columns = {name: [] for name in parsed_names}
