@@ -155,6 +155,7 @@ def run_outcomes(player_pages: DataFrame, latest_run_only: bool) -> DataFrame:
         latest = P.latest_player_pages(player_pages).select("player_id", "run_id")
         log = player_pages.join(latest, ["player_id", "run_id"], "left_semi")
     attempts = P.first_attempts(log, 3)
+    attempts = attempts.repartition(P.parse_partitions(attempts), "fetch_id")
     parsed = parse_pages(
         attempts.select("run_id", "player_id", "fetch_id", "pos", "status", "error",
                         F.when(F.col("status") == 200, F.col("html")).alias("html"))

@@ -61,9 +61,24 @@ def latest_fetch_keys(pages: DataFrame, key: str = "player_id", id_col: str = "f
     )
 
 
+def parse_partitions(df: DataFrame) -> int:
+    """Task count for tokenizing: the session's shuffle partitions.
+
+    Tokenizing costs CPU per byte far above a scan's, so its input is spread over a fixed
+    number of tasks that adaptive execution does not merge by byte size.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def rows_for_fetches(pages: DataFrame, keys: DataFrame, id_col: str = "fetch_id") -> DataFrame:
-    """The log rows of the chosen fetch ids, one copy each, with the key table's extra columns."""
-    return pages.join(keys.drop(*[c for c in keys.columns if c in pages.columns and c != id_col]), id_col).dropDuplicates([id_col])
+    """The log rows of the chosen fetch ids, one copy each, with the key table's extra columns.
+
+    One exchange on the id both removes repeated copies and spreads the bodies over
+    ``parse_partitions`` tasks for tokenizing.
+    """
+    extra = keys.drop(*[c for c in keys.columns if c in pages.columns and c != id_col])
+    chosen = pages.join(extra, id_col)
+    return chosen.repartition(parse_partitions(pages), id_col).dropDuplicates([id_col])
 
 
 def latest_player_pages(player_pages: DataFrame) -> DataFrame:

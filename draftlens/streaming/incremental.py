@@ -21,6 +21,7 @@ from draftlens.operators import draft as D
 from draftlens.operators import enrich as E
 from draftlens.operators import roster as R
 from draftlens.operators.parse import parse_pages
+from draftlens.sources import pages as P
 from draftlens.sources import versions as V
 
 
@@ -130,7 +131,8 @@ def response_candidates(batch: DataFrame) -> DataFrame:
     A response is applied as the lenient (safe) enrichment treats it; 429s change nothing
     and are skipped; a response finishes the row when it leaves career_av not NULL.
     """
-    log = batch.dropDuplicates(["fetch_id"]).filter(F.col("status").isNull() | (F.col("status") != 429))
+    log = batch.filter(F.col("status").isNull() | (F.col("status") != 429))
+    log = log.repartition(P.parse_partitions(batch), "fetch_id").dropDuplicates(["fetch_id"])
     parsed = parse_pages(log.select("player_id", "fetch_id", "fetched_at", "status", "error",
                                     F.when(F.col("status") == 200, F.col("html")).alias("html")))
     res = E.av_games_results(parsed, "lenient", keep=("fetched_at",))
