@@ -96,6 +96,8 @@ class _Tokenizer(HTMLParser):
             row = table["open_row"]
             if row is not None:
                 section = row.pop("section")
+                if row.pop("in_tbody"):
+                    table["tbody_rows"] += 1
                 n = table["row_counts"].get(section, 0)
                 table["row_counts"][section] = n + 1
                 table["rows"].append(
@@ -118,6 +120,7 @@ class _Tokenizer(HTMLParser):
                     "table_idx": table["table_idx"],
                     "table_id": table["table_id"],
                     "comment_idx": self.comment_idx,
+                    "tbody_rows": table["tbody_rows"],
                     "rows": table["rows"],
                 }
             )
@@ -178,6 +181,7 @@ class _Tokenizer(HTMLParser):
                 "table_id": amap.get("id"),
                 "rows": [],
                 "row_counts": {},
+                "tbody_rows": 0,
                 "section": None,
                 "open_row": None,
                 "open_cell": None,
@@ -192,6 +196,7 @@ class _Tokenizer(HTMLParser):
             self._close_open(("tr", "td", "th"))
             table["open_row"] = {
                 "section": table["section"] or "body",
+                "in_tbody": table["section"] == "body",
                 "row_class": amap.get("class"),
                 "cells": [],
             }

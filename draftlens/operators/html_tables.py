@@ -88,8 +88,16 @@ def expand_cells(cells: Column) -> Column:
 
 
 def header_names(table: Column) -> Column:
-    """Leaf column names: the last head row expanded over column spans."""
-    return expand_cells(last(section_rows(table, "head")).cells)
+    """Leaf column names: the last head row expanded over column spans.
+
+    Columns that only a wider head row covers are NULL, so every column of the header
+    has a position.
+    """
+    heads = section_rows(table, "head")
+    names = expand_cells(last(heads).cells)
+    width = F.array_max(F.transform(heads, lambda r: F.size(expand_cells(r.cells))))
+    pad = F.array_repeat(F.lit(None).cast("string"), F.greatest(width - F.size(names), F.lit(0)))
+    return F.when(F.size(heads) > 0, F.concat(names, pad))
 
 
 def name_index(names: Column, name: str, ignore_case: bool = False) -> Column:

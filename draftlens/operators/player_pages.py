@@ -69,7 +69,7 @@ def table_catalog(parsed: DataFrame, only_with_id: bool = False) -> DataFrame:
         "t.table_idx",
         "t.table_id",
         "t.comment_idx",
-        F.size(F.filter("t.rows", lambda r: r.section == "body")).cast("long").alias("body_rows"),
+        F.col("t.tbody_rows").cast("long").alias("body_rows"),
     )
     return out.filter(F.col("table_id").isNotNull()) if only_with_id else out
 
@@ -419,7 +419,7 @@ def write_comment_dumps(blocks: DataFrame, out_dir: str) -> None:
 
 def seasons_played(parsed: DataFrame) -> Column:
     digits = F.filter("year_ids", lambda y: y.rlike(r"^[0-9]+$"))
-    n = F.size(F.array_distinct(F.transform(digits, lambda y: y.cast("long"))))
+    n = F.size(F.array_distinct(digits))
     return F.when(n > 0, n.cast("long"))
 
 

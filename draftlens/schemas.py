@@ -102,6 +102,7 @@ TABLE = T.StructType(
         T.StructField("table_idx", T.IntegerType()),
         T.StructField("table_id", T.StringType()),
         T.StructField("comment_idx", T.IntegerType()),
+        T.StructField("tbody_rows", T.IntegerType()),
         T.StructField("rows", T.ArrayType(ROW)),
     ]
 )
