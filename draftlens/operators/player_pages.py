@@ -404,15 +404,20 @@ def dump_comment_blocks(comments: DataFrame, needle: str = H.SEASON_TABLE_ID) ->
 
 
 def write_comment_dumps(blocks: DataFrame, out_dir: str) -> None:
-    """One UTF-8 text file per page (a folder per player) holding its blocks in comment order."""
+    """One UTF-8 text file per page (a folder per player) holding its blocks in comment order.
+
+    A page's blocks come from that one page's row, so joining them stays bounded by the
+    page's size. The text writer ends each row with a newline, which stands in for the
+    last newline of the final block.
+    """
+    ordered = F.array_sort(F.collect_list(F.struct("comment_idx", "block")))
+    text = F.array_join(F.transform(ordered, lambda b: b.block), "")
     (
-        blocks.select("player_id", "comment_idx", F.col("block").alias("value"))
-        .repartition("player_id")
-        .sortWithinPartitions("player_id", "comment_idx")
-        .drop("comment_idx")
-        .write.mode("overwrite")
+        blocks.groupBy("player_id")
+        .agg(text.alias("value"))
+        .select("player_id", F.expr("substring(value, 1, length(value) - 1)").alias("value"))
+        .write.mode("errorifexists")
         .partitionBy("player_id")
-        .option("lineSep", "")
         .text(out_dir)
     )
 

@@ -40,3 +40,57 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
         spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd-checkpoints"))
     path = os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+# CSV header names of the enrichment files and the library's column for each.
+CSV_HEADERS = {
+    "Year": "year",
+    "Player": "player",
+    "Player_ID": "player_id",
+    "College": "college",
+    "Pick": "pick",
+    "Round": "round",
+    "Team": "team",
+    "League": "league",
+    "Career_AV": "career_av",
+    "Games_Played": "games_played",
+    "Receptions": "receptions",
+    "Receiving_Yards": "receiving_yards",
+    "Receiving_TDs": "receiving_tds",
+    "Career_Yards": "receiving_yards",
+    "Career_TDs": "receiving_tds",
+    "Rec/Game": "rec_per_game",
+    "Yards/Game": "yards_per_game",
+    "TD/Game": "td_per_game",
+    "Pro_Bowls": "pro_bowls",
+    "All_Pros": "all_pros",
+    "OPOY": "opoy",
+    "Successful": "successful",
+    "Note": "note",
+    "Awards": "awards",
+}
+
+
+def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A headed roster CSV read as text and bound by header name; absent columns are NULL.
+
+    Column order differs between files, so nothing is bound by position.
+    """
+    from pyspark.sql import functions as F
+
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    renamed = raw.select(*[F.col(f"`{c}`").alias(CSV_HEADERS.get(c, c)) for c in raw.columns])
+    present = set(renamed.columns)
+    cols = []
+    for field in schemas.ROSTER.fields:
+        if field.name in present:
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name)
+                        if field.dataType != schemas.ROSTER["note"].dataType else F.col(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return renamed.select(*cols)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Headed CSV with missing values written empty, one folder of part files."""
+    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
