@@ -450,3 +450,19 @@ def player_summary(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
         "player_id", "league", "year", "player", "games_played", "career_av", "receiving_yards",
         "receiving_tds", "seasons_played",
     )
+
+
+def best_seasons(parsed: DataFrame, mode: str = "visible") -> DataFrame:
+    """Each player's best clean season by receiving yards (ties go to the earlier row).
+
+    A peak season is a common scouting summary next to career totals; rows without a
+    numeric yards cell never win. Computed within the page's row, so it needs no shuffle.
+    """
+    df = H.with_season_table(parsed, mode).filter(F.col("season_table").isNotNull())
+    ranked = F.filter("clean", lambda r: r.yds.isNotNull())
+    best = F.array_max(F.transform(ranked, lambda r: F.struct(
+        r.yds.alias("k_yds"), (-r.row_idx).alias("k_row"), r.season.alias("season"), r.g.alias("g"),
+        r.rec.alias("rec"), r.yds.alias("yds"), r.td.alias("td"), r.av.alias("av"))))
+    return df.select("player_id", F.size("clean").cast("long").alias("seasons"), best.alias("b")).filter(
+        F.col("b").isNotNull()
+    ).select("player_id", "seasons", "b.season", "b.g", "b.rec", "b.yds", "b.td", "b.av")

@@ -69,3 +69,11 @@ def test_garbage_page_yields_no_table_and_keeps_others(spark):
     parsed = parsed_for(spark, [("TestAa00", page(season_table(TRADED))), ("TestBb00", "<table><tr><td>&#99999999;<<>")])
     assert PP.career_totals(parsed).count() == 1
     assert parsed.count() == 2
+
+
+def test_best_season_by_yards_ties_to_earlier_row(spark):
+    rows = [season_row("2018", 10, 20, 500, 3, 5), season_row("2019", 12, 30, 500, 2, 7),
+            season_row("2020", 12, 30, "x", 2, 7)]
+    parsed = parsed_for(spark, [("TestAa00", page(season_table(rows)))])
+    got = [tuple(r) for r in PP.best_seasons(parsed).collect()]
+    assert got == [("TestAa00", 3, 2018, 10, 20, 500, 3, 5)]
