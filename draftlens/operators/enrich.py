@@ -17,6 +17,7 @@ from draftlens.operators import player_pages as PP
 from draftlens.operators import roster as R
 from draftlens.operators.parse import parse_pages
 from draftlens.sources import pages as P
+from draftlens.sources.tables import shared_dir
 
 AV_GAMES_OUTPUT = ["player_id", "league", "year", "player", "college", "pick", "round", "team",
                    "career_av", "games_played", "note"]
@@ -300,9 +301,16 @@ def score_success(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
     return score_success_from(roster, page_thousand_yard_seasons(latest_responses(player_pages)))
 
 
-def score_success_from(roster: DataFrame, tys: DataFrame) -> DataFrame:
+def score_success_from(roster: DataFrame, tys: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Scores per roster row given each player's response status and 1,000-yard count.
+
+    Rows whose response is a 429 are left out unless ``keep`` asks for ``status``; other
+    ``keep`` columns of ``tys`` pass through.
+    """
     typed = R.typed_with_pending(roster)
-    df = typed.join(tys, "player_id", "left").filter(~F.col("status").eqNullSafe(429))
+    df = typed.join(tys, "player_id", "left")
+    if "status" not in keep:
+        df = df.filter(~F.col("status").eqNullSafe(429))
     av = F.coalesce(C.decimal_to_long(F.col("raw_career_av")), F.lit(0).cast("long"))
     games = F.coalesce(C.decimal_to_long(F.col("raw_games_played")), F.lit(0).cast("long"))
     awards = C.awards_counts(F.col("raw_awards"))
@@ -311,6 +319,7 @@ def score_success_from(roster: DataFrame, tys: DataFrame) -> DataFrame:
         av.alias("career_av"), games.alias("games_played"),
         awards["pro_bowls"].alias("pro_bowls"), awards["all_pros"].alias("all_pros"), awards["opoy"].alias("opoy"),
         F.coalesce(F.col("tys"), F.lit(0).cast("long")).alias("thousand_yard_seasons"),
+        *keep,
     )
     est = F.when(F.col("games_played") == 0, F.lit(0).cast("long")).otherwise(
         F.greatest(F.lit(1).cast("long"), F.bround(F.col("games_played") / F.lit(16.0), 0).cast("long"))
@@ -389,13 +398,17 @@ def replay_crawl_runs(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
     )
     n_runs = runs.select(F.count("*")).scalar()
     outcomes = run_outcomes(player_pages, latest_run_only=False).join(
-        F.broadcast(ordered.select("run_id", "run_pos")), "run_id"
+        ordered.select("run_id", "run_pos"), "run_id"
     )
     o = F.struct("run_pos", "run_id", "new_av", "new_games", "new_note")
     per_player = outcomes.groupBy("player_id").agg(
         F.min(F.when(F.col("new_av").isNotNull(), o)).alias("fin"),
         F.max(o).alias("last"),
     )
+    # Both the rows and the pass count read the per-player outcomes: cut the lineage once
+    # in shared storage instead of tokenizing the runs twice.
+    shared_dir(player_pages.sparkSession, "replay")
+    per_player = per_player.checkpoint()
     typed = R.typed_with_pending(roster)
     df = typed.join(per_player, "player_id", "left")
     chosen = F.when(F.col("pending"), F.coalesce("fin", "last"))
@@ -432,12 +445,10 @@ def label_agreement(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
         strict.alias("strict"),
         F.when(ok, thousand_yard_seasons()).otherwise(F.lit(0).cast("long")).alias("tys"),
     )
-    two = score_success_from(roster, labels.select("player_id", "status", "tys")).groupBy("player_id").agg(
-        F.max("successful").alias("two_of_six"))
-    players = roster.filter(F.col("player_id") != "").select("player_id").distinct()
-    return (
-        players.join(labels.select("player_id", "final", "strict"), "player_id", "left")
-        .join(two, "player_id", "left")
-        .groupBy("final", "strict", "two_of_six")
-        .agg(F.count("*").alias("players"))
+    rows = score_success_from(roster.filter(F.col("player_id") != ""), labels, keep=("status", "final", "strict"))
+    per_player = rows.groupBy("player_id").agg(
+        F.max(F.when(~F.col("status").eqNullSafe(429), F.col("successful"))).alias("two_of_six"),
+        F.any_value("final").alias("final"),
+        F.any_value("strict").alias("strict"),
     )
+    return per_player.groupBy("final", "strict", "two_of_six").agg(F.count("*").alias("players"))

@@ -60,12 +60,14 @@ def draft_class_report(enriched: DataFrame) -> DataFrame:
 
 
 def extraction_coverage(enriched: DataFrame) -> DataFrame:
-    """Rows per outcome note with their share of all rows (one global count, no collect)."""
-    total = enriched.select(F.count("*")).scalar()
-    return enriched.groupBy("note").agg(
+    """Rows per outcome note with their share of all rows."""
+    by_note = enriched.groupBy("note").agg(
         F.count("*").alias("rows"),
         F.count("career_av").alias("with_totals"),
-    ).select("note", "rows", (F.col("rows") / total).alias("share"), "with_totals")
+    )
+    # One row per distinct note remains, so the total is a window over that small result.
+    total = F.sum("rows").over(Window.partitionBy())
+    return by_note.select("note", "rows", (F.col("rows") / total).alias("share"), "with_totals")
 
 
 def top_performers_by_class(enriched: DataFrame, k: int = 5) -> DataFrame:
