@@ -24,7 +24,7 @@ def rows_of(records):
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql.BY_JOB))
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, data_dir, name, scale):
     base = os.path.join(data_dir, scale)
     con = duckdb.connect()
