@@ -39,6 +39,7 @@ def main(argv=None) -> None:
     ap.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     ap.add_argument("--roster-csv", help="read the roster from this headed CSV instead")
     ap.add_argument("--snapshots", help="save the result as a new numbered version here too")
+    ap.add_argument("--missing-text", help="with --format csv, write missing text values as this (e.g. N/A)")
     args = ap.parse_args(argv)
     if _inside(args.output, args.input) or (args.roster_csv and _inside(args.output, args.roster_csv)):
         raise SystemExit("the output must not be inside an input")
@@ -52,7 +53,7 @@ def main(argv=None) -> None:
     if args.snapshots:
         V.write_next_version(spark, df, args.snapshots)
     if args.format == "csv":
-        write_csv(df, args.output)
+        write_csv(df, args.output, args.missing_text)
     else:
         df.write.mode("errorifexists").parquet(args.output)
     if args.job == "dump_comments":

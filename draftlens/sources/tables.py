@@ -91,6 +91,16 @@ def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
     return renamed.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV with missing values written empty, one folder of part files."""
+def write_csv(df: DataFrame, path: str, missing_text: str | None = None) -> None:
+    """Headed CSV, one folder of part files. Missing values are written empty, or as
+    ``missing_text`` (for example 'N/A') in text columns when given."""
+    if missing_text is not None:
+        from pyspark.sql import functions as F
+        from pyspark.sql import types as T
+
+        df = df.select(*[
+            F.coalesce(F.col(f.name), F.lit(missing_text)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name)
+            for f in df.schema.fields
+        ])
     df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
