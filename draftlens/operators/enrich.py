@@ -361,24 +361,24 @@ def stale_state_audit(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
 
 def career_total_audit(parsed: DataFrame) -> DataFrame:
     """Computed totals against the published Career row, from one pass over each page."""
-    df = PP.with_careers(parsed).filter("table_found")
+    df = PP.with_published_rows(PP.with_careers(parsed))
     career = F.filter(PP.published_picks(), lambda p: p.source == "first_career")
-    df = df.withColumn("pub", H.first(career).r).filter(F.col("pub").isNotNull())
-    pub = {f: C.cell_integer(F.col(f"pub.{f}")) for f in ["g", "yds", "av"]}
-    df = df.withColumns({f"pub_{k}": v for k, v in pub.items()})
+    df = df.withColumn("pub", H.first(career).r)
+    df = df.withColumns({f"pub_{k}": C.cell_integer(F.col(f"pub.{k}")) for k in ["g", "yds", "av"]})
     same = (
         F.col("games_played").eqNullSafe(F.col("pub_g"))
         & F.col("receiving_yards").eqNullSafe(F.col("pub_yds"))
         & F.col("career_av").eqNullSafe(F.col("pub_av"))
     )
-    return df.select(
-        "player_id",
+    values = F.struct(
         F.col("games_played").alias("computed_games"), F.col("pub_g").alias("published_games"),
         F.col("receiving_yards").alias("computed_yds"), F.col("pub_yds").alias("published_yds"),
         F.col("career_av").alias("computed_av"), F.col("pub_av").alias("published_av"),
         same.alias("matches"),
         (F.col("pub_g") - F.col("games_played")).alias("gap_games"),
     )
+    keep = F.col("table_found") & F.col("pub").isNotNull()
+    return H.rows_where(df, keep, values).select("player_id", "r.*")
 
 
 # -- replaying crawl runs ----------------------------------------------------------------------

@@ -33,6 +33,26 @@ def first_comment_containing(needle: str) -> Column:
     return first(F.filter("comments", lambda c: c.text.contains(needle)))
 
 
+def explode_array(df: DataFrame, column: str, key: str = "player_id") -> DataFrame:
+    """One row ``r`` per element of a computed array column.
+
+    ``explode_outer`` plus a NULL filter, because for ``explode`` the optimizer infers a
+    non-empty-array filter and pushes it below the projections, computing the whole
+    array expression a second time.
+    """
+    return df.select(key, F.explode_outer(column).alias("r")).filter(F.col("r").isNotNull())
+
+
+def rows_where(df: DataFrame, cond: Column, value: Column, key: str = "player_id") -> DataFrame:
+    """(key, r) for rows where ``cond`` holds, ``r`` being the computed struct ``value``.
+
+    A plain filter on a computed column is pushed below the projection with the whole
+    expression copied into it, so the expression runs twice; a zero-or-one element array
+    exploded this way keeps a single evaluation.
+    """
+    return explode_array(df.select(key, F.when(cond, F.array(value)).alias("_kept")), "_kept", key)
+
+
 def comments_rows(parsed: DataFrame, key_cols: list[str]) -> DataFrame:
     return parsed.select(*key_cols, F.inline("comments"))
 
@@ -150,10 +170,17 @@ def named_rows(rows: Column, fields: dict) -> Column:
 
 
 def clean_rows(rows: Column, fields: list[str]) -> Column:
-    """Four-digit seasons, first occurrence of each, with numbers and text flags per field."""
-    real = F.filter(rows, lambda r: F.coalesce(r.season.rlike(FOUR_DIGITS), F.lit(False)))
-    seasons = F.transform(real, lambda r: r.season)
-    firsts = F.filter(real, lambda r, i: F.array_position(seasons, r.season) == i + 1)
+    """Four-digit seasons, first occurrence of each, with numbers and text flags per field.
+
+    A four-digit season's first position among all rows is also its first among the real
+    seasons, so one pass over ``rows`` with its season list keeps the first of each.
+    """
+    seasons = F.transform(rows, lambda r: r.season)
+    firsts = F.filter(
+        rows,
+        lambda r, i: F.coalesce(r.season.rlike(FOUR_DIGITS), F.lit(False))
+        & (F.array_position(seasons, r.season) == i + 1),
+    )
     return F.transform(
         firsts,
         lambda r: F.struct(

@@ -90,7 +90,7 @@ def locate_season_table(parsed: DataFrame, table_id: str = H.SEASON_TABLE_ID) ->
             for mode in H.LOOKUP_MODES
         ]
     )
-    return parsed.select("player_id", F.explode(picks).alias("p")).select(
+    return parsed.select("player_id", F.explode_outer(picks).alias("p")).filter(F.col("p").isNotNull()).select(
         "player_id",
         "p.mode",
         F.col("p.t").isNotNull().alias("found"),
@@ -100,15 +100,16 @@ def locate_season_table(parsed: DataFrame, table_id: str = H.SEASON_TABLE_ID) ->
 
 
 def season_table_headers(parsed: DataFrame, mode: str = "visible") -> DataFrame:
-    located = parsed.withColumn("t", H.locate_table(mode)).filter(F.col("t").isNotNull())
-    return located.select("player_id", F.posexplode(H.header_names(F.col("t"))).alias("col_idx", "name")).select(
+    located = parsed.withColumn("t", H.locate_table(mode))
+    cols = located.select("player_id", F.posexplode_outer(H.header_names(F.col("t"))).alias("col_idx", "name"))
+    return cols.filter(F.col("col_idx").isNotNull()).select(
         "player_id", F.col("col_idx").cast("int").alias("col_idx"), "name", F.lower("name").alias("name_lower")
     )
 
 
 def season_rows(parsed: DataFrame, mode: str = "visible") -> DataFrame:
     df = H.with_season_table(parsed, mode)
-    return df.select("player_id", F.explode("season_rows").alias("r")).select(
+    return H.explode_array(df, "season_rows").select(
         "player_id", "r.row_idx", "r.row_class", "r.season", "r.g", "r.rec", "r.yds", "r.td", "r.av"
     )
 
@@ -120,7 +121,7 @@ def non_career_rows(parsed: DataFrame, mode: str = "visible") -> DataFrame:
 def clean_seasons(parsed: DataFrame, mode: str = "visible") -> DataFrame:
     df = H.with_season_table(parsed, mode)
     fields = ["g", "rec", "yds", "td", "av"]
-    return df.select("player_id", F.explode("clean").alias("r")).select(
+    return H.explode_array(df, "clean").select(
         "player_id",
         "r.season",
         "r.row_idx",
@@ -133,7 +134,8 @@ def recent_seasons(parsed: DataFrame, n: int = 3, mode: str = "visible") -> Data
     """Each player's last ``n`` clean seasons in table order; recency 1 is the last row."""
     df = H.with_season_table(parsed, mode)
     recent = F.slice(F.reverse("clean"), 1, n)
-    return df.select("player_id", F.posexplode(recent).alias("i", "r")).select(
+    pos = df.select("player_id", F.posexplode_outer(recent).alias("i", "r")).filter(F.col("r").isNotNull())
+    return pos.select(
         "player_id",
         (F.col("i") + 1).cast("int").alias("recency"),
         "r.season", "r.g", "r.rec", "r.yds", "r.td", "r.av",
@@ -161,7 +163,8 @@ def with_careers(parsed: DataFrame, mode: str = "visible") -> DataFrame:
 
 
 def career_totals(parsed: DataFrame, mode: str = "visible") -> DataFrame:
-    return with_careers(parsed, mode).filter("table_found").select("player_id", *CAREER_FIELDS)
+    df = with_careers(parsed, mode)
+    return H.rows_where(df, F.col("table_found"), F.struct(*CAREER_FIELDS)).select("player_id", "r.*")
 
 
 def rate_columns() -> dict:
@@ -282,12 +285,11 @@ def strict_profile(player_pages: DataFrame) -> DataFrame:
 # -- footers, summary rows and the meta box ----------------------------------------
 
 def footer_totals(parsed: DataFrame, mode: str = "visible") -> DataFrame:
-    df = parsed.withColumn("t", H.locate_table(mode)).filter(F.col("t").isNotNull())
+    df = parsed.withColumn("t", H.locate_table(mode))
     df = df.withColumn("f", H.first(H.section_rows(F.col("t"), "foot")).cells)
     games = C.cell_integer(H.cell_by_stat(F.col("f"), "g"))
     fallback = H.first(F.filter("f", lambda c: c.text.rlike(r"^[0-9]+$"))).text
-    return df.select(
-        "player_id",
+    values = F.struct(
         H.first("f").text.alias("label"),
         games.alias("games"),
         C.cell_integer(H.cell_by_stat(F.col("f"), "av")).alias("av"),
@@ -295,28 +297,35 @@ def footer_totals(parsed: DataFrame, mode: str = "visible") -> DataFrame:
         C.cell_integer(H.cell_by_stat(F.col("f"), "rec_td")).alias("rec_td"),
         F.coalesce(games, C.cell_integer(fallback)).alias("games_fallback"),
     )
+    return H.rows_where(df, F.col("t").isNotNull(), values).select("player_id", "r.*")
 
 
 def last_season_games(parsed: DataFrame, mode: str = "visible") -> DataFrame:
-    df = parsed.withColumn("t", H.locate_table(mode)).filter(F.col("t").isNotNull())
+    df = parsed.withColumn("t", H.locate_table(mode))
     body = F.filter("t.rows", lambda r: (r.section == "body") & ~r.row_class.eqNullSafe("thead"))
-    df = df.withColumn("r", H.last(body)).filter(F.col("r").isNotNull())
-    g = H.cell_by_stat(F.col("r.cells"), "g")
-    return df.select(
-        "player_id",
-        H.first("r.cells").text.alias("label"),
+    df = df.withColumn("last_row", H.last(body))
+    g = H.cell_by_stat(F.col("last_row.cells"), "g")
+    values = F.struct(
+        H.first("last_row.cells").text.alias("label"),
         g.alias("g"),
         C.cell_integer(g).alias("g_value"),
     )
+    return H.rows_where(df, F.col("last_row").isNotNull(), values).select("player_id", "r.*")
 
 
-def published_picks() -> Column:
-    """(source, row) candidates for the published totals, on a ``with_season_table`` row."""
+def with_published_rows(df: DataFrame) -> DataFrame:
+    """Add ``published_rows``: body then footer rows of ``season_table``, named as season rows."""
     fields = {f: F.col("col_idx")[f] for f in ["g", "rec", "yds", "td", "av"]}
     rows = F.concat(
         H.named_rows(H.section_rows(F.col("season_table"), "body"), fields),
         H.named_rows(H.section_rows(F.col("season_table"), "foot"), fields),
     )
+    return df.withColumn("published_rows", rows)
+
+
+def published_picks() -> Column:
+    """(source, row) candidates for the published totals, on a ``with_published_rows`` row."""
+    rows = F.col("published_rows")
     career = H.first(F.filter(rows, lambda r: r.season == "Career"))
     tail = H.last(rows)
     tail_ok = F.coalesce(tail.season, F.lit("")).eqNullSafe("") | (F.lower(tail.season) == "career")
@@ -327,9 +336,9 @@ def published_picks() -> Column:
 
 
 def published_career_row(parsed: DataFrame, mode: str = "visible") -> DataFrame:
-    df = H.with_season_table(parsed, mode).filter(F.col("season_table").isNotNull())
+    df = with_published_rows(H.with_season_table(parsed, mode))
     return (
-        df.select("player_id", F.explode(published_picks()).alias("p"))
+        df.select("player_id", F.explode_outer(published_picks()).alias("p"))
         .filter(F.col("p.r").isNotNull())
         .select(
             "player_id",
@@ -458,11 +467,11 @@ def best_seasons(parsed: DataFrame, mode: str = "visible") -> DataFrame:
     A peak season is a common scouting summary next to career totals; rows without a
     numeric yards cell never win. Computed within the page's row, so it needs no shuffle.
     """
-    df = H.with_season_table(parsed, mode).filter(F.col("season_table").isNotNull())
+    df = H.with_season_table(parsed, mode)
     ranked = F.filter("clean", lambda r: r.yds.isNotNull())
     best = F.array_max(F.transform(ranked, lambda r: F.struct(
         r.yds.alias("k_yds"), (-r.row_idx).alias("k_row"), r.season.alias("season"), r.g.alias("g"),
         r.rec.alias("rec"), r.yds.alias("yds"), r.td.alias("td"), r.av.alias("av"))))
-    return df.select("player_id", F.size("clean").cast("long").alias("seasons"), best.alias("b")).filter(
-        F.col("b").isNotNull()
-    ).select("player_id", "seasons", "b.season", "b.g", "b.rec", "b.yds", "b.td", "b.av")
+    df = df.select("player_id", F.size("clean").cast("long").alias("seasons"), best.alias("b"))
+    values = F.struct("seasons", "b.season", "b.g", "b.rec", "b.yds", "b.td", "b.av")
+    return H.rows_where(df, F.col("b").isNotNull(), values).select("player_id", "r.*")
