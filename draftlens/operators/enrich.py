@@ -33,6 +33,16 @@ def latest_responses(player_pages: DataFrame) -> DataFrame:
     return PP.tokenized_latest_pages(player_pages, only_good=False)
 
 
+def pages_of_pending(roster: DataFrame, player_pages: DataFrame, spellings=None) -> DataFrame:
+    """The log rows of players with a pending roster row.
+
+    Finished rows never change in the resume jobs, so their players' pages are dropped
+    before anything is chosen or tokenized.
+    """
+    pending = R.typed_with_pending(roster, spellings).filter("pending").select("player_id")
+    return player_pages.join(pending, "player_id", "left_semi")
+
+
 # -- the full profile refresh -------------------------------------------------------
 
 def enrich_profiles_full(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
@@ -127,7 +137,7 @@ def enrich_av_games_basic(roster: DataFrame, player_pages: DataFrame) -> DataFra
 
 def _pending_update(roster: DataFrame, player_pages: DataFrame, sums: str) -> DataFrame:
     typed = R.typed_with_pending(roster)
-    results = av_games_results(latest_responses(player_pages), sums)
+    results = av_games_results(latest_responses(pages_of_pending(roster, player_pages)), sums)
     change = F.col("pending") & F.col("fetch_id").isNotNull() & ~F.col("status").eqNullSafe(429)
     return _apply(typed, results, F.coalesce(change, F.lit(False)))
 
@@ -180,7 +190,8 @@ def run_outcomes(player_pages: DataFrame, latest_run_only: bool) -> DataFrame:
 def enrich_av_games_resumable(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
     """Pending rows take the outcome of the latest run's first three attempts of their player."""
     typed = R.typed_with_pending(roster)
-    results = run_outcomes(player_pages, latest_run_only=True).withColumn("fetch_id", F.lit(1))
+    pages = pages_of_pending(roster, player_pages)
+    results = run_outcomes(pages, latest_run_only=True).withColumn("fetch_id", F.lit(1))
     change = F.coalesce(F.col("pending") & F.col("run_id").isNotNull(), F.lit(False))
     return _apply(typed, results, change)
 
@@ -198,7 +209,7 @@ def honors_exact(text: Column, lower: bool) -> dict:
 def enrich_career_honors(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
     """Pending rows: sums from the table in the wrapper comment (columns named in any case) and honors."""
     typed = R.typed_with_pending(roster)
-    parsed = latest_responses(player_pages)
+    parsed = latest_responses(pages_of_pending(roster, player_pages))
     df = H.with_season_table(parsed, "wrapper_comment", named="any_case")
     found = F.col("season_table").isNotNull()
     honors = honors_exact(H.first_comment_containing("Recognition").text, lower=False)
@@ -237,7 +248,7 @@ LOWER_PENDING = ["", "NaN", "nan", "NA", "null", "NULL", "None"]
 def enrich_career_honors_lower(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
     """Rows with no AV yet: sums from the visible-then-commented table and case-folded honors."""
     typed = R.typed_with_pending(roster, LOWER_PENDING)
-    parsed = latest_responses(player_pages)
+    parsed = latest_responses(pages_of_pending(roster, player_pages, LOWER_PENDING))
     df = H.with_season_table(parsed, "visible_then_comment", named="any_case")
     found = F.col("season_table").isNotNull()
     honors = honors_exact(H.first_comment_containing("Recognition").text, lower=True)
@@ -397,7 +408,7 @@ def replay_crawl_runs(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
         "run_pos", F.row_number().over(Window.orderBy("first_fetch", "run_id"))
     )
     n_runs = runs.select(F.count("*")).scalar()
-    outcomes = run_outcomes(player_pages, latest_run_only=False).join(
+    outcomes = run_outcomes(pages_of_pending(roster, player_pages), latest_run_only=False).join(
         ordered.select("run_id", "run_pos"), "run_id"
     )
     o = F.struct("run_pos", "run_id", "new_av", "new_games", "new_note")

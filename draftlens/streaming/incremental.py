@@ -125,13 +125,16 @@ ENRICH_STATE = T.StructType([
 ])
 
 
-def response_candidates(batch: DataFrame) -> DataFrame:
+def response_candidates(batch: DataFrame, pending: DataFrame | None = None) -> DataFrame:
     """Per player of the batch: the earliest finishing response and the latest other applied one.
 
     A response is applied as the lenient (safe) enrichment treats it; 429s change nothing
     and are skipped; a response finishes the row when it leaves career_av not NULL.
+    With ``pending`` (player ids), responses of other players are dropped before tokenizing.
     """
     log = batch.filter(F.col("status").isNull() | (F.col("status") != 429))
+    if pending is not None:
+        log = log.join(pending, "player_id", "left_semi")
     log = log.repartition(P.parse_partitions(batch), "fetch_id").dropDuplicates(["fetch_id"])
     parsed = parse_pages(log.select("player_id", "fetch_id", "fetched_at", "status", "error",
                                     F.when(F.col("status") == 200, F.col("html")).alias("html")))
@@ -172,12 +175,15 @@ def incremental_enrichment(spark: SparkSession, roster: DataFrame, source: str,
                            checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the player-page stream to the end of its input and return the roster's AV and games."""
     stream = _reader(spark, S.PLAYER_PAGES, max_files_per_trigger).parquet(file_source(source))
+    # Rows that are not pending never change, so only pending players' pages are tokenized.
+    pending = R.typed_with_pending(roster).filter("pending").select("player_id").distinct()
 
     def handle(batch: DataFrame, batch_id: int):
         previous = V.read_latest(spark, state_dir, ENRICH_STATE, below=batch_id + 1)
         if previous is None:
             previous = spark.createDataFrame([], ENRICH_STATE)
-        V.write_version(merge_outcomes(previous, response_candidates(batch)), state_dir, batch_id + 1)
+        candidates = response_candidates(batch, pending)
+        V.write_version(merge_outcomes(previous, candidates), state_dir, batch_id + 1)
 
     _run(stream, handle, checkpoint)
     state = V.read_latest(spark, state_dir, ENRICH_STATE)
