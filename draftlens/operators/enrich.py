@@ -19,8 +19,6 @@ from draftlens.operators.parse import parse_pages
 from draftlens.sources import pages as P
 from draftlens.sources.tables import shared_dir
 
-AV_GAMES_OUTPUT = ["player_id", "league", "year", "player", "college", "pick", "round", "team",
-                   "career_av", "games_played", "note"]
 PROFILE_OUTPUT = R.DRAFT_NAMES + [
     "career_av", "games_played", "receptions", "receiving_yards", "receiving_tds",
     "rec_per_game", "yards_per_game", "td_per_game", "pro_bowls", "all_pros", "opoy",
@@ -72,7 +70,7 @@ def enrich_profiles_full(roster: DataFrame, player_pages: DataFrame) -> DataFram
 
 # -- AV and games from the visible season table ---------------------------------------
 
-def strict_av_games(mode: str = "visible") -> dict:
+def strict_av_games() -> dict:
     """Strict sums over kept seasons: any text AV or G cell fails the record."""
     bad = F.exists("clean", lambda r: r.av_text | r.g_text)
     return {
@@ -463,3 +461,36 @@ def label_agreement(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
         F.any_value("strict").alias("strict"),
     )
     return per_player.groupBy("final", "strict", "two_of_six").agg(F.count("*").alias("players"))
+
+
+def meta_label_value(label: str) -> Column:
+    """The value of the last meta-box paragraph labelled ``label`` (last match wins)."""
+    return H.last(F.filter("meta_paras", lambda p: p.label == label)).value
+
+
+def enrich_from_meta(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
+    """Pending rows: games and AV from the meta box's G and AV labels of the latest response.
+
+    Notes: 'No meta div' without a meta element, 'Data not found in meta' when neither
+    label holds a number, else 'Success'; failed responses as in the other resume jobs.
+    """
+    typed = R.typed_with_pending(roster)
+    parsed = latest_responses(pages_of_pending(roster, player_pages))
+    games = C.first_number(meta_label_value("G"), r"^\s*(\d+)")
+    av = C.first_number(meta_label_value("AV"), r"^\s*(\d+)")
+    status = F.col("status")
+    note = (
+        F.when(status.isNull(), F.col("error"))
+        .when(status != 200, F.lit("Request failed"))
+        .when(~F.coalesce(F.col("meta_found"), F.lit(False)), F.lit("No meta div"))
+        .when(games.isNull() & av.isNull(), F.lit("Data not found in meta"))
+        .otherwise(F.lit("Success"))
+    )
+    ok = status == 200
+    res = parsed.select(
+        "player_id", "status", F.lit(1).alias("fetch_id"),
+        F.when(ok, av).alias("new_av"), F.when(ok, games).alias("new_games"), note.alias("new_note"),
+    )
+    change = F.coalesce(F.col("pending") & F.col("fetch_id").isNotNull() & ~F.col("status").eqNullSafe(429),
+                        F.lit(False))
+    return _apply(typed, res, change)

@@ -53,10 +53,6 @@ def rows_where(df: DataFrame, cond: Column, value: Column, key: str = "player_id
     return explode_array(df.select(key, F.when(cond, F.array(value)).alias("_kept")), "_kept", key)
 
 
-def comments_rows(parsed: DataFrame, key_cols: list[str]) -> DataFrame:
-    return parsed.select(*key_cols, F.inline("comments"))
-
-
 # -- locating a table --------------------------------------------------------
 
 def visible_table(table_id: str) -> Column:
@@ -206,10 +202,6 @@ def sum_or_null(rows: Column, field: str) -> Column:
     )
 
 
-def any_text(rows: Column, fields: list[str]) -> Column:
-    return F.exists(rows, lambda r: F.greatest(*[r[f"{f}_text"] for f in fields]) if len(fields) > 1 else r[f"{fields[0]}_text"])
-
-
 def with_season_table(parsed: DataFrame, mode: str = "visible", named: str = "exact",
                       table_id: str = SEASON_TABLE_ID) -> DataFrame:
     """Add ``season_table``, ``names``, ``col_idx`` (struct of field positions),

@@ -14,7 +14,6 @@ from draftlens import schemas as S
 from draftlens.functions import columns as C
 
 DRAFT_NAMES = [n for n, _ in S.ROSTER_DRAFT_COLUMNS]
-TYPED_COLUMNS = DRAFT_NAMES + S.STATE_COLUMNS
 
 
 def ensure_columns(df: DataFrame, schema: T.StructType = S.ROSTER) -> DataFrame:

@@ -246,6 +246,10 @@ def enrich_career_honors_lower(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.enrich_career_honors_lower(_roster(spark, base_dir), _pages(spark, base_dir))
 
 
+def enrich_from_meta(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.enrich_from_meta(_roster(spark, base_dir), _pages(spark, base_dir))
+
+
 def score_success(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.score_success(_roster(spark, base_dir), _pages(spark, base_dir))
 

@@ -89,3 +89,18 @@ def test_resumable_takes_first_decisive_attempt_of_latest_run(spark):
     ])
     got = by_id(E.enrich_av_games_resumable(ro, log))
     assert got == {"Retr0000": (12, 22, "Success"), "Max00000": (None, None, "Max retries failed")}
+
+
+def test_meta_box_enrichment_notes(spark):
+    ro = roster_rows(spark, [{"player_id": "Meta0000", "player": "a"}, {"player_id": "Nome0000", "player": "b"},
+                             {"player_id": "Nolb0000", "player": "c"}])
+    log = log_rows(spark, [
+        {"player_id": "Meta0000", "fetch_id": 1,
+         "html": page("", '<div id="meta"><p><strong>G</strong>: 4</p><p><strong>G</strong>: 41</p>'
+                          '<p><strong>AV</strong>: 9</p></div>')},
+        {"player_id": "Nome0000", "fetch_id": 2, "html": "<html><body><p>x</p></body></html>"},
+        {"player_id": "Nolb0000", "fetch_id": 3, "html": page("")},
+    ])
+    got = by_id(E.enrich_from_meta(ro, log))
+    assert got == {"Meta0000": (9, 41, "Success"), "Nome0000": (None, None, "No meta div"),
+                   "Nolb0000": (None, None, "Data not found in meta")}
