@@ -13,7 +13,7 @@ def first_rows_per_group(
     order_cols: list[str],
     n: int,
     spread_col: str,
-    buckets: int = 64,
+    buckets: int = 1024,
     pos_col: str = "pos",
 ) -> DataFrame:
     """Keep the first ``n`` rows of each group in ``order_cols`` order, numbered 1..n.

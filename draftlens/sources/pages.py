@@ -61,13 +61,23 @@ def latest_fetch_keys(pages: DataFrame, key: str = "player_id", id_col: str = "f
     )
 
 
+TOKENIZE_BYTES_PER_TASK = 128 << 20  # input bytes per tokenizing task
+
+
 def parse_partitions(df: DataFrame) -> int:
-    """Task count for tokenizing: the session's shuffle partitions.
+    """Task count for tokenizing ``df``'s bodies.
 
     Tokenizing costs CPU per byte far above a scan's, so its input is spread over a fixed
-    number of tasks that adaptive execution does not merge by byte size.
+    number of tasks that adaptive execution does not merge by size: at least the session's
+    shuffle partitions, and more as the input grows (one task per
+    ``TOKENIZE_BYTES_PER_TASK`` of the plan's estimated size, known without running it).
     """
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return base
+    return max(base, -(-size // TOKENIZE_BYTES_PER_TASK))
 
 
 def rows_for_fetches(pages: DataFrame, keys: DataFrame, id_col: str = "fetch_id") -> DataFrame:
