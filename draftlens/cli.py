@@ -1,7 +1,7 @@
 """Command-line entry points: ``python -m draftlens.cli JOB --input DIR --output PATH``.
 
-``--input`` holds the tables as ``<table>.parquet`` (roster may instead come from a
-headed CSV with ``--roster-csv``). Results go to ``--output`` as Parquet (or CSV with
+``--input`` holds the tables as ``<table>.parquet`` (the roster may instead be a headed
+``roster.csv`` in the same folder). Results go to ``--output`` as Parquet (or CSV with
 ``--format csv``) and never over an input. Jobs with extra outputs:
 
 * ``dump_comments`` also writes one UTF-8 text file per page under ``OUTPUT_text``;
@@ -20,7 +20,7 @@ from draftlens.operators import player_pages as PP
 from draftlens.operators import roster as R
 from draftlens.plans import jobs
 from draftlens.sources import versions as V
-from draftlens.sources.tables import read_roster_csv, write_csv
+from draftlens.sources.tables import read_roster, write_csv
 
 JOBS = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
               and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__)
@@ -37,18 +37,13 @@ def main(argv=None) -> None:
     ap.add_argument("--input", required=True, help="folder of <table>.parquet inputs")
     ap.add_argument("--output", required=True, help="where the result is written")
     ap.add_argument("--format", choices=["parquet", "csv"], default="parquet")
-    ap.add_argument("--roster-csv", help="read the roster from this headed CSV instead")
     ap.add_argument("--snapshots", help="save the result as a new numbered version here too")
     ap.add_argument("--missing-text", help="with --format csv, write missing text values as this (e.g. N/A)")
     args = ap.parse_args(argv)
-    if _inside(args.output, args.input) or (args.roster_csv and _inside(args.output, args.roster_csv)):
+    if _inside(args.output, args.input):
         raise SystemExit("the output must not be inside an input")
 
     spark = SparkSession.builder.appName(f"draftlens-{args.job}").getOrCreate()
-    if args.roster_csv:
-        roster = read_roster_csv(spark, args.roster_csv)
-        original = jobs._roster
-        jobs._roster = lambda s, d: roster
     df = getattr(jobs, args.job)(spark, args.input)
     if args.snapshots:
         V.write_next_version(spark, df, args.snapshots)
@@ -59,11 +54,9 @@ def main(argv=None) -> None:
     if args.job == "dump_comments":
         PP.write_comment_dumps(df, os.path.join(args.output + "_text"))
     if args.job == "roster_validation":
-        clean, quarantine = R.split_validated(jobs._roster(spark, args.input))
+        clean, quarantine = R.split_validated(read_roster(spark, args.input))
         clean.write.mode("errorifexists").parquet(args.output + "_clean")
         quarantine.write.mode("errorifexists").parquet(args.output + "_quarantine")
-    if args.roster_csv:
-        jobs._roster = original
     spark.stop()
 
 

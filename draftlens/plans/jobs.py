@@ -18,7 +18,7 @@ from draftlens.operators import roster as R
 from draftlens.operators.model import draft_success_model as _draft_success_model
 from draftlens.sources import pages as P
 from draftlens.sources import versions as V
-from draftlens.sources.tables import read_table, shared_dir, table_path
+from draftlens.sources.tables import read_roster, read_table, shared_dir, table_path
 from draftlens.streaming import incremental as INC
 
 
@@ -27,7 +27,7 @@ def _pages(spark, base_dir):
 
 
 def _roster(spark, base_dir):
-    return read_table(spark, base_dir, "roster")
+    return read_roster(spark, base_dir)
 
 
 def _drafts(spark, base_dir):

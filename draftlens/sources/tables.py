@@ -91,6 +91,21 @@ def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
     return renamed.select(*cols)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_roster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``roster.parquet`` of the folder, or else its headed ``roster.csv``."""
+    if not path_exists(spark, table_path(base_dir, "roster")) and path_exists(
+        spark, os.path.join(base_dir, "roster.csv")
+    ):
+        return read_roster_csv(spark, os.path.join(base_dir, "roster.csv"))
+    return read_table(spark, base_dir, "roster")
+
+
 def write_csv(df: DataFrame, path: str, missing_text: str | None = None) -> None:
     """Headed CSV, one folder of part files. Missing values are written empty, or as
     ``missing_text`` (for example 'N/A') in text columns when given."""
