@@ -225,14 +225,14 @@ def enrich_career_honors(roster: DataFrame, player_pages: DataFrame) -> DataFram
         .otherwise(F.lit("Success"))
     )
     res = df.select(
-        "player_id", "status",
+        "player_id", "status", F.lit(True).alias("has_response"),
         *[F.when(ok, v).alias(f"new_{k}") for k, v in sums.items()],
         *[F.when(status == 200, v).alias(f"new_{k}") for k, v in honors.items()],
         note.alias("new_note"),
     )
     fields = ["career_av", "games_played", "receiving_yards", "receiving_tds", "pro_bowls", "all_pros", "opoy"]
     j = typed.join(res, "player_id", "left")
-    change = F.coalesce(F.col("pending") & F.col("new_note").isNotNull() & ~status.eqNullSafe(429), F.lit(False))
+    change = F.coalesce(F.col("pending") & F.col("has_response").isNotNull() & ~status.eqNullSafe(429), F.lit(False))
     return j.select(
         *R.DRAFT_NAMES,
         *[F.when(change, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in fields],
@@ -261,7 +261,7 @@ def enrich_career_honors_lower(roster: DataFrame, player_pages: DataFrame) -> Da
         .otherwise(F.lit("No valid data"))
     )
     res = df.select(
-        "player_id", "status",
+        "player_id", "status", F.lit(True).alias("has_response"),
         F.when(ok, av).alias("new_career_av"),
         F.when(ok, games).alias("new_games_played"),
         *[F.when(ok, v).alias(f"new_{k}") for k, v in honors.items()],
@@ -269,7 +269,7 @@ def enrich_career_honors_lower(roster: DataFrame, player_pages: DataFrame) -> Da
     )
     fields = ["career_av", "games_played", "pro_bowls", "all_pros", "opoy"]
     j = typed.join(res, "player_id", "left")
-    change = F.coalesce(F.col("pending") & F.col("new_note").isNotNull() & ~status.eqNullSafe(429), F.lit(False))
+    change = F.coalesce(F.col("pending") & F.col("has_response").isNotNull() & ~status.eqNullSafe(429), F.lit(False))
     return j.select(
         *R.DRAFT_NAMES,
         *[F.when(change, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in fields],

@@ -104,3 +104,25 @@ def test_meta_box_enrichment_notes(spark):
     got = by_id(E.enrich_from_meta(ro, log))
     assert got == {"Meta0000": (9, 41, "Success"), "Nome0000": (None, None, "No meta div"),
                    "Nolb0000": (None, None, "Data not found in meta")}
+
+
+def test_career_honors_exact_and_case_folded(spark):
+    hidden = ('<div id="all_receiving_and_rushing"><!-- '
+              + season_table([season_row("2018", 10, 20, 300, 3, 5), season_row("2019", 6, 9, 90, 1, "")])
+              + " --></div>")
+    ro = roster_rows(spark, [{"player_id": "Hono0000", "player": "a"}, {"player_id": "Lowr0000", "player": "b"},
+                             {"player_id": "Stat0000", "player": "c"}])
+    log = log_rows(spark, [
+        {"player_id": "Hono0000", "fetch_id": 1,
+         "html": page(hidden + "<!-- Recognition: 3x Pro Bowl, 1x All-Pro, 2019 OPOY -->")},
+        {"player_id": "Lowr0000", "fetch_id": 2, "html": page(hidden + "<!-- Recognition: 2x pro bowl -->")},
+        {"player_id": "Stat0000", "fetch_id": 3, "status": None},
+    ])
+    exact = {r["player_id"]: r for r in E.enrich_career_honors(ro, log).collect()}
+    folded = {r["player_id"]: r for r in E.enrich_career_honors_lower(ro, log).collect()}
+    h = exact["Hono0000"]
+    assert (h["career_av"], h["games_played"], h["receiving_yards"], h["receiving_tds"]) == (5, 16, 390, 4)
+    assert (h["pro_bowls"], h["all_pros"], h["opoy"], h["note"]) == (3, 1, True, "Success")
+    assert (exact["Lowr0000"]["pro_bowls"], folded["Lowr0000"]["pro_bowls"]) == (0, 2)
+    assert folded["Hono0000"]["career_av"] == 5 and folded["Hono0000"]["note"] == "Success"
+    assert exact["Stat0000"]["note"] is None and exact["Stat0000"]["pro_bowls"] is None
