@@ -24,7 +24,7 @@ def made_up_log(spark):
 
 
 def loop_replay(spark, ro, log):
-    """Reference: apply one run per pass with Python loops over the (tiny) collected outcomes."""
+    """Expected result: apply one run per pass with Python loops over the (tiny) collected outcomes."""
     runs = sorted((r["first"], r["run_id"]) for r in log.groupBy("run_id").agg({"fetched_at": "min"})
                   .withColumnRenamed("min(fetched_at)", "first").collect())
     outcome = {(r["run_id"], r["player_id"]): (r["new_av"], r["new_games"], r["new_note"])
