@@ -170,3 +170,27 @@ def page_quarantine(player_pages: DataFrame, draft_pages: DataFrame) -> DataFram
         reason(F.col("html")).alias("reason"),
     )
     return players.unionByName(drafts).filter(F.col("reason").isNotNull()).dropDuplicates(["source", "fetch_id"])
+
+
+def season_trends(clean_seasons: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per league and season: receivers with a clean season and their mean production.
+
+    A player's league comes from the roster (one league per player id: the smallest, so
+    repeated roster rows never count a season twice). Means skip NULL cells.
+    """
+    leagues = (
+        roster.filter((F.col("player_id") != "") & F.col("league").isNotNull())
+        .groupBy("player_id")
+        .agg(F.min("league").alias("league"))
+    )
+    return (
+        clean_seasons.join(leagues, "player_id")
+        .groupBy("league", "season")
+        .agg(
+            F.count("*").alias("receivers"),
+            F.avg("g").alias("mean_games"),
+            F.avg("rec").alias("mean_receptions"),
+            F.avg("yds").alias("mean_yards"),
+            F.avg("td").alias("mean_tds"),
+        )
+    )

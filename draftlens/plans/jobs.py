@@ -166,6 +166,10 @@ def multi_table_av_games(spark: SparkSession, base_dir: str) -> DataFrame:
     return PP.multi_table_av_games(_good(spark, base_dir))
 
 
+def season_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.season_trends(PP.clean_seasons(_good(spark, base_dir)), _roster(spark, base_dir))
+
+
 def best_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
     return PP.best_seasons(_good(spark, base_dir))
 

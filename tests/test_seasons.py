@@ -77,3 +77,18 @@ def test_best_season_by_yards_ties_to_earlier_row(spark):
     parsed = parsed_for(spark, [("TestAa00", page(season_table(rows)))])
     got = [tuple(r) for r in PP.best_seasons(parsed).collect()]
     assert got == [("TestAa00", 3, 2018, 10, 20, 500, 3, 5)]
+
+
+def test_season_trends_count_each_player_season_once(spark):
+    from pages_fixture import roster_rows
+
+    from draftlens.operators import reports as RP
+    parsed = parsed_for(spark, [
+        ("TestAa00", page(season_table([season_row("2018", 10, 20, 300, 3, 5), season_row("2019", 12, 30, 500, 2, 7)]))),
+        ("TestBb00", page(season_table([season_row("2018", 14, 40, 700, 5, 9)]))),
+    ])
+    ro = roster_rows(spark, [{"player_id": "TestAa00", "player": "a", "league": "lg1"},
+                             {"player_id": "TestAa00", "player": "a", "league": "lg1"},
+                             {"player_id": "TestBb00", "player": "b", "league": "lg1"}])
+    got = sorted(tuple(r) for r in RP.season_trends(PP.clean_seasons(parsed), ro).collect())
+    assert got == [("lg1", 2018, 2, 12.0, 30.0, 500.0, 4.0), ("lg1", 2019, 1, 12.0, 30.0, 500.0, 2.0)]
