@@ -6,7 +6,9 @@
 
 * ``dump_comments`` also writes one UTF-8 text file per page under ``OUTPUT_text``;
 * ``roster_validation`` writes ``OUTPUT_clean`` and ``OUTPUT_quarantine`` beside the reasons;
-* enrichment and scoring jobs save numbered snapshots with ``--snapshots DIR``.
+* enrichment and scoring jobs save numbered snapshots with ``--snapshots DIR``;
+* the stream jobs keep their checkpoint and state under ``--state DIR``, so a later run
+  with the same folder resumes where the previous one stopped.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from draftlens.operators import player_pages as PP
 from draftlens.operators import roster as R
 from draftlens.plans import jobs
 from draftlens.sources import versions as V
-from draftlens.sources.tables import read_roster, write_csv
+from draftlens.sources.tables import read_roster, table_path, write_csv
+from draftlens.streaming import incremental as INC
 
 JOBS = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
               and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__)
@@ -38,13 +41,23 @@ def main(argv=None) -> None:
     ap.add_argument("--output", required=True, help="where the result is written")
     ap.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     ap.add_argument("--snapshots", help="save the result as a new numbered version here too")
+    ap.add_argument("--state", help="stream jobs: folder for the checkpoint and state versions")
     ap.add_argument("--missing-text", help="with --format csv, write missing text values as this (e.g. N/A)")
     args = ap.parse_args(argv)
     if _inside(args.output, args.input):
         raise SystemExit("the output must not be inside an input")
 
     spark = SparkSession.builder.appName(f"draftlens-{args.job}").getOrCreate()
-    df = getattr(jobs, args.job)(spark, args.input)
+    if args.state and args.job == "incremental_draft_table":
+        df = INC.incremental_draft_table(
+            spark, table_path(args.input, "draft_pages"),
+            os.path.join(args.state, "state"), os.path.join(args.state, "checkpoint"))
+    elif args.state and args.job == "incremental_enrichment":
+        df = INC.incremental_enrichment(
+            spark, read_roster(spark, args.input), table_path(args.input, "player_pages"),
+            os.path.join(args.state, "state"), os.path.join(args.state, "checkpoint"))
+    else:
+        df = getattr(jobs, args.job)(spark, args.input)
     if args.snapshots:
         V.write_next_version(spark, df, args.snapshots)
     if args.format == "csv":
