@@ -5,7 +5,9 @@ standard-library ``html.parser`` and emits flat, ordered facts about it:
 
 * every comment (numbered from 1 in document order, outer white space stripped);
 * every complete table, visible or inside a comment, with its rows and cells;
-* the text nodes and ``<strong>`` label paragraphs of the first ``id="meta"`` element;
+* the text nodes and ``<strong>`` label paragraphs of the first ``id="meta"`` element, and
+  for each ``<strong>`` there the text of its parent's last child and of the parent's
+  next sibling (the other places a label's value can sit);
 * for the first ``div`` of each id, the first comment inside it (wrapper comments);
 * the ``th[data-stat=year_id]`` texts of the visible markup.
 
@@ -37,12 +39,13 @@ def _colspan(value):
 
 
 class _Element:
-    __slots__ = ("tag", "kind", "ref")
+    __slots__ = ("tag", "kind", "ref", "node")
 
     def __init__(self, tag, kind=None, ref=None):
         self.tag = tag
         self.kind = kind
         self.ref = ref
+        self.node = None
 
 
 class _Tokenizer(HTMLParser):
@@ -64,11 +67,15 @@ class _Tokenizer(HTMLParser):
         self.wrappers = []
         self.open_wrappers = []
         self.year_ids = []
+        self.meta_tree = []
+        self.meta_strongs = []
         self.in_cdata = 0
         self.last_was_data = False
 
     # -- element stack -------------------------------------------------
     def _close_element(self, el):
+        if el.node is not None and self.meta_tree and self.meta_tree[-1] is el.node:
+            self.meta_tree.pop()
         kind = el.kind
         if kind == "cell":
             cell, table = el.ref
@@ -171,6 +178,8 @@ class _Tokenizer(HTMLParser):
         if tag in ("script", "style"):
             self.in_cdata += 1
         if tag in VOID_ELEMENTS:
+            if self.meta_open and self.meta_tree:
+                self.meta_tree[-1]["children"].append({"children": [], "parts": []})
             return
         table = self.table_stack[-1] if self.table_stack else None
         el = _Element(tag)
@@ -237,6 +246,15 @@ class _Tokenizer(HTMLParser):
             self.wrappers.append(entry)
             self.open_wrappers.append(entry)
             el.kind, el.ref = "wrapper", entry
+        if self.meta_open:
+            node = {"children": [], "parts": []}
+            if self.meta_tree:
+                self.meta_tree[-1]["children"].append(node)
+            if tag == "strong" and self.meta_tree:
+                grand = self.meta_tree[-2] if len(self.meta_tree) > 1 else None
+                self.meta_strongs.append((node, self.meta_tree[-1], grand))
+            self.meta_tree.append(node)
+            el.node = node
         self.stack.append(el)
 
     def handle_startendtag(self, tag, attrs):
@@ -268,6 +286,14 @@ class _Tokenizer(HTMLParser):
                 self.meta_nodes[-1] += data
             else:
                 self.meta_nodes.append(data)
+            if self.meta_tree:
+                children = self.meta_tree[-1]["children"]
+                if self.last_was_data and children and children[-1]["children"] is None:
+                    children[-1]["parts"].append(data)
+                else:
+                    children.append({"children": None, "parts": [data]})
+                for node in self.meta_tree:
+                    node["parts"].append(data)
         if self.para is not None:
             self.para["parts"].append(data)
             if self.para["strong_open"]:
@@ -297,6 +323,27 @@ class _Tokenizer(HTMLParser):
         self.close()
 
 
+def _node_text(node):
+    return "".join(node["parts"]).strip() if node is not None else None
+
+
+def _strong_lookups(strongs):
+    out = []
+    for i, (strong, parent, grand) in enumerate(strongs, start=1):
+        label = _node_text(strong)
+        if label.endswith(":"):
+            label = label[:-1].strip()
+        last_child = _node_text(parent["children"][-1]) if parent["children"] else None
+        nxt = None
+        if grand is not None:
+            siblings = grand["children"]
+            at = next(k for k, n in enumerate(siblings) if n is parent)
+            if at + 1 < len(siblings):
+                nxt = _node_text(siblings[at + 1])
+        out.append({"s_idx": i, "label": label, "last_child": last_child, "next_sibling": nxt})
+    return out
+
+
 def tokenize_page(html):
     """Tokenize one page; returns a dict of ordered facts (see module docstring)."""
     tok = _Tokenizer([0])
@@ -310,4 +357,5 @@ def tokenize_page(html):
         "meta_paras": tok.meta_paras,
         "wrappers": tok.wrappers,
         "year_ids": tok.year_ids,
+        "meta_strongs": _strong_lookups(tok.meta_strongs),
     }

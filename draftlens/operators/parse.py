@@ -24,6 +24,7 @@ _EMPTY = {
     "meta_paras": None,
     "wrappers": None,
     "year_ids": None,
+    "meta_strongs": None,
     "parse_error": None,
 }
 
@@ -68,7 +69,7 @@ def parse_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
                         result = dict(_EMPTY)
                         result.update(
                             comments=[], tables=[], meta_found=False, meta_paras=[],
-                            wrappers=[], year_ids=[],
+                            wrappers=[], year_ids=[], meta_strongs=[],
                             parse_error=f"{type(exc).__name__}: {exc}",
                         )
                 for name in parsed_names:

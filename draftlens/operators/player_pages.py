@@ -475,3 +475,34 @@ def best_seasons(parsed: DataFrame, mode: str = "visible") -> DataFrame:
     df = df.select("player_id", F.size("clean").cast("long").alias("seasons"), best.alias("b"))
     values = F.struct("seasons", "b.season", "b.g", "b.rec", "b.yds", "b.td", "b.av")
     return H.rows_where(df, F.col("b").isNotNull(), values).select("player_id", "r.*")
+
+
+def meta_lookups(parsed: DataFrame, labels=("G", "AV")) -> DataFrame:
+    """Games and AV from the meta box by the three places a label's value can sit.
+
+    ``paragraph``: the labelled paragraph without its label, last match wins;
+    ``last_child``: the last child of the label's parent, first match wins;
+    ``next_sibling``: the element or text after the label's parent, first match wins.
+    The number is the first run of digits in that text.
+    """
+    games_label, av_label = labels
+
+    def para(label):
+        return H.last(F.filter("meta_paras", lambda p: p.label == label)).value
+
+    def strong(label, field):
+        return H.first(F.filter("meta_strongs", lambda s: s.label == label))[field]
+
+    methods = F.array(
+        F.struct(F.lit("paragraph").alias("method"), para(games_label).alias("g"), para(av_label).alias("av")),
+        F.struct(F.lit("last_child").alias("method"), strong(games_label, "last_child").alias("g"),
+                 strong(av_label, "last_child").alias("av")),
+        F.struct(F.lit("next_sibling").alias("method"), strong(games_label, "next_sibling").alias("g"),
+                 strong(av_label, "next_sibling").alias("av")),
+    )
+    return (
+        parsed.filter(F.col("meta_found"))
+        .select("player_id", F.inline(methods))
+        .select("player_id", "method", C.first_number(F.col("g"), r"(\d+)").alias("games_played"),
+                C.first_number(F.col("av"), r"(\d+)").alias("career_av"))
+    )

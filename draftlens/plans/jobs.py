@@ -158,6 +158,10 @@ def meta_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return PP.meta_labels(_good(spark, base_dir))
 
 
+def meta_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PP.meta_lookups(_good(spark, base_dir))
+
+
 def meta_regex_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return PP.meta_regex_stats(_good(spark, base_dir))
 

@@ -116,6 +116,14 @@ META_PARA = T.StructType(
         T.StructField("value", T.StringType()),
     ]
 )
+META_STRONG = T.StructType(
+    [
+        T.StructField("s_idx", T.IntegerType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("last_child", T.StringType()),
+        T.StructField("next_sibling", T.StringType()),
+    ]
+)
 WRAPPER = T.StructType(
     [T.StructField("div_id", T.StringType()), T.StructField("comment_idx", T.IntegerType())]
 )
@@ -129,5 +137,6 @@ PARSED_FIELDS = [
     T.StructField("meta_paras", T.ArrayType(META_PARA)),
     T.StructField("wrappers", T.ArrayType(WRAPPER)),
     T.StructField("year_ids", T.ArrayType(T.StringType())),
+    T.StructField("meta_strongs", T.ArrayType(META_STRONG)),
     T.StructField("parse_error", T.StringType()),
 ]

@@ -92,3 +92,11 @@ def test_season_trends_count_each_player_season_once(spark):
                              {"player_id": "TestBb00", "player": "b", "league": "lg1"}])
     got = sorted(tuple(r) for r in RP.season_trends(PP.clean_seasons(parsed), ro).collect())
     assert got == [("lg1", 2018, 2, 12.0, 30.0, 500.0, 4.0), ("lg1", 2019, 1, 12.0, 30.0, 500.0, 2.0)]
+
+
+def test_meta_lookups_three_places(spark):
+    meta = ('<div id="meta"><p><strong>G</strong>: 4</p><p><strong>G</strong>: 41</p>'
+            '<div><span><strong>AV</strong></span><span>12</span></div></div>')
+    parsed = parsed_for(spark, [("TestAa00", page("", meta))])
+    got = {r["method"]: (r["games_played"], r["career_av"]) for r in PP.meta_lookups(parsed).collect()}
+    assert got == {"paragraph": (41, None), "last_child": (4, None), "next_sibling": (41, 12)}
