@@ -494,3 +494,44 @@ def enrich_from_meta(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
     change = F.coalesce(F.col("pending") & F.col("fetch_id").isNotNull() & ~F.col("status").eqNullSafe(429),
                         F.lit(False))
     return _apply(typed, res, change)
+
+
+def honors_source_audit(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
+    """Per roster player: Pro Bowl and All-Pro counts from the three places they appear.
+
+    ``comment_*`` come from the first comment containing 'Recognition' (NULL without one),
+    ``meta_*`` from the meta box text (NULL without one), ``awards_*`` from the roster's
+    awards list (NULL when the list is missing). ``agree`` is whether the sources that are
+    present give the same counts; NULL when fewer than two are present.
+    """
+    parsed = PP.tokenized_latest_pages(player_pages)
+    comment = F.lower(H.first_comment_containing("Recognition").text)
+    meta = F.lower(H.meta_text(" "))
+    from_comment = C.honors_from_text(comment)
+    from_meta = C.honors_from_text(meta)
+    pages = parsed.select(
+        "player_id",
+        *[F.when(comment.isNotNull(), from_comment[k]).alias(f"comment_{k}") for k in ("pro_bowls", "all_pros")],
+        *[F.when(meta.isNotNull(), from_meta[k]).alias(f"meta_{k}") for k in ("pro_bowls", "all_pros")],
+    )
+    awards = C.awards_counts(F.col("awards"))
+    lists = (
+        roster.filter(F.col("player_id") != "")
+        .groupBy("player_id")
+        .agg(F.max(F.when(C.null_if_blank(F.col("awards")).isNotNull(), F.struct(
+            awards["pro_bowls"].alias("pro_bowls"), awards["all_pros"].alias("all_pros")))).alias("a"))
+        .select("player_id", F.col("a.pro_bowls").alias("awards_pro_bowls"),
+                F.col("a.all_pros").alias("awards_all_pros"))
+    )
+    df = lists.join(pages, "player_id", "left")
+    pairs = [(f"{s}_pro_bowls", f"{s}_all_pros") for s in ("comment", "meta", "awards")]
+    present = [F.col(pb).isNotNull() for pb, _ in pairs]
+    n_present = sum((p.cast("int") for p in present), F.lit(0))
+    values = F.array_compact(F.array(*[
+        F.when(p, F.struct(F.col(pb).alias("pb"), F.col(ap).alias("ap"))) for p, (pb, ap) in zip(present, pairs)
+    ]))
+    agree = F.when(n_present >= 2, F.size(F.array_distinct(values)) == 1)
+    return df.select(
+        "player_id", "comment_pro_bowls", "meta_pro_bowls", "awards_pro_bowls",
+        "comment_all_pros", "meta_all_pros", "awards_all_pros", agree.alias("agree"),
+    )

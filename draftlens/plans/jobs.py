@@ -262,6 +262,10 @@ def score_success(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.score_success(_roster(spark, base_dir), _pages(spark, base_dir))
 
 
+def honors_source_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.honors_source_audit(_roster(spark, base_dir), _pages(spark, base_dir))
+
+
 def stale_state_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.stale_state_audit(_roster(spark, base_dir), _pages(spark, base_dir))
 

@@ -126,3 +126,23 @@ def test_career_honors_exact_and_case_folded(spark):
     assert (exact["Lowr0000"]["pro_bowls"], folded["Lowr0000"]["pro_bowls"]) == (0, 2)
     assert folded["Hono0000"]["career_av"] == 5 and folded["Hono0000"]["note"] == "Success"
     assert exact["Stat0000"]["note"] is None and exact["Stat0000"]["pro_bowls"] is None
+
+
+def test_honors_source_audit(spark):
+    ro = roster_rows(spark, [
+        {"player_id": "Agre0000", "player": "a", "awards": "PB,PB,AP-1"},
+        {"player_id": "Dsag0000", "player": "b", "awards": "PB"},
+        {"player_id": "Lone0000", "player": "c"},
+    ])
+    meta = '<div id="meta"><p>2x Pro Bowl, 1x All-Pro</p></div>'
+    log = log_rows(spark, [
+        {"player_id": "Agre0000", "fetch_id": 1, "html": page("<!-- Recognition: 2x Pro Bowl, 1x All-Pro -->", meta)},
+        {"player_id": "Dsag0000", "fetch_id": 2, "html": page("", meta)},
+        {"player_id": "Lone0000", "fetch_id": 3, "html": "<html><body></body></html>"},
+    ])
+    got = {r["player_id"]: r for r in E.honors_source_audit(ro, log).collect()}
+    assert (got["Agre0000"]["comment_pro_bowls"], got["Agre0000"]["awards_pro_bowls"], got["Agre0000"]["agree"]) == (
+        2, 2, True)
+    assert (got["Dsag0000"]["meta_pro_bowls"], got["Dsag0000"]["awards_pro_bowls"], got["Dsag0000"]["agree"]) == (
+        2, 1, False)
+    assert got["Lone0000"]["agree"] is None
