@@ -194,3 +194,15 @@ def season_trends(clean_seasons: DataFrame, roster: DataFrame) -> DataFrame:
             F.avg("td").alias("mean_tds"),
         )
     )
+
+
+def draft_position_value(enriched: DataFrame, band: int = 32) -> DataFrame:
+    """Success and career AV by league and pick band (picks 1..band, band+1..2*band, ...).
+
+    Values draft slots: how often receivers taken in each band succeed. Rows without a
+    league or a pick are left out.
+    """
+    df = enriched.filter(F.col("league").isNotNull() & F.col("pick").isNotNull() & (F.col("pick") > 0))
+    first_pick = (F.floor((F.col("pick") - 1) / band) * band + 1).cast("int")
+    df = df.withColumn("first_pick", first_pick).withColumn("last_pick", (F.col("first_pick") + band - 1))
+    return success_rates(df, ["league", "first_pick", "last_pick"])

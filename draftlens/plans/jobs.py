@@ -302,6 +302,10 @@ def top_performers_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.top_performers_by_class(_enriched(spark, base_dir))
 
 
+def draft_position_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.draft_position_value(_enriched(spark, base_dir))
+
+
 def success_by_draft_round(spark: SparkSession, base_dir: str) -> DataFrame:
     draft = D.build_draft_table(_drafts(spark, base_dir), 2010, 2024)
     return RP.success_by_draft_round(_enriched(spark, base_dir), draft)

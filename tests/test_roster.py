@@ -64,3 +64,12 @@ def test_weighted_score_caps(spark):
     )
     assert [r[0] for r in df.select(R.weighted_score()).collect()] == [118.0, 0.0]
     assert df.select(F.lit(1)).count() == 2
+
+
+def test_draft_position_value_bands(spark):
+    from draftlens.operators import reports as RP
+    df = spark.createDataFrame(
+        [("a", "lg1", 1, True, 50), ("b", "lg1", 32, False, 10), ("c", "lg1", 33, None, None), ("d", "lg1", None, True, 1)],
+        "player_id string, league string, pick int, successful boolean, career_av long")
+    got = sorted(tuple(r) for r in RP.draft_position_value(df).collect())
+    assert got == [("lg1", 1, 32, 2, 2, 1, 0.5, 30.0), ("lg1", 33, 64, 1, 0, 0, None, None)]
