@@ -506,3 +506,26 @@ def meta_lookups(parsed: DataFrame, labels=("G", "AV")) -> DataFrame:
         .select("player_id", "method", C.first_number(F.col("g"), r"(\d+)").alias("games_played"),
                 C.first_number(F.col("av"), r"(\d+)").alias("career_av"))
     )
+
+
+MARKED_SEASON = r"^([0-9]{4})([*+]*)$"
+
+
+def honors_by_season(parsed: DataFrame, mode: str = "visible") -> DataFrame:
+    """Per player and season: the Pro Bowl ('*') and All-Pro ('+') marks of its season row.
+
+    Dates each honor, where the honors line only counts them. The first row of each
+    season counts (for a traded season, the combined row); unmarked seasons are listed
+    with both marks false.
+    """
+    df = H.with_season_table(parsed, mode)
+    marked = F.filter("season_rows", lambda r: F.coalesce(r.season.rlike(MARKED_SEASON), F.lit(False)))
+    years = F.transform(marked, lambda r: F.regexp_extract(r.season, MARKED_SEASON, 1))
+    firsts = F.filter(marked, lambda r, i: F.array_position(years, F.regexp_extract(r.season, MARKED_SEASON, 1)) == i + 1)
+    df = df.withColumn("marked", firsts)
+    return H.explode_array(df, "marked").select(
+        "player_id",
+        F.regexp_extract("r.season", MARKED_SEASON, 1).cast("int").alias("season"),
+        F.regexp_extract("r.season", MARKED_SEASON, 2).contains("*").alias("pro_bowl"),
+        F.regexp_extract("r.season", MARKED_SEASON, 2).contains("+").alias("all_pro"),
+    )

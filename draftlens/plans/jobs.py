@@ -174,6 +174,10 @@ def season_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.season_trends(PP.clean_seasons(_good(spark, base_dir)), _roster(spark, base_dir))
 
 
+def honors_by_season(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PP.honors_by_season(_good(spark, base_dir))
+
+
 def best_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
     return PP.best_seasons(_good(spark, base_dir))
 

@@ -100,3 +100,12 @@ def test_meta_lookups_three_places(spark):
     parsed = parsed_for(spark, [("TestAa00", page("", meta))])
     got = {r["method"]: (r["games_played"], r["career_av"]) for r in PP.meta_lookups(parsed).collect()}
     assert got == {"paragraph": (41, None), "last_child": (4, None), "next_sibling": (41, 12)}
+
+
+def test_honors_by_season_marks(spark):
+    rows = [season_row("2018", 10, 20, 300, 3, 5), season_row("2019*+", 16, 90, 1300, 9, 15),
+            season_row("2020*", 16, 80, 1000, 6, 12), season_row("2020", 8, 30, 300, 2, 3),
+            season_row("Career", 1, 1, 1, 1, 1)]
+    parsed = parsed_for(spark, [("TestAa00", page(season_table(rows)))])
+    got = sorted(tuple(r)[1:] for r in PP.honors_by_season(parsed).collect())
+    assert got == [(2018, False, False), (2019, True, True), (2020, True, False)]
