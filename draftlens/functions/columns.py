@@ -19,8 +19,8 @@ INTEGER_RE = r"^[+-]?[0-9]+$"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space (not only spaces, unlike ``trim``)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space, Unicode included (``trim`` removes only spaces)."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def decimal_to_long(c: Column) -> Column:

@@ -20,7 +20,7 @@ def test_per_game_rounds_from_binary_value(spark, total, games, expected):
 
 @pytest.mark.parametrize(
     "text,expected",
-    [("29", 29), ("29.0", 29), (" 7.9 ", 7), ("-3.5", -3), ("N/A", None), ("", None), ("NaN", None), ("12d", None),
+    [("29", 29), ("29.0", 29), (" 7.9 ", 7), ("\u00a029\n", 29), ("-3.5", -3), ("N/A", None), ("", None), ("NaN", None), ("12d", None),
      (None, None)],
 )
 def test_decimal_to_long(spark, text, expected):
