@@ -511,6 +511,15 @@ def meta_lookups(parsed: DataFrame, labels=("G", "AV")) -> DataFrame:
 MARKED_SEASON = r"^([0-9]{4})([*+]*)$"
 
 
+def with_marked_seasons(parsed: DataFrame, mode: str = "visible") -> DataFrame:
+    """Add ``marked``: the first season row of each year whose label is a year plus marks."""
+    df = H.with_season_table(parsed, mode)
+    marked = F.filter("season_rows", lambda r: F.coalesce(r.season.rlike(MARKED_SEASON), F.lit(False)))
+    years = F.transform(marked, lambda r: F.regexp_extract(r.season, MARKED_SEASON, 1))
+    firsts = F.filter(marked, lambda r, i: F.array_position(years, F.regexp_extract(r.season, MARKED_SEASON, 1)) == i + 1)
+    return df.withColumn("marked", firsts)
+
+
 def honors_by_season(parsed: DataFrame, mode: str = "visible") -> DataFrame:
     """Per player and season: the Pro Bowl ('*') and All-Pro ('+') marks of its season row.
 
@@ -518,14 +527,34 @@ def honors_by_season(parsed: DataFrame, mode: str = "visible") -> DataFrame:
     season counts (for a traded season, the combined row); unmarked seasons are listed
     with both marks false.
     """
-    df = H.with_season_table(parsed, mode)
-    marked = F.filter("season_rows", lambda r: F.coalesce(r.season.rlike(MARKED_SEASON), F.lit(False)))
-    years = F.transform(marked, lambda r: F.regexp_extract(r.season, MARKED_SEASON, 1))
-    firsts = F.filter(marked, lambda r, i: F.array_position(years, F.regexp_extract(r.season, MARKED_SEASON, 1)) == i + 1)
-    df = df.withColumn("marked", firsts)
+    df = with_marked_seasons(parsed, mode)
     return H.explode_array(df, "marked").select(
         "player_id",
         F.regexp_extract("r.season", MARKED_SEASON, 1).cast("int").alias("season"),
         F.regexp_extract("r.season", MARKED_SEASON, 2).contains("*").alias("pro_bowl"),
         F.regexp_extract("r.season", MARKED_SEASON, 2).contains("+").alias("all_pro"),
     )
+
+
+def honors_mark_audit(parsed: DataFrame, mode: str = "visible") -> DataFrame:
+    """Per page with a season table: honor counts from season marks against the honors text.
+
+    ``marked_*`` count seasons marked '*' (Pro Bowl) and '+' (All-Pro); ``text_*`` are the
+    counts read from the honors comment or meta box. ``agree`` compares both pairs.
+    """
+    df = with_honors(with_marked_seasons(parsed, mode))
+
+    def count_marks(mark):
+        return F.size(F.filter("marked", lambda r: F.regexp_extract(r.season, MARKED_SEASON, 2).contains(mark)))
+
+    values = F.struct(
+        count_marks("*").cast("long").alias("marked_pro_bowls"),
+        F.col("pro_bowls").alias("text_pro_bowls"),
+        count_marks("+").cast("long").alias("marked_all_pros"),
+        F.col("all_pros").alias("text_all_pros"),
+    )
+    out = H.rows_where(df, F.col("season_table").isNotNull(), values).select("player_id", "r.*")
+    return out.withColumn(
+        "agree",
+        (F.col("marked_pro_bowls") == F.col("text_pro_bowls")) & (F.col("marked_all_pros") == F.col("text_all_pros")),
+    )

@@ -178,6 +178,10 @@ def honors_by_season(spark: SparkSession, base_dir: str) -> DataFrame:
     return PP.honors_by_season(_good(spark, base_dir))
 
 
+def honors_mark_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PP.honors_mark_audit(_good(spark, base_dir))
+
+
 def best_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
     return PP.best_seasons(_good(spark, base_dir))
 

@@ -109,3 +109,13 @@ def test_honors_by_season_marks(spark):
     parsed = parsed_for(spark, [("TestAa00", page(season_table(rows)))])
     got = sorted(tuple(r)[1:] for r in PP.honors_by_season(parsed).collect())
     assert got == [(2018, False, False), (2019, True, True), (2020, True, False)]
+
+
+def test_honors_mark_audit(spark):
+    rows = [season_row("2018*", 10, 20, 300, 3, 5), season_row("2019*+", 16, 90, 1300, 9, 15)]
+    parsed = parsed_for(spark, [
+        ("TestAa00", page(season_table(rows) + "<!-- Recognition: 2x Pro Bowl, 1x All-Pro -->")),
+        ("TestBb00", page(season_table(rows) + "<!-- Recognition: 3x Pro Bowl -->")),
+    ])
+    got = {r["player_id"]: tuple(r)[1:] for r in PP.honors_mark_audit(parsed).collect()}
+    assert got == {"TestAa00": (2, 2, 1, 1, True), "TestBb00": (2, 3, 1, 0, False)}
