@@ -558,3 +558,38 @@ def honors_mark_audit(parsed: DataFrame, mode: str = "visible") -> DataFrame:
         "agree",
         (F.col("marked_pro_bowls") == F.col("text_pro_bowls")) & (F.col("marked_all_pros") == F.col("text_all_pros")),
     )
+
+
+def receiving_share(parsed: DataFrame, mode: str = "visible") -> DataFrame:
+    """Per player with a season table: receiving and rushing yards over clean seasons and the
+    share of scrimmage yards that came from receiving.
+
+    Receiving yards are column 9 as for careers; rushing yards are the next column named
+    Yds after it. Shares are NULL when the player has no scrimmage yards.
+    """
+    df = H.with_season_table(parsed, mode)
+    names = F.col("names")
+    after = F.slice(names, 11, F.greatest(F.size(names) - 10, F.lit(1)))
+    rush_at = F.when(F.array_position(after, F.lit("Yds")) > 0,
+                     (F.array_position(after, F.lit("Yds")) + 9).cast("int")).otherwise(F.lit(-1))
+    df = df.withColumn("rush_at", rush_at)
+    df = df.withColumn(
+        "rush_rows", H.named_rows(H.section_rows(F.col("season_table"), "body"), {"rush": F.col("rush_at")})
+    )
+    # The kept seasons are the first row of each four-digit season, as for careers.
+    seasons = F.transform("rush_rows", lambda r: r.season)
+    kept = F.filter(
+        "rush_rows",
+        lambda r, i: F.coalesce(r.season.rlike(H.FOUR_DIGITS), F.lit(False))
+        & (F.array_position(seasons, r.season) == i + 1),
+    )
+    rush = F.aggregate(kept, F.lit(0).cast("long"),
+                       lambda acc, r: acc + F.coalesce(C.cell_number(r.rush), F.lit(0).cast("long")))
+    rec = H.sum_or_zero(F.col("clean"), "yds")
+    values = F.struct(
+        F.when(H.column_present("yds"), rec).alias("receiving_yards"),
+        F.when(F.col("rush_at") >= 0, rush).alias("rushing_yards"),
+    )
+    out = H.rows_where(df, F.col("season_table").isNotNull(), values).select("player_id", "r.*")
+    total = F.coalesce(F.col("receiving_yards"), F.lit(0)) + F.coalesce(F.col("rushing_yards"), F.lit(0))
+    return out.withColumn("receiving_share", F.when(total > 0, F.coalesce(F.col("receiving_yards"), F.lit(0)) / total))

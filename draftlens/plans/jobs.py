@@ -182,6 +182,10 @@ def honors_mark_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return PP.honors_mark_audit(_good(spark, base_dir))
 
 
+def receiving_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PP.receiving_share(_good(spark, base_dir))
+
+
 def best_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
     return PP.best_seasons(_good(spark, base_dir))
 

@@ -119,3 +119,12 @@ def test_honors_mark_audit(spark):
     ])
     got = {r["player_id"]: tuple(r)[1:] for r in PP.honors_mark_audit(parsed).collect()}
     assert got == {"TestAa00": (2, 2, 1, 1, True), "TestBb00": (2, 3, 1, 0, False)}
+
+
+def test_receiving_share_uses_both_yards_columns(spark):
+    # HEADER has Yds at 9 (receiving) and 12 (rushing); season_row puts 0 in the rushing cells.
+    rows = [season_row("2018", 10, 20, 300, 3, 5), season_row("2018", 1, 1, 999, 1, 1)]
+    html = page(season_table(rows).replace("<td>0</td><td>0</td>", "<td>100</td><td>1</td>", 1))
+    parsed = parsed_for(spark, [("TestAa00", html)])
+    got = [tuple(r) for r in PP.receiving_share(parsed).collect()]
+    assert got == [("TestAa00", 300, 100, 0.75)]
