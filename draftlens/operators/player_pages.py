@@ -593,3 +593,34 @@ def receiving_share(parsed: DataFrame, mode: str = "visible") -> DataFrame:
     out = H.rows_where(df, F.col("season_table").isNotNull(), values).select("player_id", "r.*")
     total = F.coalesce(F.col("receiving_yards"), F.lit(0)) + F.coalesce(F.col("rushing_yards"), F.lit(0))
     return out.withColumn("receiving_share", F.when(total > 0, F.coalesce(F.col("receiving_yards"), F.lit(0)) / total))
+
+
+MULTI_TEAM = r"^[0-9]+TM$"
+
+
+def team_changes(parsed: DataFrame, mode: str = "visible") -> DataFrame:
+    """Per player and traded season: the teams of the per-team rows under a combined row.
+
+    A traded season has a combined row whose team cell reads like '2TM', followed by one
+    row per team with the same year; marks after the year ('*', '+') are ignored.
+    """
+    df = H.with_season_table(parsed, mode)
+    tm = H.name_index(F.col("names"), "Tm")
+    df = df.withColumn("team_rows", H.named_rows(H.section_rows(F.col("season_table"), "body"), {"tm": tm}))
+
+    def year(r):
+        return F.regexp_extract(r.season, MARKED_SEASON, 1)
+
+    combined = F.filter("team_rows", lambda r: F.coalesce(r.tm.rlike(MULTI_TEAM), F.lit(False)) & (year(r) != ""))
+    traded = F.transform(combined, lambda c: F.struct(
+        year(c).cast("int").alias("season"),
+        c.tm.alias("combined"),
+        F.array_distinct(F.transform(
+            F.filter("team_rows", lambda r: (year(r) == year(c)) & ~F.coalesce(r.tm.rlike(MULTI_TEAM), F.lit(True))),
+            lambda r: r.tm,
+        )).alias("teams"),
+    ))
+    df = df.withColumn("traded", F.array_distinct(traded))
+    return H.explode_array(df, "traded").select(
+        "player_id", "r.season", "r.combined", F.size("r.teams").cast("int").alias("n_teams"), "r.teams"
+    )

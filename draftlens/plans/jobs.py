@@ -186,6 +186,10 @@ def receiving_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return PP.receiving_share(_good(spark, base_dir))
 
 
+def team_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PP.team_changes(_good(spark, base_dir))
+
+
 def best_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
     return PP.best_seasons(_good(spark, base_dir))
 

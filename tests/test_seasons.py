@@ -128,3 +128,13 @@ def test_receiving_share_uses_both_yards_columns(spark):
     parsed = parsed_for(spark, [("TestAa00", html)])
     got = [tuple(r) for r in PP.receiving_share(parsed).collect()]
     assert got == [("TestAa00", 300, 100, 0.75)]
+
+
+def test_team_changes_lists_per_team_rows(spark):
+    def row(season, team):
+        return season_row(season, 8, 10, 100, 1, 1).replace("<td>ABC</td>", f"<td>{team}</td>", 1)
+
+    rows = [row("2018", "AAA"), row("2019*", "2TM"), row("2019", "BBB"), row("2019", "CCC"), row("2020", "CCC")]
+    parsed = parsed_for(spark, [("TestAa00", page(season_table(rows)))])
+    got = [tuple(r) for r in PP.team_changes(parsed).collect()]
+    assert got == [("TestAa00", 2019, "2TM", 2, ["BBB", "CCC"])]
