@@ -206,3 +206,13 @@ def draft_position_value(enriched: DataFrame, band: int = 32) -> DataFrame:
     first_pick = (F.floor((F.col("pick") - 1) / band) * band + 1).cast("int")
     df = df.withColumn("first_pick", first_pick).withColumn("last_pick", (F.col("first_pick") + band - 1))
     return success_rates(df, ["league", "first_pick", "last_pick"])
+
+
+def college_class_trends(enriched: DataFrame) -> DataFrame:
+    """Per college and draft year: receivers drafted, successful ones and mean career AV.
+
+    Shows whether a school's output changes over time; colleges group exactly as stored,
+    with NULL and '' together as NULL, and rows without a year are left out.
+    """
+    df = enriched.filter(F.col("year").isNotNull()).withColumn("college", blank_to_null("college"))
+    return success_rates(df, ["college", "year"])

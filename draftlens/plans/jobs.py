@@ -306,6 +306,10 @@ def college_success_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.college_success_rates(_enriched(spark, base_dir))
 
 
+def college_class_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.college_class_trends(_enriched(spark, base_dir))
+
+
 def team_draft_success(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.team_draft_success(_enriched(spark, base_dir))
 

@@ -73,3 +73,13 @@ def test_draft_position_value_bands(spark):
         "player_id string, league string, pick int, successful boolean, career_av long")
     got = sorted(tuple(r) for r in RP.draft_position_value(df).collect())
     assert got == [("lg1", 1, 32, 2, 2, 1, 0.5, 30.0), ("lg1", 33, 64, 1, 0, 0, None, None)]
+
+
+def test_college_class_trends_groups_blank_with_null(spark):
+    from draftlens.operators import reports as RP
+    df = spark.createDataFrame(
+        [("a", "X U", 2015, True, 50), ("b", "X U", 2015, None, 10), ("c", "", 2016, False, None),
+         ("d", None, 2016, True, 4), ("e", "X U", None, True, 1)],
+        "player_id string, college string, year int, successful boolean, career_av long")
+    got = sorted((tuple(r) for r in RP.college_class_trends(df).collect()), key=repr)
+    assert got == sorted([("X U", 2015, 2, 1, 1, 1.0, 30.0), (None, 2016, 2, 2, 1, 0.5, 4.0)], key=repr)
