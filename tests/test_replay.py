@@ -41,8 +41,8 @@ def loop_replay(spark, ro, log):
                 r["career_av"], r["games_played"], r["note"] = o
                 if o[0] is not None:
                     r["pending"], r["finished_in_run"] = False, run
-    return sorted((r["player_id"], r["career_av"], r["games_played"], r["note"], r["finished_in_run"], passes)
-                  for r in rows)
+    return sorted(((r["player_id"], r["career_av"], r["games_played"], r["note"], r["finished_in_run"], passes)
+                   for r in rows), key=repr)
 
 
 def test_closed_form_matches_loop(spark):
@@ -53,8 +53,8 @@ def test_closed_form_matches_loop(spark):
         {"player_id": "Dddd0000", "player": "d"},
     ])
     log = made_up_log(spark)
-    got = sorted(tuple(r) for r in E.replay_crawl_runs(ro, log).select(
-        "player_id", "career_av", "games_played", "note", "finished_in_run", "passes").collect())
+    got = sorted((tuple(r) for r in E.replay_crawl_runs(ro, log).select(
+        "player_id", "career_av", "games_played", "note", "finished_in_run", "passes").collect()), key=repr)
     assert got == loop_replay(spark, ro, log)
     assert ("Aaaa0000", 5, 10, "Success", 3, 3) in got
 
