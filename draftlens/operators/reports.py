@@ -216,3 +216,18 @@ def college_class_trends(enriched: DataFrame) -> DataFrame:
     """
     df = enriched.filter(F.col("year").isNotNull()).withColumn("college", blank_to_null("college"))
     return success_rates(df, ["college", "year"])
+
+
+def fantasy_vs_success(enriched: DataFrame, fantasy_counts: DataFrame, min_top_seasons: int = 2) -> DataFrame:
+    """Cross-tabulate a fantasy criterion against the final success label, per player.
+
+    ``fantasy_ok`` is whether the player has at least ``min_top_seasons`` seasons ranked 30
+    or better (no fantasy row counts 0). Each non-empty player id counts once, with its
+    label from any of its roster rows (they share the same pages).
+    """
+    players = enriched.filter(F.col("player_id") != "").groupBy("player_id").agg(
+        F.any_value("successful").alias("successful")
+    )
+    df = players.join(fantasy_counts.select("player_id", "top30_seasons"), "player_id", "left")
+    fantasy_ok = F.coalesce(F.col("top30_seasons"), F.lit(0)) >= min_top_seasons
+    return df.groupBy(fantasy_ok.alias("fantasy_ok"), "successful").agg(F.count("*").alias("players"))

@@ -341,6 +341,11 @@ def readme_weighted_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.readme_weighted_score(_enriched(spark, base_dir), counts)
 
 
+def fantasy_vs_success(spark: SparkSession, base_dir: str) -> DataFrame:
+    counts = R.fantasy_season_counts(_fantasy(spark, base_dir))
+    return RP.fantasy_vs_success(_enriched(spark, base_dir), counts)
+
+
 def current_class_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = R.fantasy_season_counts(_fantasy(spark, base_dir))
     return RP.current_class_scores(_enriched(spark, base_dir), counts)

@@ -83,3 +83,12 @@ def test_college_class_trends_groups_blank_with_null(spark):
         "player_id string, college string, year int, successful boolean, career_av long")
     got = sorted((tuple(r) for r in RP.college_class_trends(df).collect()), key=repr)
     assert got == sorted([("X U", 2015, 2, 1, 1, 1.0, 30.0), (None, 2016, 2, 2, 1, 0.5, 4.0)], key=repr)
+
+
+def test_fantasy_vs_success_counts_players_once(spark):
+    from draftlens.operators import reports as RP
+    enriched = spark.createDataFrame(
+        [("a", True), ("a", True), ("b", False), ("c", None), ("", True)], "player_id string, successful boolean")
+    counts = spark.createDataFrame([("a", 3), ("b", 1)], "player_id string, top30_seasons long")
+    got = sorted((tuple(r) for r in RP.fantasy_vs_success(enriched, counts).collect()), key=repr)
+    assert got == sorted([(True, True, 1), (False, False, 1), (False, None, 1)], key=repr)
