@@ -1,7 +1,7 @@
 """Exact duplicates by content-defined chunk recipes, in DataFrame operations only.
 
-Each text is cut where its content says so: at the first line or sentence end after a minimum
-length. Equal texts are therefore cut alike, and texts that share passages share chunks. Every
+Each long text is cut where its content says so: at the line and sentence ends whose last two letters
+fall into given ranges, about one in fifteen. Wherever a passage stands, it is cut alike. Equal texts are therefore cut alike, and texts that share passages share chunks. Every
 distinct chunk gets one identifier, the place where it first occurs, under a key of its length
 and SHA-256, so chunks never have to be sent to one another for comparison. A document's recipe is
 its ordered list of identifiers, and documents with equal recipes are equal. Only digests and
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from draftlens.llm.corpus import read_columns
 from draftlens.sources.tables import shared_dir
 
-MIN_CHUNK, MAX_CHUNK = 2048, 16384
+SHORT_TEXT, MAX_CHUNK = 2048, 16384  # characters: a text of one chunk, and the longest chunk
+CUT = r"[a-m][g-mu-z][.!?\n]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -27,8 +28,8 @@ def normalised(text: Column) -> Column:
 
 def content_chunks(text: Column) -> Column:
     """Chunks that joined give ``text``; none for an empty text."""
-    cut = f"(?s).{{{MIN_CHUNK},{MAX_CHUNK}}}?[.!?\\n]|.{{1,{MAX_CHUNK}}}"
-    return F.when(F.length(text) <= MIN_CHUNK, F.array(text)).otherwise(
+    cut = f"(?s).{{0,{MAX_CHUNK}}}?{CUT}|.{{1,{MAX_CHUNK}}}"
+    return F.when(F.length(text) <= SHORT_TEXT, F.array(text)).otherwise(
         F.regexp_extract_all(text, F.lit(cut), F.lit(0))
     )
 

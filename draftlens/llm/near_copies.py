@@ -14,15 +14,18 @@ group of near copies are never listed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.llm.components import connected_components
-from draftlens.llm.corpus import keyed_texts, map_batches, read_columns
+from draftlens.llm.corpus import keyed_texts, map_batches, read_columns, shuffle_partitions
 from draftlens.sources.tables import shared_dir
 
 SHINGLE_WORDS = 3
-SEGMENT_BITS = 4
+# Two bits a segment keep unrelated fingerprints apart on the grid even among billions of them.
+SEGMENT_BITS = 2
 
 
 def simhash(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -68,9 +71,15 @@ def _grid_points(bits: Column, segment_bits: int) -> Column:
         F.bit_count(F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(mask))) for shift in range(0, 64, segment_bits)
     ]
     width = segment_bits.bit_length()  # holds a count from 0 to segment_bits
-    own = sum((F.shiftleft(c.cast("long"), width * i) for i, c in enumerate(counts)), F.lit(0).cast("long"))
-    steps = [F.when(c < segment_bits, own + F.lit(1 << width * i)) for i, c in enumerate(counts)]
-    steps += [F.when(c > 0, own - F.lit(1 << width * i)) for i, c in enumerate(counts)]
+
+    def placed(count: Column, i: int) -> Column:
+        return F.shiftleft(count.cast("long"), width * i)
+
+    own = reduce(Column.bitwiseXOR, [placed(c, i) for i, c in enumerate(counts)])
+    steps = []
+    for i, c in enumerate(counts):  # one count changed, the others left as they are
+        steps.append(F.when(c < segment_bits, own.bitwiseXOR(placed(c.bitwiseXOR(c + 1), i))))
+        steps.append(F.when(c > 0, own.bitwiseXOR(placed(c.bitwiseXOR(c - 1), i))))
     return F.array_compact(F.array(own, *steps))
 
 
@@ -80,6 +89,8 @@ def near_fingerprints(prints: DataFrame, segment_bits: int = SEGMENT_BITS) -> Da
     Not every such pair is listed, but both of its ends are always connected through links, and
     every link is between fingerprints at most two bits apart.
     """
+    # A few megabytes become many rows, so they are spread before they are expanded.
+    prints = prints.repartition(shuffle_partitions(prints.sparkSession), "bits")
     points = prints.select("bits", F.explode(_grid_points(F.col("bits"), segment_bits)).alias("point"))
     met = points.groupBy("point").agg(F.min("bits").alias("a"), F.max("bits").alias("b")).filter("a <> b")
     candidates = points.join(met.select("point"), "point", "left_semi").select("bits").distinct()
