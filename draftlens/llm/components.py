@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     edges = edges.checkpoint()
     before = None
-    while True:
+    while not edges.isEmpty():
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _hang(both, F.col("v") > F.col("u")).filter("u <> v").distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))

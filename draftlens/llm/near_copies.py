@@ -14,8 +14,6 @@ group of near copies are never listed.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +24,7 @@ from draftlens.sources.tables import shared_dir
 SHINGLE_WORDS = 3
 # Two bits a segment keep unrelated fingerprints apart on the grid even among billions of them.
 SEGMENT_BITS = 2
+LOW_BITS = 0x5555555555555555  # the low bit of each segment
 
 
 def simhash(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -64,41 +63,50 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     return map_batches(keyed_texts(docs), hash_texts, "doc_id long, bits long")
 
 
-def _grid_points(bits: Column, segment_bits: int) -> Column:
-    """Keys of a fingerprint's grid point and of the points one step away."""
-    mask = (1 << segment_bits) - 1
-    counts = [
-        F.bit_count(F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(mask))) for shift in range(0, 64, segment_bits)
-    ]
-    width = segment_bits.bit_length()  # holds a count from 0 to segment_bits
+def _long(bits: int) -> int:
+    """64 bits as a signed number."""
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def _exploded(df: DataFrame, value: Column, masks: list[int], name: str) -> DataFrame:
+    """``bits`` with ``value`` changed by each of ``masks``."""
+    return df.select("bits", value.alias("value"), F.explode(F.array(*[F.lit(_long(m)).cast("long") for m in masks])).alias("mask")).select(
+        "bits", F.col("value").bitwiseXOR(F.col("mask")).alias(name)
+    )
 
-    def placed(count: Column, i: int) -> Column:
-        return F.shiftleft(count.cast("long"), width * i)
 
-    own = reduce(Column.bitwiseXOR, [placed(c, i) for i, c in enumerate(counts)])
-    steps = []
-    for i, c in enumerate(counts):  # one count changed, the others left as they are
-        steps.append(F.when(c < segment_bits, own.bitwiseXOR(placed(c.bitwiseXOR(c + 1), i))))
-        steps.append(F.when(c > 0, own.bitwiseXOR(placed(c.bitwiseXOR(c - 1), i))))
-    return F.array_compact(F.array(own, *steps))
+def grid_points(prints: DataFrame) -> DataFrame:
+    """Each fingerprint's grid point and the points one step away, as (bits, point).
+
+    A point holds the counts of set bits of 32 segments, in two bits each: the low bit of a count is
+    set if one bit of the segment is, the high one if both are. Flipping the low bit or both bits of
+    a count moves it by one; results with a count of three are no points.
+    """
+    low = F.lit(LOW_BITS)
+    own, shifted = F.col("bits"), F.shiftrightunsigned("bits", 1)
+    counts = own.bitwiseXOR(shifted).bitwiseAND(low).bitwiseOR(F.shiftleft(own.bitwiseAND(shifted).bitwiseAND(low), 1))
+    steps = [0] + [flip << at for at in range(0, 64, SEGMENT_BITS) for flip in (1, 3)]
+    point = F.col("point")
+    return _exploded(prints, counts, steps, "point").filter(
+        point.bitwiseAND(F.shiftrightunsigned(point, 1)).bitwiseAND(low) == 0
+    )
 
 
-def near_fingerprints(prints: DataFrame, segment_bits: int = SEGMENT_BITS) -> DataFrame:
+def near_fingerprints(prints: DataFrame) -> DataFrame:
     """Links (u, v) that join all distinct ``bits`` which differ in at most two bits.
 
     Not every such pair is listed, but both of its ends are always connected through links, and
     every link is between fingerprints at most two bits apart.
     """
     # A few megabytes become many rows, so they are spread before they are expanded.
-    prints = prints.repartition(shuffle_partitions(prints.sparkSession), "bits")
-    points = prints.select("bits", F.explode(_grid_points(F.col("bits"), segment_bits)).alias("point"))
+    tasks = shuffle_partitions(prints.sparkSession)
+    points = grid_points(prints.select("bits").repartition(tasks, F.xxhash64("bits")))
     met = points.groupBy("point").agg(F.min("bits").alias("a"), F.max("bits").alias("b")).filter("a <> b")
     candidates = points.join(met.select("point"), "point", "left_semi").select("bits").distinct()
-    # shiftleft wraps at 64, and the last shift reaches the sign bit.
-    flips = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.col("bits").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), i)))
+    flips = [0] + [1 << at for at in range(64)]
     return (
-        candidates.select("bits", F.explode(F.concat(F.array("bits"), flips)).alias("value"))
-        .groupBy("value").agg(F.collect_set("bits").alias("near"))
+        _exploded(candidates, F.col("bits"), flips, "shared")
+        .groupBy("shared").agg(F.collect_set("bits").alias("near"))
         .filter(F.size("near") > 1)
         .select(F.explode("near").alias("u"), F.array_min("near").alias("v"))
         .filter("u <> v").distinct()
