@@ -148,7 +148,7 @@ def title_case(c: Column) -> Column:
             lambda p: F.concat(
                 F.regexp_extract(p, r"^(\P{L}*)", 1),
                 F.upper(F.substring(F.regexp_extract(p, r"(\p{L}+)$", 1), 1, 1)),
-                F.lower(F.substring(F.regexp_extract(p, r"(\p{L}+)$", 1), 2, 1 << 20)),
+                F.lower(F.regexp_extract(p, r"^\P{L}*\p{L}(\p{L}*)$", 1)),
             ),
         ),
         "",

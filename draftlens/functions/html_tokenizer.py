@@ -25,6 +25,9 @@ VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
+# A wider column span is no real table; such a page counts as unreadable.
+MAX_COLSPAN = 1_000_000
+
 _SECTIONS = {"thead": "head", "tbody": "body", "tfoot": "foot"}
 
 
@@ -35,6 +38,8 @@ def _colspan(value):
         n = int(value.strip())
     except ValueError:
         return 1
+    if n > MAX_COLSPAN:
+        raise ValueError(f"column span {n} out of range")
     return n if n > 0 else 1
 
 
@@ -271,8 +276,8 @@ class _Tokenizer(HTMLParser):
             if self.stack[i].tag == tag:
                 self._pop_to(i)
                 return
-            if tag in ("td", "th", "tr") and self.stack[i].tag == "table":
-                return
+            if self.stack[i].tag == "table":
+                return  # an end tag reaches no element outside the open table
 
     def handle_data(self, data):
         if self.in_cdata:

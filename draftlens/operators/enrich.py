@@ -26,19 +26,18 @@ PROFILE_OUTPUT = R.DRAFT_NAMES + [
 ]
 
 
-def latest_responses(player_pages: DataFrame) -> DataFrame:
+def latest_responses(player_pages: DataFrame, players: DataFrame | None = None) -> DataFrame:
     """Each player's latest response, tokenized when its status is 200."""
-    return PP.tokenized_latest_pages(player_pages, only_good=False)
+    return PP.tokenized_latest_pages(player_pages, only_good=False, players=players)
 
 
-def pages_of_pending(roster: DataFrame, player_pages: DataFrame, spellings=None) -> DataFrame:
-    """The log rows of players with a pending roster row.
+def pending_ids(roster: DataFrame, spellings=None) -> DataFrame:
+    """The ids of players with a pending roster row.
 
-    Finished rows never change in the resume jobs, so their players' pages are dropped
-    before anything is chosen or tokenized.
+    Finished rows never change in the resume jobs, so only these players' pages are chosen,
+    read and tokenized.
     """
-    pending = R.typed_with_pending(roster, spellings).filter("pending").select("player_id")
-    return player_pages.join(pending, "player_id", "left_semi")
+    return R.typed_with_pending(roster, spellings).filter("pending").select("player_id").distinct()
 
 
 # -- the full profile refresh -------------------------------------------------------
@@ -135,7 +134,7 @@ def enrich_av_games_basic(roster: DataFrame, player_pages: DataFrame) -> DataFra
 
 def _pending_update(roster: DataFrame, player_pages: DataFrame, sums: str) -> DataFrame:
     typed = R.typed_with_pending(roster)
-    results = av_games_results(latest_responses(pages_of_pending(roster, player_pages)), sums)
+    results = av_games_results(latest_responses(player_pages, pending_ids(roster)), sums)
     change = F.col("pending") & F.col("fetch_id").isNotNull() & ~F.col("status").eqNullSafe(429)
     return _apply(typed, results, F.coalesce(change, F.lit(False)))
 
@@ -152,19 +151,14 @@ def enrich_av_games_safe(roster: DataFrame, player_pages: DataFrame) -> DataFram
 
 # -- retries within a crawl run -----------------------------------------------------------
 
-def run_outcomes(player_pages: DataFrame, latest_run_only: bool) -> DataFrame:
+def run_outcomes(player_pages: DataFrame, latest_run_only: bool, players: DataFrame | None = None) -> DataFrame:
     """Per (run, player): the resumable outcome over the first three attempts.
 
     An attempt fails when rate-limited, errored, or its page has a non-numeric kept AV or
     G cell; the first attempt that does not fail decides. No deciding attempt gives
     'Max retries failed'.
     """
-    log = player_pages
-    if latest_run_only:
-        latest = P.latest_player_pages(player_pages).select("player_id", "run_id")
-        log = player_pages.join(latest, ["player_id", "run_id"], "left_semi")
-    attempts = P.first_attempts(log, 3)
-    attempts = attempts.repartition(P.parse_partitions(attempts), "fetch_id")
+    attempts = P.first_attempts(player_pages, 3, players, latest_run_only)
     parsed = parse_pages(
         attempts.select("run_id", "player_id", "fetch_id", "pos", "status", "error",
                         F.when(F.col("status") == 200, F.col("html")).alias("html"))
@@ -188,8 +182,7 @@ def run_outcomes(player_pages: DataFrame, latest_run_only: bool) -> DataFrame:
 def enrich_av_games_resumable(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
     """Pending rows take the outcome of the latest run's first three attempts of their player."""
     typed = R.typed_with_pending(roster)
-    pages = pages_of_pending(roster, player_pages)
-    results = run_outcomes(pages, latest_run_only=True).withColumn("fetch_id", F.lit(1))
+    results = run_outcomes(player_pages, latest_run_only=True, players=pending_ids(roster)).withColumn("fetch_id", F.lit(1))
     change = F.coalesce(F.col("pending") & F.col("run_id").isNotNull(), F.lit(False))
     return _apply(typed, results, change)
 
@@ -207,7 +200,7 @@ def honors_exact(text: Column, lower: bool) -> dict:
 def enrich_career_honors(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
     """Pending rows: sums from the table in the wrapper comment (columns named in any case) and honors."""
     typed = R.typed_with_pending(roster)
-    parsed = latest_responses(pages_of_pending(roster, player_pages))
+    parsed = latest_responses(player_pages, pending_ids(roster))
     df = H.with_season_table(parsed, "wrapper_comment", named="any_case")
     found = F.col("season_table").isNotNull()
     honors = honors_exact(H.first_comment_containing("Recognition").text, lower=False)
@@ -246,7 +239,7 @@ LOWER_PENDING = ["", "NaN", "nan", "NA", "null", "NULL", "None"]
 def enrich_career_honors_lower(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
     """Rows with no AV yet: sums from the visible-then-commented table and case-folded honors."""
     typed = R.typed_with_pending(roster, LOWER_PENDING)
-    parsed = latest_responses(pages_of_pending(roster, player_pages, LOWER_PENDING))
+    parsed = latest_responses(player_pages, pending_ids(roster, LOWER_PENDING))
     df = H.with_season_table(parsed, "visible_then_comment", named="any_case")
     found = F.col("season_table").isNotNull()
     honors = honors_exact(H.first_comment_containing("Recognition").text, lower=True)
@@ -289,8 +282,8 @@ def thousand_yard_seasons(threshold: int = 1000) -> Column:
         rows,
         lambda r: F.coalesce(
             H.first(r.cells).isNotNull()
-            & F.get(H.expand_cells(r.cells), 0).rlike(H.FOUR_DIGITS)
-            & (C.cell_number(F.get(H.expand_cells(r.cells), idx)) >= threshold),
+            & F.get(H.expand_cells(r.cells, F.lit(1)), 0).rlike(H.FOUR_DIGITS)
+            & (C.cell_number(F.get(H.expand_cells(r.cells, idx + 1), idx)) >= threshold),
             F.lit(False),
         ),
     )
@@ -406,7 +399,7 @@ def replay_crawl_runs(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
         "run_pos", F.row_number().over(Window.orderBy("first_fetch", "run_id"))
     )
     n_runs = runs.select(F.count("*")).scalar()
-    outcomes = run_outcomes(pages_of_pending(roster, player_pages), latest_run_only=False).join(
+    outcomes = run_outcomes(player_pages, latest_run_only=False, players=pending_ids(roster)).join(
         ordered.select("run_id", "run_pos"), "run_id"
     )
     o = F.struct("run_pos", "run_id", "new_av", "new_games", "new_note")
@@ -475,7 +468,7 @@ def enrich_from_meta(roster: DataFrame, player_pages: DataFrame) -> DataFrame:
     label holds a number, else 'Success'; failed responses as in the other resume jobs.
     """
     typed = R.typed_with_pending(roster)
-    parsed = latest_responses(pages_of_pending(roster, player_pages))
+    parsed = latest_responses(player_pages, pending_ids(roster))
     games = C.first_number(meta_label_value("G"), r"^\s*(\d+)")
     av = C.first_number(meta_label_value("AV"), r"^\s*(\d+)")
     status = F.col("status")

@@ -15,7 +15,6 @@ from draftlens.functions import columns as C
 
 SEASON_TABLE_ID = "receiving_and_rushing"
 LOOKUP_MODES = ("visible", "comment_by_id", "wrapper_comment", "visible_then_comment")
-MAX_COLSPAN = 1000  # the HTML limit on a column span
 FOUR_DIGITS = r"^[0-9]{4}$"
 
 
@@ -96,11 +95,17 @@ def section_rows(table: Column, section: str) -> Column:
     return F.filter(table.rows, lambda r: r.section == section)
 
 
-def expand_cells(cells: Column) -> Column:
-    """Cell texts with each cell repeated over its column span."""
-    return F.flatten(
-        F.transform(cells, lambda c: F.array_repeat(c.text, F.least(c.colspan, F.lit(MAX_COLSPAN))))
-    )
+def expand_cells(cells: Column, width: Column | None = None) -> Column:
+    """Cell texts with each cell repeated over its column span.
+
+    With ``width`` only the first ``width`` columns are sure to be right, and no cell is
+    repeated more often than that.
+    """
+
+    def span(c):
+        return c.colspan if width is None else F.least(c.colspan, width)
+
+    return F.flatten(F.transform(cells, lambda c: F.array_repeat(c.text, span(c))))
 
 
 def header_names(table: Column) -> Column:
@@ -111,7 +116,7 @@ def header_names(table: Column) -> Column:
     """
     heads = section_rows(table, "head")
     names = expand_cells(last(heads).cells)
-    width = F.array_max(F.transform(heads, lambda r: F.size(expand_cells(r.cells))))
+    width = F.array_max(F.transform(heads, lambda r: F.aggregate(r.cells, F.lit(0), lambda n, c: n + c.colspan)))
     pad = F.array_repeat(F.lit(None).cast("string"), F.greatest(width - F.size(names), F.lit(0)))
     return F.when(F.size(heads) > 0, F.concat(names, pad))
 
@@ -153,8 +158,10 @@ def season_columns(names: Column, named: str = "exact") -> dict:
 def named_rows(rows: Column, fields: dict) -> Column:
     """Rows as structs of (row_idx, row_class, season, <fields>) texts, cells expanded."""
 
+    width = F.greatest(F.lit(1), *[idx + 1 for idx in fields.values()])
+
     def one(r):
-        x = expand_cells(r.cells)
+        x = expand_cells(r.cells, width)
         return F.struct(
             r.row_idx.alias("row_idx"),
             r.row_class.alias("row_class"),

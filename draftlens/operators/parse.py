@@ -65,6 +65,8 @@ def parse_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
                     try:
                         result = _for_arrow(tokenize_page(html))
                         result["parse_error"] = None
+                        for name in parsed_names:  # a value that does not fit fails here, alone
+                            pa.array([result[name]], type=arrow_schema.field(name).type)
                     except Exception as exc:  # one bad page must not fail the batch
                         result = dict(_EMPTY)
                         result.update(
@@ -75,8 +77,7 @@ def parse_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
                 for name in parsed_names:
                     columns[name].append(result[name])
             arrays = [batch.column(name) for name in keep_names]
-            for name in parsed_names:
-                arrays.append(pa.array(columns[name], type=arrow_schema.field(name).type))
+            arrays += [pa.array(columns[name], type=arrow_schema.field(name).type) for name in parsed_names]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     return pages.mapInArrow(run, out_schema)

@@ -23,9 +23,14 @@ CAREER_FIELDS = {
 }
 
 
-def tokenized_latest_pages(player_pages: DataFrame, only_good: bool = True) -> DataFrame:
-    """Each player's latest fetch, tokenized (status-200 bodies only when ``only_good``)."""
-    latest = P.latest_player_pages(player_pages)
+def tokenized_latest_pages(
+    player_pages: DataFrame, only_good: bool = True, players: DataFrame | None = None
+) -> DataFrame:
+    """Each player's latest fetch, tokenized (status-200 bodies only when ``only_good``).
+
+    With ``players`` (a player_id column) the others are left out.
+    """
+    latest = P.latest_player_pages(player_pages, players)
     if only_good:
         latest = latest.filter(F.col("status") == 200)
     else:
@@ -390,11 +395,15 @@ def multi_table_av_games(parsed: DataFrame) -> DataFrame:
 def page_profile(parsed_with_len: DataFrame, mode: str = "visible") -> DataFrame:
     df = H.with_season_table(parsed_with_len, mode)
     found = F.col("season_table").isNotNull()
+
+    def count(items):  # a page without a body has none
+        return F.when(items.isNull(), F.lit(0)).otherwise(F.size(items)).cast("long")
+
     return df.select(
         "player_id",
-        F.size("comments").cast("long").alias("comments"),
-        F.size(F.filter("comments", lambda c: c.text.contains(H.SEASON_TABLE_ID))).cast("long").alias("matching_comments"),
-        F.size("tables").cast("long").alias("tables"),
+        count(F.col("comments")).alias("comments"),
+        count(F.filter("comments", lambda c: c.text.contains(H.SEASON_TABLE_ID))).alias("matching_comments"),
+        count(F.col("tables")).alias("tables"),
         F.when(found, F.size(H.section_rows(F.col("season_table"), "body")).cast("long")).alias("season_rows"),
         F.when(found, F.col("names")).alias("season_columns"),
         "html_chars",

@@ -91,9 +91,14 @@ def rows_for_fetches(pages: DataFrame, keys: DataFrame, id_col: str = "fetch_id"
     return chosen.repartition(parse_partitions(pages), id_col).dropDuplicates([id_col])
 
 
-def latest_player_pages(player_pages: DataFrame) -> DataFrame:
-    """One row per player: its latest logged fetch (by fetched_at, then fetch_id), html included."""
+def latest_player_pages(player_pages: DataFrame, players: DataFrame | None = None) -> DataFrame:
+    """One row per player: its latest logged fetch (by fetched_at, then fetch_id), html included.
+
+    With ``players`` (a player_id column) only theirs; the choice is made before bodies are read.
+    """
     keys = latest_fetch_keys(player_pages)
+    if players is not None:
+        keys = keys.join(players, "player_id", "left_semi")
     return rows_for_fetches(player_pages, keys).select(
         "player_id",
         "fetch_id",
@@ -112,16 +117,28 @@ def latest_good_pages(player_pages: DataFrame) -> DataFrame:
     return latest_player_pages(player_pages).filter(F.col("status") == 200)
 
 
-def first_attempts(player_pages: DataFrame, n: int = 3) -> DataFrame:
-    """The first ``n`` distinct fetches of each (run, player), by attempt, fetched_at, fetch_id."""
-    log = player_pages.dropDuplicates(["fetch_id"])
-    return first_rows_per_group(
+def first_attempts(
+    player_pages: DataFrame, n: int = 3, players: DataFrame | None = None, latest_run_only: bool = False
+) -> DataFrame:
+    """The first ``n`` distinct fetches of each (run, player), by attempt, fetched_at, fetch_id.
+
+    The choice is made on the narrow key columns, for the given ``players`` and only in each
+    player's latest run where asked; the bodies of the chosen fetches are then read once.
+    """
+    log = player_pages.select("run_id", "player_id", "fetch_id", "attempt", "fetched_at").dropDuplicates(["fetch_id"])
+    if players is not None:
+        log = log.join(players, "player_id", "left_semi")
+    if latest_run_only:
+        latest = log.groupBy("player_id").agg(F.max(F.struct("fetched_at", "fetch_id", "run_id"))["run_id"].alias("run_id"))
+        log = log.join(latest, ["player_id", "run_id"], "left_semi")
+    chosen = first_rows_per_group(
         log,
         ["run_id", "player_id"],
         ["attempt", "fetched_at", "fetch_id"],
         n,
         spread_col="fetch_id",
     )
+    return rows_for_fetches(player_pages, chosen.select("fetch_id", "pos"))
 
 
 def resolve_fetch_attempts(player_pages: DataFrame) -> DataFrame:

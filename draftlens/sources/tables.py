@@ -78,7 +78,7 @@ def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
     renamed = raw.select(*[F.col(f"`{c}`").alias(CSV_HEADERS.get(c, c)) for c in raw.columns])
     present = set(renamed.columns)
     cols = []

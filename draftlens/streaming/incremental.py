@@ -125,16 +125,23 @@ ENRICH_STATE = T.StructType([
 ])
 
 
-def response_candidates(batch: DataFrame, pending: DataFrame | None = None) -> DataFrame:
+def response_candidates(batch: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Per player of the batch: the earliest finishing response and the latest other applied one.
 
     A response is applied as the lenient (safe) enrichment treats it; 429s change nothing
     and are skipped; a response finishes the row when it leaves career_av not NULL.
-    With ``pending`` (player ids), responses of other players are dropped before tokenizing.
+    With the ``state`` so far, responses later than their player's finishing one are dropped
+    before tokenizing, since they can change nothing.
     """
     log = batch.filter(F.col("status").isNull() | (F.col("status") != 429))
-    if pending is not None:
-        log = log.join(pending, "player_id", "left_semi")
+    if state is not None:
+        done = state.filter(F.col("finishing").isNotNull()).select(
+            "player_id", F.struct("finishing.fetched_at", "finishing.fetch_id").alias("done")
+        )
+        late = log.select("player_id", "fetch_id", "fetched_at").join(done, "player_id").filter(
+            F.struct("fetched_at", "fetch_id") > F.col("done")
+        )
+        log = log.join(late.select("fetch_id"), "fetch_id", "left_anti")
     log = log.repartition(P.parse_partitions(batch), "fetch_id").dropDuplicates(["fetch_id"])
     parsed = parse_pages(log.select("player_id", "fetch_id", "fetched_at", "status", "error",
                                     F.when(F.col("status") == 200, F.col("html")).alias("html")))
@@ -173,16 +180,18 @@ def apply_outcomes(roster: DataFrame, state: DataFrame) -> DataFrame:
 
 def incremental_enrichment(spark: SparkSession, roster: DataFrame, source: str, state_dir: str,
                            checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the player-page stream to the end of its input and return the roster's AV and games."""
+    """Run the player-page stream to the end of its input and return the roster's AV and games.
+
+    Outcomes are kept for every player, so one who joins the roster later is enriched from pages
+    that were read before.
+    """
     stream = _reader(spark, S.PLAYER_PAGES, max_files_per_trigger).parquet(file_source(source))
-    # Rows that are not pending never change, so only pending players' pages are tokenized.
-    pending = R.typed_with_pending(roster).filter("pending").select("player_id").distinct()
 
     def handle(batch: DataFrame, batch_id: int):
         previous = V.read_latest(spark, state_dir, ENRICH_STATE, below=batch_id + 1)
         if previous is None:
             previous = spark.createDataFrame([], ENRICH_STATE)
-        candidates = response_candidates(batch, pending)
+        candidates = response_candidates(batch, previous)
         V.write_version(merge_outcomes(previous, candidates), state_dir, batch_id + 1)
 
     _run(stream, handle, checkpoint)

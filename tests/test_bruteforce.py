@@ -36,7 +36,7 @@ def test_tokenizer_agrees_with_regex_on_comments_and_tables(base):
 def expand(cells):
     out = []
     for c in cells:
-        out += [c["text"]] * min(c["colspan"], 1000)
+        out += [c["text"]] * c["colspan"]
     return out
 
 

@@ -94,3 +94,28 @@ def test_incremental_enrichment_is_order_and_batch_independent(spark):
         ("Late0000", 5, 10, "Success"),
         ("Nofi0000", None, 10, "Success"),
     ]
+
+
+def test_a_player_added_between_runs_is_enriched_from_earlier_pages(spark):
+    ro = [{"player_id": "Late0000", "player": "a"}, {"player_id": "Newc0000", "player": "n"}]
+    log = log_rows(spark, [
+        {"player_id": "Newc0000", "fetch_id": 1, "html": GOOD, "minute": 1},
+        {"player_id": "Late0000", "fetch_id": 2, "status": 404, "minute": 2},
+    ]).collect()
+    src = tempfile.mkdtemp(prefix="pages-src-")
+    state, ckpt = tempfile.mkdtemp(prefix="pages-state-"), tempfile.mkdtemp(prefix="pages-ckpt-")
+    for i, known in enumerate([ro[:1], ro]):
+        write_file(spark, [log[i]], schemas.PLAYER_PAGES, src, f"part{i}")
+        got = INC.incremental_enrichment(spark, roster_rows(spark, known), os.path.join(src, "*"), state, ckpt)
+    assert {r.player_id: r.career_av for r in got.collect()} == {"Late0000": None, "Newc0000": 5}
+
+
+def test_pages_after_a_finishing_one_are_not_read(spark):
+    log = log_rows(spark, [{"player_id": "Done0000", "fetch_id": 5, "html": GOOD, "minute": 5}])
+    state = INC.response_candidates(log)
+    later = log_rows(spark, [
+        {"player_id": "Done0000", "fetch_id": 6, "html": GOOD, "minute": 6},
+        {"player_id": "Done0000", "fetch_id": 4, "html": NO_AV, "minute": 4},
+    ])
+    found = INC.response_candidates(later, state).collect()
+    assert [(r.finishing, r["last"].fetch_id) for r in found] == [(None, 4)]
