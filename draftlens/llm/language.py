@@ -126,13 +126,18 @@ def fit_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE)
     A sampled text longer than ``EXCERPT_CHARS`` gives an excerpt from a place chosen by its id's
     hash, and every second one a short excerpt, so that short texts are learned too.
     """
+    known = docs.filter(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
     mixed = F.xxhash64("doc_id")
     chars = F.when(F.pmod(mixed, F.lit(2)) == 0, F.lit(EXCERPT_CHARS)).otherwise(F.lit(80))
     start = F.pmod(F.shiftright(mixed, 8), F.greatest(F.length("text") - chars + 1, F.lit(1))) + 1
-    order = Window.partitionBy("lang").orderBy(mixed, "doc_id")
+    # A language with very many texts is thinned to about four times its sample before it is ordered.
+    sizes = known.groupBy("lang").agg(F.count("*").alias("texts"))  # a row per language
+    share = F.lit(4.0 * texts_per_language) / F.col("texts")
+    order = Window.partitionBy("lang").orderBy("mixed", "doc_id")
     chosen = (
-        docs.filter(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
-        .select("doc_id", "lang", F.substring(F.col("text"), start.cast("int"), chars).alias("text"))
+        known.join(F.broadcast(sizes), "lang")
+        .filter(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 40)) <= share * float(1 << 40))
+        .select("doc_id", "lang", mixed.alias("mixed"), F.substring(F.col("text"), start.cast("int"), chars).alias("text"))
         .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= texts_per_language)
         .orderBy("lang", "place").toPandas()
     )

@@ -26,8 +26,13 @@ SHORT_TEXT = 50  # n-grams at which a text's own mean counts half
 
 
 def _sample(rows: DataFrame, n: int) -> DataFrame:
-    """At most ``n`` rows, chosen by a hash of the document id alone."""
-    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+    """At most ``n`` rows, chosen by a hash of the document id alone.
+
+    The rows are thinned to about 2 n before they are ordered, however many there are.
+    """
+    mixed = F.xxhash64("doc_id")
+    share = min(1.0, 2 * n / max(rows.count(), 1))
+    return rows.filter(F.pmod(mixed, F.lit(1 << 40)) <= int(share * (1 << 40))).orderBy(mixed, "doc_id").limit(n)
 
 
 def log_ratios(docs: DataFrame, labels: DataFrame, target_documents: int = TARGET_DOCUMENTS) -> np.ndarray:
