@@ -17,6 +17,7 @@ import numpy as np
 # A run of white space with the visible characters after it, or the white space at the end.
 _WORDS = re.compile(r"\s*\S+|\s+\Z")
 # Python counts these control characters as white space, tokenizers do not.
+_STOPS = (".", ",")
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
@@ -51,12 +52,16 @@ class WordEncoder:
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         if len(self._cache) > self._max_words:
             self._cache = {}
-        new = list(words.difference(self._cache))
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._cache.update(
-            (word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded)
-        )
-        return self._cache
+        known = self._cache
+        new = words.difference(known)
+        # A stop or comma after a letter is a pre-token of its own, so "word" also serves "word,".
+        stopped = [w for w in new if w[-1:] in _STOPS and w[-2:-1].isascii() and w[-2:-1].isalpha()]
+        alone = new.difference(stopped).union(w[:-1] for w in stopped).union(w[-1] for w in stopped)
+        alone = list(alone.difference(known))
+        encoded = self._tokenizer.encode_batch_fast(alone, add_special_tokens=False)
+        known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(alone, encoded))
+        known.update([(w, known[w[:-1]] + known[w[-1]]) for w in stopped])
+        return known
 
     def encode_words(self, texts: list[str]) -> list[list[bytes]]:
         """For each text, the ids of each of its ``words``."""
