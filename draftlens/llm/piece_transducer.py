@@ -43,6 +43,11 @@ class PieceTransducer:
         }
         if any(MARK in piece.lstrip(MARK) for piece in self.lexicon):
             raise ValueError("a piece spans two words; this model needs whole texts")
+        # Merging never crosses from a letter to these, so a word's ids also serve before a stop.
+        self._stops = {
+            stop for stop in ".,"
+            if not any(a.isascii() and a.isalpha() and b == stop for piece in self.lexicon for a, b in zip(piece, piece[1:]))
+        }
         self._prefixes = {piece[:n] for piece in self.lexicon for n in range(1, len(piece) + 1)}
         self._spelled = [piece.encode() for piece in self.pieces]
         for byte, i in self.bytes.items():
@@ -92,6 +97,16 @@ class PieceTransducer:
             at = start
         return out[::-1]
 
+    def _word_ids(self, word: str) -> bytes:
+        found = self._words.get(word)
+        if found is None:
+            if word[-1] in self._stops and word[-2:-1].isascii() and word[-2:-1].isalpha():
+                found = self._word_ids(word[:-1]) + self._word_ids(word[-1])
+            else:
+                found = np.array(self.path(word), "<u4").tobytes()
+            self._words[word] = found
+        return found
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each whole text as little-endian uint32 bytes; null and empty texts have none."""
         out = []
@@ -100,10 +115,7 @@ class PieceTransducer:
                 self._words = {}
             known, ids = self._words, []
             for word in _WORDS.findall(MARK + text.replace(" ", MARK)) if text else ():
-                found = known.get(word)
-                if found is None:
-                    found = known[word] = np.array(self.path(word), "<u4").tobytes()
-                ids.append(found)
+                ids.append(known.get(word) or self._word_ids(word))
             out.append(b"".join(ids))
         return out
 
