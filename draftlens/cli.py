@@ -6,14 +6,19 @@
 
 * ``dump_comments`` also writes one UTF-8 text file per page under ``OUTPUT_text``;
 * ``roster_validation`` writes ``OUTPUT_clean`` and ``OUTPUT_quarantine`` beside the reasons;
-* enrichment and scoring jobs save numbered snapshots with ``--snapshots DIR``;
+* any job saves its result as a numbered version with ``--snapshots DIR``; ``merge_draft_into_roster``
+  always does, by default under ``OUTPUT_versions``;
+* ``refresh_roster --set work_dir=DIR`` resumes an interrupted refresh;
 * the stream jobs keep their checkpoint and state under ``--state DIR``, so a later run
   with the same folder resumes where the previous one stopped.
+
+``--set NAME=VALUE`` gives a job's own parameter, such as ``--set first_year=2015``.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import os
 
 from pyspark.sql import SparkSession
@@ -34,6 +39,16 @@ def _inside(child: str, parent: str) -> bool:
     return child == parent or child.startswith(parent.rstrip(os.sep) + os.sep)
 
 
+def job_parameters(job, settings: list[str]) -> dict:
+    """``NAME=VALUE`` texts as keyword arguments of ``job``, in the types of its defaults."""
+    known = {n: p.default for n, p in inspect.signature(job).parameters.items() if p.default is not p.empty}
+    given = dict(s.split("=", 1) for s in settings)
+    unknown = given.keys() - known.keys()
+    if unknown:
+        raise SystemExit(f"{job.__name__} has no parameter {', '.join(sorted(unknown))}; it has: {', '.join(known) or 'none'}")
+    return {n: type(known[n])(v) for n, v in given.items()}
+
+
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="draftlens", description=__doc__)
     ap.add_argument("job", choices=JOBS)
@@ -43,7 +58,9 @@ def main(argv=None) -> None:
     ap.add_argument("--snapshots", help="save the result as a new numbered version here too")
     ap.add_argument("--state", help="stream jobs: folder for the checkpoint and state versions")
     ap.add_argument("--missing-text", help="with --format csv, write missing text values as this (e.g. N/A)")
+    ap.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     args = ap.parse_args(argv)
+    params = job_parameters(getattr(jobs, args.job), args.set)
     if _inside(args.output, args.input):
         raise SystemExit("the output must not be inside an input")
 
@@ -57,13 +74,15 @@ def main(argv=None) -> None:
             spark, read_roster(spark, args.input), table_path(args.input, "player_pages"),
             os.path.join(args.state, "state"), os.path.join(args.state, "checkpoint"))
     else:
-        df = getattr(jobs, args.job)(spark, args.input)
-    if args.snapshots:
-        V.write_next_version(spark, df, args.snapshots)
+        df = getattr(jobs, args.job)(spark, args.input, **params)
+    snapshots = args.snapshots or (args.output + "_versions" if args.job == "merge_draft_into_roster" else None)
+    if snapshots:  # computed once: the output is copied from the saved version
+        df = spark.read.parquet(V.version_path(snapshots, V.write_next_version(spark, df, snapshots)))
     if args.format == "csv":
         write_csv(df, args.output, args.missing_text)
     else:
         df.write.mode("errorifexists").parquet(args.output)
+        df = spark.read.parquet(args.output)
     if args.job == "dump_comments":
         PP.write_comment_dumps(df, os.path.join(args.output + "_text"))
     if args.job == "roster_validation":

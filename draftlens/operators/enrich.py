@@ -48,8 +48,12 @@ def enrich_profiles_full(roster: DataFrame, player_pages: DataFrame) -> DataFram
     429 or no response: unchanged. Error: note only. Other failure: note only.
     Status 200: every stats field replaced, missing values included.
     """
-    typed = R.typed_roster(roster)
-    prof = PP.player_profile(player_pages).withColumnRenamed("note", "new_note")
+    return with_profiles(R.typed_roster(roster), PP.player_profile(player_pages))
+
+
+def with_profiles(typed: DataFrame, profiles: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Typed roster rows updated from their players' profiles; ``keep`` columns pass through."""
+    prof = profiles.withColumnRenamed("note", "new_note")
     stats = [c for c in PP.PROFILE_STATS]
     df = typed.join(
         prof.select("player_id", "outcome", "new_note", *[F.col(c).alias(f"new_{c}") for c in stats]),
@@ -63,8 +67,9 @@ def enrich_profiles_full(roster: DataFrame, player_pages: DataFrame) -> DataFram
         *[F.when(parsed, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in stats],
         F.when(F.coalesce(note_changes, F.lit(False)), F.col("new_note")).otherwise(F.col("note")).alias("note"),
         "awards",
+        *keep,
     )
-    return out.select(*PROFILE_OUTPUT)
+    return out.select(*PROFILE_OUTPUT, *keep)
 
 
 # -- AV and games from the visible season table ---------------------------------------

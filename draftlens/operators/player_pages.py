@@ -31,11 +31,13 @@ def tokenized_latest_pages(
     With ``players`` (a player_id column) the others are left out.
     """
     latest = P.latest_player_pages(player_pages, players)
-    if only_good:
-        latest = latest.filter(F.col("status") == 200)
-    else:
-        latest = latest.withColumn("html", F.when(F.col("status") == 200, F.col("html")))
-    return parse_pages(latest.select("player_id", "fetch_id", "status", "error", "html"))
+    return tokenized_responses(latest.filter(F.col("status") == 200) if only_good else latest)
+
+
+def tokenized_responses(chosen: DataFrame) -> DataFrame:
+    """Chosen fetches tokenized; only status-200 bodies are read."""
+    body = F.when(F.col("status") == 200, F.col("html")).alias("html")
+    return parse_pages(chosen.select("player_id", "fetch_id", "status", "error", body))
 
 
 # -- comments and tables ---------------------------------------------------------
@@ -252,7 +254,10 @@ def response_outcome() -> Column:
 
 def player_profile(player_pages: DataFrame) -> DataFrame:
     """The thirteen-field stats record of every fetched player from its latest response."""
-    parsed = tokenized_latest_pages(player_pages, only_good=False)
+    return profiles_of_responses(tokenized_latest_pages(player_pages, only_good=False))
+
+
+def profiles_of_responses(parsed: DataFrame) -> DataFrame:
     df = with_profile(parsed).withColumn("outcome", response_outcome())
     parsed_ok = F.col("outcome") == "parsed"
     note = (
@@ -520,13 +525,19 @@ def meta_lookups(parsed: DataFrame, labels=("G", "AV")) -> DataFrame:
 MARKED_SEASON = r"^([0-9]{4})([*+]*)$"
 
 
+def marked_rows() -> Column:
+    """The first season row of each year whose label is a year plus marks."""
+
+    def year(r):
+        return F.regexp_extract(r.season, MARKED_SEASON, 1)
+
+    years = F.transform("season_rows", year)
+    return F.filter("season_rows", lambda r, i: F.coalesce(
+        (year(r) != "") & (F.array_position(years, year(r)) == i + 1), F.lit(False)))
+
+
 def with_marked_seasons(parsed: DataFrame, mode: str = "visible") -> DataFrame:
-    """Add ``marked``: the first season row of each year whose label is a year plus marks."""
-    df = H.with_season_table(parsed, mode)
-    marked = F.filter("season_rows", lambda r: F.coalesce(r.season.rlike(MARKED_SEASON), F.lit(False)))
-    years = F.transform(marked, lambda r: F.regexp_extract(r.season, MARKED_SEASON, 1))
-    firsts = F.filter(marked, lambda r, i: F.array_position(years, F.regexp_extract(r.season, MARKED_SEASON, 1)) == i + 1)
-    return df.withColumn("marked", firsts)
+    return H.with_season_table(parsed, mode).withColumn("marked", marked_rows())
 
 
 def honors_by_season(parsed: DataFrame, mode: str = "visible") -> DataFrame:

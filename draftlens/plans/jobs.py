@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.operators import draft as D
+from draftlens.operators import draft_classes as DC
 from draftlens.operators import enrich as E
 from draftlens.operators import player_pages as PP
+from draftlens.operators import refresh as RF
 from draftlens.operators import reports as RP
 from draftlens.operators import roster as R
 from draftlens.operators.model import draft_success_model as _draft_success_model
 from draftlens.sources import pages as P
 from draftlens.sources import versions as V
-from draftlens.sources.tables import read_roster, read_table, shared_dir, table_path
+from draftlens.sources.tables import (
+    read_enriched_csv, read_roster, read_table, shared_dir, table_path, write_enriched_csv,
+)
 from draftlens.streaming import incremental as INC
 
 
@@ -114,8 +118,8 @@ def clean_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
     return PP.clean_seasons(_good(spark, base_dir))
 
 
-def recent_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
-    return PP.recent_seasons(_good(spark, base_dir))
+def recent_seasons(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    return PP.recent_seasons(_good(spark, base_dir), n)
 
 
 def career_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -318,8 +322,8 @@ def extraction_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.extraction_coverage(_enriched(spark, base_dir))
 
 
-def top_performers_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RP.top_performers_by_class(_enriched(spark, base_dir))
+def top_performers_by_class(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    return RP.top_performers_by_class(_enriched(spark, base_dir), k)
 
 
 def draft_position_value(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -361,22 +365,73 @@ def snapshot_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def export_enriched_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The enriched roster written as CSV to fresh storage, read back."""
+    path = shared_dir(spark, "enriched-csv")
+    enriched = _enriched(spark, base_dir)
+    write_enriched_csv(enriched, path)
+    return read_enriched_csv(spark, path, enriched.schema)
+
+
+def refresh_roster(spark: SparkSession, base_dir: str, first_year: int = 2013, last_year: int = 2022,
+                   work_dir: str = "") -> DataFrame:
+    """The yearly refresh; with a ``work_dir`` an interrupted run can be resumed."""
+    return RF.refresh_roster(
+        _roster(spark, base_dir), _drafts(spark, base_dir), _pages(spark, base_dir),
+        work_dir or shared_dir(spark, "refresh"), first_year, last_year,
+    )
+
+
+# -- draft classes -----------------------------------------------------------------------------
+
+def _class_pages(spark, base_dir):
+    """The roster and its players' latest good pages, tokenized."""
+    roster = _roster(spark, base_dir)
+    players = DC.class_players(roster).select("player_id").distinct()
+    return roster, PP.tokenized_latest_pages(_pages(spark, base_dir), players=players)
+
+
+def career_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    return DC.career_years(*_class_pages(spark, base_dir))
+
+
+def class_pace(spark: SparkSession, base_dir: str) -> DataFrame:
+    return DC.class_pace(*_class_pages(spark, base_dir))
+
+
+def early_season_signal(spark: SparkSession, base_dir: str) -> DataFrame:
+    return DC.early_season_signal(*_class_pages(spark, base_dir))
+
+
+def success_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
+    return DC.success_indicators(*_class_pages(spark, base_dir))
+
+
+def rookie_comparables(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    return DC.rookie_comparables(*_class_pages(spark, base_dir), k)
+
+
+def draft_steals_and_busts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return DC.draft_steals_and_busts(_enriched(spark, base_dir))
+
+
 # -- draft pages ------------------------------------------------------------------------------
 
-def build_draft_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.build_draft_table(_drafts(spark, base_dir))
+def build_draft_table(spark: SparkSession, base_dir: str, first_year: int = 2013, last_year: int = 2022) -> DataFrame:
+    return D.build_draft_table(_drafts(spark, base_dir), first_year, last_year)
 
 
-def picks_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.picks_per_year(_drafts(spark, base_dir))
+def picks_per_year(spark: SparkSession, base_dir: str, first_year: int = 2013, last_year: int = 2022) -> DataFrame:
+    return D.picks_per_year(_drafts(spark, base_dir), first_year, last_year)
 
 
-def draft_year_urls(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.draft_year_urls(_drafts(spark, base_dir))
+def draft_year_urls(spark: SparkSession, base_dir: str, first_year: int = 2013, last_year: int = 2022) -> DataFrame:
+    return D.draft_year_urls(_drafts(spark, base_dir), first_year, last_year)
 
 
-def merge_draft_into_roster(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.merge_draft_into_roster(_roster(spark, base_dir), D.build_draft_table(_drafts(spark, base_dir)))
+def merge_draft_into_roster(spark: SparkSession, base_dir: str, first_year: int = 2013, last_year: int = 2022) -> DataFrame:
+    draft = build_draft_table(spark, base_dir, first_year, last_year)
+    return D.merge_draft_into_roster(_roster(spark, base_dir), draft)
 
 
 def draft_with_profiles(spark: SparkSession, base_dir: str) -> DataFrame:

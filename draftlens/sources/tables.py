@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from draftlens import schemas
 
@@ -78,7 +79,7 @@ def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
-    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
+    raw = spark.read.options(header=True, escape='"', multiLine=True).csv(path)
     renamed = raw.select(*[F.col(f"`{c}`").alias(CSV_HEADERS.get(c, c)) for c in raw.columns])
     present = set(renamed.columns)
     cols = []
@@ -106,6 +107,37 @@ def read_roster(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "roster")
 
 
+# The columns of an exported roster, in order.
+EXPORT_HEADERS = [
+    "Year", "Player", "Player_ID", "College", "Pick", "Round", "Team", "Career_AV", "Games_Played", "Note",
+    "Pro_Bowls", "All_Pros", "OPOY", "Receptions", "Receiving_Yards", "Receiving_TDs", "Rec/Game", "Yards/Game",
+    "TD/Game", "Successful", "League", "Awards",
+]
+
+
+def write_enriched_csv(enriched: DataFrame, path: str) -> None:
+    """An enriched roster as headed CSV: flags as True and False, missing values as empty fields."""
+    from pyspark.sql import functions as F
+
+    def text(name):
+        if enriched.schema[name].dataType.typeName() == "boolean":
+            return F.initcap(F.col(name).cast("string"))
+        return F.col(name)
+
+    write_csv(enriched.select(*[text(CSV_HEADERS[h]).alias(h) for h in EXPORT_HEADERS]), path)
+
+
+def read_enriched_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """An exported roster read back with ``schema``; empty fields and N/A are NULL."""
+    from pyspark.sql import functions as F
+
+    text = read_roster_csv(spark, path)
+    return text.select(*[
+        F.when(~F.col(f.name).cast("string").isin("", "N/A"), F.col(f.name)).try_cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ])
+
+
 def write_csv(df: DataFrame, path: str, missing_text: str | None = None) -> None:
     """Headed CSV, one folder of part files. Missing values are written empty, or as
     ``missing_text`` (for example 'N/A') in text columns when given."""
@@ -118,4 +150,6 @@ def write_csv(df: DataFrame, path: str, missing_text: str | None = None) -> None
             if isinstance(f.dataType, T.StringType) else F.col(f.name)
             for f in df.schema.fields
         ])
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    df.write.mode("errorifexists").options(
+        header=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)

@@ -7,7 +7,10 @@ write leaves no marker, so readers keep using the previous version.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 MARKER = "_SUCCESS"
 PREFIX = "version="
@@ -19,8 +22,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p, jvm
 
 
-def complete_versions(spark: SparkSession, base: str) -> list[int]:
-    """Numbers of the complete versions under ``base`` (a handful of folder names, not data)."""
+def complete_versions(spark: SparkSession, base: str, complete: bool = True) -> list[int]:
+    """Numbers of the complete versions under ``base`` (a handful of folder names, not data).
+
+    With ``complete`` false, those of interrupted writes too.
+    """
     fs, root, jvm = _fs(spark, base)
     if not fs.exists(root):
         return []
@@ -29,7 +35,7 @@ def complete_versions(spark: SparkSession, base: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(PREFIX):
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)
-            if fs.exists(marker):
+            if not complete or fs.exists(marker):
                 try:
                     out.append(int(name[len(PREFIX):]))
                 except ValueError:
@@ -68,3 +74,18 @@ def read_latest(spark: SparkSession, base: str, schema=None, below: int | None =
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(version_path(base, version))
+
+
+def saved_once(spark: SparkSession, base: str, make: Callable[[], DataFrame], schema: StructType | None = None,
+               partition_by: Sequence[str] = ()) -> DataFrame:
+    """The result saved under ``base``; ``make`` is called and its result written only when none is.
+
+    What an interrupted write left behind stays where it is, and the next write takes a new number.
+    A partitioned result that may be empty needs its ``schema``.
+    """
+    version = latest_version(spark, base)
+    if version is None:
+        version = 1 + max(complete_versions(spark, base, complete=False), default=0)
+        make().write.partitionBy(*partition_by).parquet(version_path(base, version))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(version_path(base, version))
