@@ -10,8 +10,9 @@ import zipfile
 from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import draftlens
 from draftlens.sources.tables import table_path
@@ -27,6 +28,30 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
+def text_digest() -> Column:
+    """SHA-256 of ``text``; null counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256))
+
+
+def row_key(digest: Column) -> Column:
+    """What names a row of a documents table: its doc_id, which may be null or repeated, and a digest of its text."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest"))
+
+
+def rows_with_keys(docs: DataFrame, digest: Column, kept: DataFrame) -> DataFrame:
+    """``key`` (see ``row_key``) and ``doc``, the whole row, of the rows of ``docs`` whose key is in ``kept``."""
+    # The row travels as one value, so that its columns may have any names.
+    return docs.select(row_key(digest).alias("key"), F.struct("*").alias("doc")).join(kept, "key", "left_semi")
+
+
+def one_row_each(docs: DataFrame, digest: Column, kept: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``key`` of ``kept``, with all its columns.
+
+    Of rows that repeat a doc_id and text, any one stays.
+    """
+    return rows_with_keys(docs, digest, kept).dropDuplicates(["key"]).select("doc.*")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Task count for steps that cost far more per byte than a scan, so that adaptive execution
     does not merge their input by size."""
@@ -49,7 +74,7 @@ def ship_package(spark: SparkSession) -> None:
     context._draftlens_shipped = True
 
 
-def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
     """``df.mapInArrow`` with a function that uses this package's modules."""
     ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.llm.corpus import read_columns
+from draftlens.llm.corpus import one_row_each, read_columns, row_key
 from draftlens.sources.tables import shared_dir
 
 SHORT_TEXT, MAX_CHUNK = 2048, 16384  # characters: a text of one chunk, and the longest chunk
@@ -80,9 +80,12 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all its columns kept."""
-    kept = exact_copies(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` with one row of each group of equal texts, all its columns kept.
+
+    Rows without a doc_id or with a repeated one are treated like any other.
+    """
+    kept = exact_copies(docs).filter("kept").select(row_key(F.col("text_sha256")).alias("key"))
+    return one_row_each(docs, F.sha2(normalised(F.col("text")), 256), kept)
 
 
 def exact_copies_in_corpus(spark: SparkSession, base_dir: str) -> DataFrame:

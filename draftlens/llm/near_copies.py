@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.llm.components import connected_components
-from draftlens.llm.corpus import keyed_texts, map_batches, read_columns, shuffle_partitions
+from draftlens.llm.corpus import (
+    keyed_texts, map_batches, one_row_each, read_columns, row_key, shuffle_partitions, text_digest,
+)
 from draftlens.sources.tables import shared_dir
 
 SHINGLE_WORDS = 3
@@ -50,17 +52,17 @@ def simhash(text: str | None, words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(counts * 2 > n, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and ``bits``, the document's fingerprint."""
+def fingerprints(texts: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
+    """``texts`` with ``bits``, the fingerprint, in place of ``text``."""
 
     def hash_texts(batches):
         import pyarrow as pa
 
         for batch in batches:
             bits = [simhash(text, words) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits, pa.int64())], names=["doc_id", "bits"])
+            yield batch.drop_columns(["text"]).append_column("bits", pa.array(bits, pa.int64()))
 
-    return map_batches(keyed_texts(docs), hash_texts, "doc_id long, bits long")
+    return map_batches(texts, hash_texts, texts.drop("text").schema.add("bits", "long"))
 
 
 def _long(bits: int) -> int:
@@ -113,6 +115,15 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     )
 
 
+def _components(prints: DataFrame, name: Column) -> DataFrame:
+    """Each distinct ``bits`` with its component and ``first``, the least ``name`` among its documents."""
+    groups = prints.groupBy("bits").agg(F.min(name).alias("first"))
+    components = connected_components(near_fingerprints(groups.select("bits")))
+    return groups.join(components, groups["bits"] == components["node"], "left").select(
+        "bits", "first", F.coalesce("component", "bits").alias("component")
+    )
+
+
 def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits), component_id, the least doc_id of
     all documents it is linked with directly or through others.
@@ -121,13 +132,9 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     rows are returned as often as they occur. Only doc_id and text are read.
     """
     shared_dir(docs.sparkSession, "near-copies")
-    prints = fingerprints(docs, words).checkpoint()  # sixteen bytes a document
-    groups = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    components = connected_components(near_fingerprints(groups.select("bits")))
-    labelled = groups.join(components, groups["bits"] == components["node"], "left").select(
-        "bits", "first_id", F.coalesce("component", "bits").alias("component")
-    )
-    names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    prints = fingerprints(keyed_texts(docs), words).checkpoint()  # sixteen bytes a document
+    labelled = _components(prints, F.col("doc_id"))
+    names = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
     by_print = labelled.join(names, "component").select("bits", "component_id")
     return prints.join(by_print, "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
@@ -135,9 +142,15 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with the document of least doc_id of each component, all its columns kept."""
-    kept = near_copies(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` with one row of each component, the one of least doc_id, all its columns kept.
+
+    A row without a doc_id stays only if no other of its component has one.
+    """
+    shared_dir(docs.sparkSession, "near-copies")
+    prints = fingerprints(keyed_texts(docs).withColumn("digest", text_digest())).checkpoint()  # no texts
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
+    first = _components(prints, name).groupBy("component").agg(F.min("first").alias("first")).select("first.*")
+    return one_row_each(docs, text_digest(), first.select(row_key(F.col("digest")).alias("key")))
 
 
 def near_copies_in_corpus(spark: SparkSession, base_dir: str) -> DataFrame:

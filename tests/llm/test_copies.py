@@ -31,6 +31,13 @@ def test_repeated_rows_and_empty_tables(docs):
     assert exact_copies(docs([])).count() == 0 and near_copies(docs([])).count() == 0
 
 
+def test_of_repeated_rows_one_stays(docs):
+    rows = docs([(1, "a b c d"), (1, "a b c d"), (2, "A b c d"), (2, "a b c d"), (3, "e"), (3, "f")])
+    for stage, left in ((without_exact_copies, [2, 3, 3]), (without_near_copies, [1, 3, 3])):
+        found = stage(rows)
+        assert found.columns == rows.columns and sorted(r.doc_id for r in found.collect()) == left
+
+
 def test_chunks_join_to_the_text(docs):
     rng = random.Random(0)
     words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(500)]
