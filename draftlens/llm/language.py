@@ -4,15 +4,18 @@ A text is read as overlapping runs of three and four bytes of its letters. Each
 embedding; their average goes through a linear softmax. Embeddings and weights are trained with
 stochastic gradient descent. Afterwards both are multiplied out to one row of scores per hash, so
 that predicting is a look-up and a sum. A temperature fitted on texts kept out of the training
-makes the probabilities honest, and the least probability of those texts sets where a text is
-rejected as no known language.
+makes the probabilities honest.
+
+They can't tell a language that was never learned, as even its texts mostly get a probability near
+one. But few of its subwords are known, so that the winning score hardly leads the others. A text is
+therefore rejected when its lead is well below that of nearly all known whole texts of the language.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -25,7 +28,9 @@ BUCKET_BITS = 16
 DIMENSIONS = 16
 TEXTS_PER_LANGUAGE = 1000  # training texts of each language, at most
 EXCERPT_CHARS = 2000  # characters of a training text, at most
-REJECTED_SHARE = 0.001  # of known texts may fall below the rejection bound
+# A text is rejected below this part of the lead that all but a hundredth of known texts reach. Neither
+# a few wrong labels nor a few odd texts move that lead much.
+LEAST_SHARE, ODD_TEXTS = 0.6, 0.01
 UNKNOWN = "und"
 SLICE = 1 << 20
 
@@ -49,13 +54,13 @@ def subword_buckets(text: str) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """``table``: a score per bucket and language; ``bound``: below it a text is rejected."""
+    """``table``: a score per bucket and language; ``least_lead``: below it a text of the language is rejected."""
 
     languages: list[str]
     table: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
-    bound: float = 0.0
+    least_lead: dict[str, float] = field(default_factory=dict)
 
     def scores(self, text: str) -> np.ndarray:
         total, n = np.zeros(len(self.languages)), 0
@@ -64,12 +69,23 @@ class LanguageModel:
             n += len(buckets)
         return total / max(n, 1) + self.bias
 
+    def read(self, text: str | None) -> tuple[str, float, float]:
+        """The likeliest language, its probability and its score's lead over the mean of all.
+
+        ``und`` and zeros for a text without letters.
+        """
+        if not self.languages or not text or not _LETTER.search(text):
+            return UNKNOWN, 0.0, 0.0
+        scores = self.scores(text)
+        return self.languages[int(scores.argmax())], float(_softmax(scores / self.temperature).max()), float(scores.max() - scores.mean())
+
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
-        if not self.languages or not text or not _LETTER.search(text):
-            return UNKNOWN, 0.0
-        p = _softmax(self.scores(text) / self.temperature)
-        return self.languages[int(p.argmax())], float(p.max())
+        return self.read(text)[:2]
+
+    def rejects(self, language: str, lead: float) -> bool:
+        """Whether a text read as ``language`` with this lead is in no known language."""
+        return language == UNKNOWN or lead < self.least_lead.get(language, 0.0)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -78,7 +94,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def train_language_model(texts: list[str], languages: list[str], epochs: int = 5, rate: float = 2.0, seed: int = 0) -> LanguageModel:
-    """Fit on labelled texts; every tenth is kept out for the temperature and the bound."""
+    """Fit on labelled texts; every tenth is kept out for the temperature."""
     names = sorted(set(languages))
     rng = np.random.default_rng(seed)
     rows = []
@@ -110,8 +126,6 @@ def train_language_model(texts: list[str], languages: list[str], epochs: int = 5
         truth = np.array([rows[i][2] for i in held])
         loss = {t: -np.log(_softmax(scores / t)[np.arange(len(held)), truth] + 1e-12).mean() for t in np.geomspace(0.05, 5, 40)}
         model.temperature = float(min(loss, key=loss.get))
-        right = _softmax(scores / model.temperature)[np.arange(len(held)), truth]
-        model.bound = float(min(np.quantile(right, REJECTED_SHARE), 0.5))
     return model
 
 
@@ -124,7 +138,9 @@ def fit_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE)
     """Train on a bounded sample of each language of ``docs`` (doc_id, text, lang).
 
     A sampled text longer than ``EXCERPT_CHARS`` gives an excerpt from a place chosen by its id's
-    hash, and every second one a short excerpt, so that short texts are learned too.
+    hash, and every second one a short excerpt, so that short texts are learned too. One sampled text
+    in five is not learned but read whole, to find the least lead of each language. A single language
+    has no others to lead, so with just one no text with a letter is rejected.
     """
     known = docs.filter(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
     mixed = F.xxhash64("doc_id")
@@ -134,36 +150,51 @@ def fit_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE)
     sizes = known.groupBy("lang").agg(F.count("*").alias("texts"))  # a row per language
     share = F.lit(4.0 * texts_per_language) / F.col("texts")
     order = Window.partitionBy("lang").orderBy("mixed", "doc_id")
+    sampled = known.join(F.broadcast(sizes), "lang").filter(
+        F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 40)) <= share * float(1 << 40)
+    )
+    whole = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(5)) == 0
     chosen = (
-        known.join(F.broadcast(sizes), "lang")
-        .filter(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 40)) <= share * float(1 << 40))
+        sampled.filter(~whole)
         .select("doc_id", "lang", mixed.alias("mixed"), F.substring(F.col("text"), start.cast("int"), chars).alias("text"))
         .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= texts_per_language)
         .orderBy("lang", "place").toPandas()
     )
-    return train_language_model(chosen["text"].tolist(), chosen["lang"].tolist())
-
+    model = train_language_model(chosen["text"].tolist(), chosen["lang"].tolist())
+    # A few thousand numbers for each language, and no texts.
+    leads = _read_texts(sampled.filter(whole), model, "lang").filter("lang = lang_pred").select("lang", "lead").toPandas()
+    model.least_lead = (LEAST_SHARE * leads.groupby("lang")["lead"].quantile(ODD_TEXTS)).to_dict()
+    return model
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per row of ``docs``: doc_id, held_out, lang_pred, score, rejected.
 
-    Whole texts are read. Null texts and those without a letter are ``und`` with score 0 and
-    rejected. Only doc_id and text are used.
-    """
+def _read_texts(docs: DataFrame, model: LanguageModel, name: str) -> DataFrame:
+    """The column ``name`` of each row, with lang_pred, score, lead and rejected for its text."""
+    texts = docs.select(name, F.col("text").cast("string").alias("text"))
 
-    def predict(batches):
+    def read(batches):
         import pyarrow as pa
 
         for batch in batches:
-            found = [model.predict(text) for text in batch.column("text").to_pylist()]
+            found = [model.read(text) for text in batch.column("text").to_pylist()]
+            found = [(*x, model.rejects(x[0], x[2])) for x in found]
+            kinds = (pa.string(), pa.float64(), pa.float64(), pa.bool_())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
-                names=["doc_id", "lang_pred", "score"],
+                [batch.column(name), *(pa.array([x[i] for x in found], kind) for i, kind in enumerate(kinds))],
+                names=[name, "lang_pred", "score", "lead", "rejected"],
             )
 
-    return map_batches(keyed_texts(docs), predict, "doc_id long, lang_pred string, score double").select(
-        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score",
-        ((F.col("lang_pred") == UNKNOWN) | (F.col("score") < model.bound)).alias("rejected"),
+    schema = texts.select(name).schema.add("lang_pred", "string").add("score", "double").add("lead", "double")
+    return map_batches(texts, read, schema.add("rejected", "boolean"))
+
+
+def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """One row per row of ``docs``: doc_id, held_out, lang_pred, score, rejected.
+
+    Whole texts are read. Null texts and those without a letter are ``und`` with score 0 and
+    rejected. Only doc_id and text are used.
+    """
+    return _read_texts(keyed_texts(docs), model, "doc_id").select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score", "rejected"
     )
 
 
@@ -174,8 +205,8 @@ def documents_in_known_languages(docs: DataFrame, labelled: DataFrame) -> DataFr
 
     @F.pandas_udf("boolean")
     def recognised(texts: pd.Series) -> pd.Series:
-        found = [model.predict(text) for text in texts]
-        return pd.Series([name != UNKNOWN and score >= model.bound for name, score in found], dtype=bool)
+        found = [model.read(text) for text in texts]
+        return pd.Series([not model.rejects(name, lead) for name, _, lead in found], dtype=bool)
 
     return docs.filter(recognised(F.col("text").cast("string")))
 

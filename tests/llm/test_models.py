@@ -34,6 +34,19 @@ def test_language_table(spark):
     assert language.predict_languages(docs, language.fit_languages(none)).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_texts_in_unlearned_languages_are_rejected(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, text, name) for i, (name, text) in enumerate(made_texts(300))]
+    # Made-up wrong labels: a few texts carry the name of another language.
+    labelled = [(i, text, "cc" if i in (0, 30, 60, 90, 120, 150) else name) for i, text, name in rows]
+    unknown = [(5000 + i, " ".join(rng.choice("ὁ λόγος ἦν πρὸς τὸν θεόν".split(), 20)), None) for i in range(50)]
+    unknown += [(6000 + i, " ".join(rng.choice("kuwa hiyo watu wengi mtoto nyumba".split(), 20)), None) for i in range(50)]
+    docs = spark.createDataFrame(labelled + unknown, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in language.documents_in_known_languages(docs, docs).collect()}
+    assert len(kept & {i for i, _, _ in unknown}) <= 2
+    assert len(kept & {i for i, _, _ in rows}) >= 0.99 * len(rows)
+
+
 def test_good_documents_stay_and_junk_goes(spark):
     rng = np.random.default_rng(3)
     good = [" ".join(rng.choice(WORDS["aa"].split(), 40)) for _ in range(150)]
