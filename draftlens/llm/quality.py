@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.llm.corpus import keyed_texts, map_batches, read_columns
+from draftlens.llm.corpus import keyed_texts, map_batches, read_columns, row_key, rows_with_keys, text_digest
 from draftlens.llm.word_hashes import ngram_buckets
 from draftlens.sources.tables import shared_dir
 
@@ -75,7 +75,7 @@ def log_ratios(docs: DataFrame, labels: DataFrame, target_documents: int = TARGE
 
 
 def score_documents(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """doc_id and ``score``, the mean log ratio over all n-grams of the text, drawn to 0 for short ones."""
+    """doc_id, ``digest`` of the text and ``score``, the mean log ratio over all its n-grams, drawn to 0 for short texts."""
 
     def score(batches):
         import pyarrow as pa
@@ -88,9 +88,9 @@ def score_documents(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
                     total += float(ratios[buckets].sum(dtype=np.float64))
                     n += len(buckets)
                 scores.append(total / (n + SHORT_TEXT))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])
+            yield batch.drop_columns(["text"]).append_column("score", pa.array(scores, pa.float64()))
 
-    return map_batches(keyed_texts(docs), score, "doc_id long, score double")
+    return map_batches(keyed_texts(docs).withColumn("digest", text_digest()), score, "doc_id long, digest binary, score double")
 
 
 def fit_log_odds(scores: np.ndarray, good: np.ndarray, penalty: float = 1e-4) -> tuple[float, float]:
@@ -138,32 +138,39 @@ def kth_greatest(keys: DataFrame, k: int, bins: int = 4096) -> float:
 
 
 def choose_documents(docs: DataFrame, labels: DataFrame, noise: float = NOISE, seed: int = 7) -> DataFrame:
-    """One row per row of ``docs``: doc_id, score, log_odds, kept.
+    """One row per row of ``docs``: doc_id, score, log_odds, kept (see ``_drawn``)."""
+    return _drawn(docs, labels, noise, seed).select("doc_id", "score", "log_odds", "kept")
+
+
+def _drawn(docs: DataFrame, labels: DataFrame, noise: float = NOISE, seed: int = 7) -> DataFrame:
+    """One row per row of ``docs``: doc_id, digest, score, log_odds, kept.
 
     ``labels`` has doc_id and quality (1 for the target, 0 for the rest; null is ignored). Null and
     empty texts score 0. Repeated rows get the same noise and stay or go together. Without labels
-    all documents have equal odds and half of them are drawn.
+    all documents have equal odds and half of them are drawn. Rows without a doc_id are drawn like any
+    other, with noise from their text.
     """
     shared_dir(docs.sparkSession, "quality")
-    scores = score_documents(docs, log_ratios(docs, labels)).checkpoint()  # sixteen bytes a document
+    scores = score_documents(docs, log_ratios(docs, labels)).checkpoint()  # no texts
     known = _sample(
-        scores.join(labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").dropna(), "doc_id"), LABELLED_SCORES
+        scores.drop("digest").join(labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").dropna(), "doc_id"), LABELLED_SCORES
     ).toPandas()
     slope, level = fit_log_odds(known["score"].to_numpy(float), known["quality"].to_numpy() == 1)
     # A uniform number from the id's hash makes the draw repeatable when a task runs again.
-    uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    mixed = F.when(F.col("doc_id").isNull(), F.xxhash64("digest", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
+    uniform = (F.pmod(mixed, F.lit(1 << 52)) + 0.5) / float(1 << 52)
     drawn = scores.withColumn("log_odds", F.col("score") * slope + level).withColumn(
         "key", F.col("log_odds") - noise * F.log(-F.log(uniform))
     )
     expected = drawn.agg(F.sum(1 / (1 + F.exp(-F.col("log_odds"))))).first()[0] or 0
     bound = kth_greatest(drawn, round(expected))
-    return drawn.select("doc_id", "score", "log_odds", (F.col("key") >= bound).alias("kept"))
+    return drawn.select("doc_id", "digest", "score", "log_odds", (F.col("key") >= bound).alias("kept"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are drawn, with all their columns."""
-    kept = choose_documents(docs, labels).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    kept = _drawn(docs, labels).filter("kept").select(row_key(F.col("digest")).alias("key"))
+    return rows_with_keys(docs, text_digest(), kept).select("doc.*")
 
 
 def chosen_corpus(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -38,6 +38,12 @@ def test_of_repeated_rows_one_stays(docs):
         assert found.columns == rows.columns and sorted(r.doc_id for r in found.collect()) == left
 
 
+def test_rows_without_an_id_stay(docs):
+    rows = docs([(None, "a b c d"), (None, "a b c d"), (None, "e"), (None, "f"), (3, "f")])
+    for stage in (without_exact_copies, without_near_copies):
+        assert sorted((r.text, r.doc_id) for r in stage(rows).collect()) == [("a b c d", None), ("e", None), ("f", 3)]
+
+
 def test_chunks_join_to_the_text(docs):
     rng = random.Random(0)
     words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(500)]

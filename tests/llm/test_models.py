@@ -59,6 +59,19 @@ def test_good_documents_stay_and_junk_goes(spark):
     assert quality.choose_documents(docs, labels.limit(0)).count() == 202
 
 
+def test_good_documents_without_an_id_stay(spark):
+    rng = np.random.default_rng(9)
+    good = [" ".join(rng.choice(WORDS["aa"].split(), 40)) for _ in range(120)]
+    junk = [" ".join(w + "&&&" for w in rng.choice(WORDS["aa"].split(), 40)) for _ in range(60)]
+    rows = [(None if i % 3 == 0 else i, text, text in junk) for i, text in enumerate(good + junk)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest boolean")
+    labels = spark.createDataFrame([(i, int(i < 120)) for i in range(180)], "doc_id long, quality int")
+    kept = quality.good_documents(docs, labels)
+    found = kept.filter("doc_id is null").collect()
+    assert kept.columns == docs.columns
+    assert sum(not r.digest for r in found) >= 39 and sum(r.digest for r in found) <= 1
+
+
 @pytest.mark.parametrize("k", [1, 3, 10, 400, 1000])
 def test_kth_greatest(spark, k):
     values = np.random.default_rng(4).normal(size=997).tolist() + [0.5, 0.5, 1e9]
