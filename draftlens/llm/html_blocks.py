@@ -12,6 +12,8 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head script style noscript template svg math iframe object select textarea title".split())
+# The head may lack its end tag: text or any tag but these ends it.
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 # A new one of these ends an open one that has not been closed.
 CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
 _NAMES = re.compile(r"[a-z]+")
@@ -41,7 +43,15 @@ class _Blocks(HTMLParser):
             self.blocks.append(Block(text, path, min(self.linked, len(text))))
         self.text, self.linked = [], 0
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" and any(name == "head" for name, _ in self.open):
+            self.handle_endtag("head")
+        elif tag not in IN_HEAD:
+            self.end_head()
         if tag in INLINE:
             self.in_link += tag == "a"
             if tag == "br":
@@ -70,6 +80,8 @@ class _Blocks(HTMLParser):
                     break
 
     def handle_data(self, data):
+        if data.strip():
+            self.end_head()
         if not self.hidden:
             self.text.append(data)
             self.linked += len(data) * (self.in_link > 0)

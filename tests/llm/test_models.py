@@ -148,3 +148,10 @@ def test_leaf_blocks_of_broken_pages():
     html = "<!-- x --><p>a &amp; b<br>c<p><b>d  e</b><table><tr><td>f<td>g</table><style>p{}</style>h &copy"
     assert [b.text for b in leaf_blocks(html)] == ["a & b c", "d e", "f", "g", "h ©"]
     assert leaf_blocks(None) == leaf_blocks("<script>x") == []
+
+
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<b>", "", "<noscript><link><body>"])
+def test_a_head_without_end_tag_hides_no_text(start):
+    html = f"<html><head><meta charset=utf-8>\n<title>t</title><noscript><img></noscript><script>x</script>\n{start}a <i>b</i><p>c"
+    blocks = leaf_blocks(html)
+    assert [b.text for b in blocks] == ["a b", "c"] and not any("head" in b.path for b in blocks)
