@@ -16,7 +16,7 @@ from draftlens.llm.corpus import map_batches, read_columns, shuffle_partitions
 from draftlens.sources.tables import shared_dir
 
 TABLES = 8
-PROBES = 12  # buckets a query visits in each table
+PROBES = 20  # buckets a query visits in each table
 BLOCK_ROWS = 20_000  # a fuller bucket is searched in several tasks
 
 

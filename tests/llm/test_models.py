@@ -100,6 +100,15 @@ def test_nearest_recall_ties_and_odd_vectors(spark):
     assert np.mean([len(set(brute(vectors, q, 10)) & set(own)) / 10 for q, own in found.items()]) >= 0.9
 
 
+def test_nearest_recall_in_a_table_of_few_hundred(spark, data_dir):
+    rows = spark.read.parquet(f"{data_dir}/sf0.01/embeddings.parquet").select("vec_id", "embedding").collect()
+    vectors, found = {r.vec_id: r.embedding for r in rows}, {}
+    for r in nearest.nearest_embeddings(spark, f"{data_dir}/sf0.01").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert len(found) == 5
+    assert np.mean([len(set(brute(vectors, q, 10)) & set(own)) / 10 for q, own in found.items()]) >= 0.9
+
+
 def test_nearest_in_small_tables(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [-1.0, 0.0])], "vec_id long, embedding array<float>")
     found = nearest.nearest_neighbours(table, F.col("vec_id") == 0).orderBy("rank").collect()
