@@ -130,7 +130,7 @@ def nearest_neighbours(
     """query_id, rank, vec_id, score (Euclidean distance) of the ``k`` nearest found to each query.
 
     ``vectors`` has vec_id and embedding; ``is_query`` picks the queries among its rows. Vectors that
-    are null, zero, of another length than the longest, or hold a null or non-finite component take
+    are null, zero, of another length than most, or hold a null or non-finite component take
     no part, nor do rows without an id; of repeated ids one is kept. A query whose buckets hold fewer
     than ``k`` vectors is compared with all, so small tables give whole results.
     """
@@ -139,10 +139,12 @@ def nearest_neighbours(
         F.col("vec_id").isNotNull()
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0)
-    ).dropDuplicates(["vec_id"])
-    width = usable.agg(F.max(F.size("embedding"))).first()[0] or 0
+    )
+    common = usable.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
+    width = common["width"] if common else 0
+    usable = usable.filter(F.size("embedding") == width).dropDuplicates(["vec_id"])
     # Hashing costs far more than reading, so the rows are spread evenly first.
-    usable = usable.filter(F.size("embedding") == width).repartition(shuffle_partitions(vectors.sparkSession), "vec_id")
+    usable = usable.repartition(shuffle_partitions(vectors.sparkSession), "vec_id")
     index = _hashed(usable, tables, 1)
     sizes = index.groupBy("bucket").agg(F.count("*").alias("rows")).checkpoint()  # a row per table and axis
     queries = usable.filter(is_query)

@@ -109,6 +109,14 @@ def test_nearest_recall_in_a_table_of_few_hundred(spark, data_dir):
     assert np.mean([len(set(brute(vectors, q, 10)) & set(own)) / 10 for q, own in found.items()]) >= 0.9
 
 
+def test_one_longer_vector_leaves_the_others(spark):
+    # Made up: row 3 has a component too many, and so has one of the two rows 2.
+    rows = [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [-1.0, 0.0]), (2, [1.0, 1.0, 1.0]), (3, [1.0, 0.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest.nearest_neighbours(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2]
+
+
 def test_nearest_in_small_tables(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [-1.0, 0.0])], "vec_id long, embedding array<float>")
     found = nearest.nearest_neighbours(table, F.col("vec_id") == 0).orderBy("rank").collect()
