@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from draftlens.operators import roster as R
 from draftlens.sources import pages as P
+from draftlens.sources.tables import shared_dir
 
 
 def success_rates(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -61,13 +62,18 @@ def draft_class_report(enriched: DataFrame) -> DataFrame:
 
 def extraction_coverage(enriched: DataFrame) -> DataFrame:
     """Rows per outcome note with their share of all rows."""
+    # Both the rows and their total read the counts: cut the lineage once in shared storage
+    # instead of enriching the roster twice.
+    shared_dir(enriched.sparkSession, "coverage")
     by_note = enriched.groupBy("note").agg(
         F.count("*").alias("rows"),
         F.count("career_av").alias("with_totals"),
+    ).checkpoint()
+    # Notes hold free error text, so there may be very many: only their total is one row.
+    total = by_note.agg(F.sum("rows").alias("total"))
+    return by_note.crossJoin(F.broadcast(total)).select(
+        "note", "rows", (F.col("rows") / F.col("total")).alias("share"), "with_totals"
     )
-    # One row per distinct note remains, so the total is a window over that small result.
-    total = F.sum("rows").over(Window.partitionBy())
-    return by_note.select("note", "rows", (F.col("rows") / total).alias("share"), "with_totals")
 
 
 def top_performers_by_class(enriched: DataFrame, k: int = 5) -> DataFrame:

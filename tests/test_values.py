@@ -6,6 +6,7 @@ import pytest
 from pages_fixture import log_rows, page, roster_rows, season_row, season_table
 
 from draftlens import schemas
+from draftlens.operators import reports
 from draftlens.plans import jobs
 
 META = '<div id="meta"><p><strong>G</strong>: 41</p>\n<p><strong>AV</strong>: 33</p></div>'
@@ -117,3 +118,12 @@ def test_draft_picks_join_the_roster(spark, base):
         "": ("lg1", 2015, 200, 7, "T200", None, True),
     }
     assert [tuple(r) for r in jobs.picks_per_year(spark, base).collect()] == [("lg1", 2015, 3, 4)]
+
+
+def test_coverage_shares_without_gathering_all_notes(spark):
+    rows = [(f"error {i % 300}", None if i < 300 else 1) for i in range(900)] + [(None, 1)] * 100
+    found = reports.extraction_coverage(spark.createDataFrame(rows, "note string, career_av int"))
+    counts = {r.note: (r.rows, r.share, r.with_totals) for r in found.collect()}
+    assert counts == {**{f"error {i}": (3, 0.003, 2) for i in range(300)}, None: (100, 0.1, 100)}
+    # A window without a key would put all notes into one task.
+    assert "Window" not in found._jdf.queryExecution().toString()
