@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links may repeat, run either way or join a node to itself; links with a null end are ignored.
     Every node that has a link gets a row. An empty table gives an empty one.
     """
-    links = links.select("u", "v").dropna()
+    links = links.select("u", "v").dropna().checkpoint()  # read twice, however much work it was
     loops = links.filter("u = v").select("u", "v")
     edges = links.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     edges = edges.checkpoint()

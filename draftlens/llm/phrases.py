@@ -30,7 +30,6 @@ BLOCK_WORDS = 1 << 22  # words of text in a block
 BLOCK_BYTES = 1 << 26  # bytes of distinct words in a block
 SLICE = 1 << 20
 FILTER_RUNS = 1 << 22  # runs of words for which one more filter is made
-QUOTIENT_BITS = 8  # of a place within a filter
 
 _ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", b"." * 10)
 
@@ -71,19 +70,19 @@ class TextBlock:
         codes = np.concatenate(self.codes) if self.codes else np.zeros(0, np.uint32)
         counts = np.bincount(codes, minlength=len(self.words)).tolist()
         words = [{"code": code, "word": word.decode(), "n": counts[code]} for word, code in self.words.items() if code]
-        return {"block": block, "lang": lang, "words": words, "codes": codes.astype("<u2" if len(self.words) < 1 << 16 else "<u4").tobytes(),
-                "wide": len(self.words) >= 1 << 16}
+        # Frequent words appear early, so the higher bytes of most codes are zero.
+        return {"block": block, "lang": lang, "words": words, "n": len(codes), "codes": _planes(codes, _width(codes))}
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """``docs`` (lang, text) as blocks: block, lang, words (code, word, n), codes."""
+    """``docs`` (lang, text) as blocks: block, lang, words (code, word, n), and n codes."""
 
     def encode(batches):
         import pyarrow as pa
         from pyspark import TaskContext
 
         word = pa.struct([("code", pa.int32()), ("word", pa.string()), ("n", pa.int64())])
-        schema = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("words", pa.list_(word)), ("codes", pa.binary()), ("wide", pa.bool_())])
+        schema = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("words", pa.list_(word)), ("n", pa.int64()), ("codes", pa.binary())])
         number, open_blocks = count(TaskContext.get().partitionId() << 32), {}
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
@@ -98,7 +97,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist([block.row(next(number), lang)], schema)
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    return map_batches(texts, encode, "block long, lang string, words array<struct<code: int, word: string, n: long>>, codes binary, wide boolean")
+    return map_batches(texts, encode, "block long, lang string, words array<struct<code: int, word: string, n: long>>, n long, codes binary")
 
 
 def numbered_words(words: DataFrame) -> DataFrame:
@@ -141,6 +140,10 @@ def summed(high: np.ndarray, low: np.ndarray, counts: np.ndarray) -> tuple[np.nd
     return high[first], low[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def _width(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()
+
+
 def _planes(values: np.ndarray, bits: int) -> bytes:
     """The low ``bits`` bits of each value, all first bytes before all second ones, which compresses well."""
     return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :-(-bits // 8)].T.tobytes()
@@ -148,35 +151,43 @@ def _planes(values: np.ndarray, bits: int) -> bytes:
 
 def _from_planes(data: bytes, n: int) -> np.ndarray:
     out = np.zeros((n, 8), np.uint8)
-    if n:
+    if data:
         planes = np.frombuffer(data, np.uint8).reshape(-1, n)
         out[:, :len(planes)] = planes.T
     return out.view("<u8").ravel()
 
 
+def _quotient_bits(n: int, bits: int, named: int) -> int:
+    """About one place for each of ``n`` entries."""
+    return min(max(n, 1).bit_length(), bits - named)
+
+
 def stored_filter(high: np.ndarray, low: np.ndarray, counts: np.ndarray, bits: int, named: int) -> dict:
     """One filter of sorted, permuted numbers that share their first ``named`` bits.
 
     The next bits are the quotient: ``runs`` has the number of entries of each. The rest is kept whole.
     """
-    quotient = min(QUOTIENT_BITS, bits - named)
+    quotient = _quotient_bits(len(high), bits, named)
     left = bits - named - quotient
     places = (high >> np.uint64(left)) & np.uint64((1 << quotient) - 1)
-    width = max(int(counts.max(initial=0)).bit_length(), 1)
+    runs = np.bincount(places.astype(np.int64), minlength=1 << quotient)
+    high = high & np.uint64((1 << left) - 1)
+    # Both halves of the remainder side by side, in as many bytes as they need.
+    ends, starts = low | high << np.uint64(bits), high >> np.uint64(64 - bits)
     return {
-        "runs": np.bincount(places.astype(np.int64), minlength=1 << quotient).astype("<u4").tobytes(),
-        "highs": _planes(high & np.uint64((1 << left) - 1), left), "lows": _planes(low, bits), "counts": _planes(counts, width),
+        "n": len(high), "runs": _planes(runs, _width(runs)), "counts": _planes(counts, _width(counts)),
+        "ends": _planes(ends, min(left + bits, 64)), "starts": _planes(starts, max(left + bits - 64, 0)),
     }
 
 
 def read_filter(row: dict, number: int, bits: int, named: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The numbers and counts of a stored filter; ``number`` is the bits that its entries share."""
-    quotient = min(QUOTIENT_BITS, bits - named)
-    runs = np.frombuffer(row["runs"], "<u4")
-    places = np.repeat(np.arange(len(runs), dtype=np.uint64), runs)
-    n, left = len(places), np.uint64(bits - named - quotient)
-    high = (np.uint64(number) << np.uint64(quotient) | places) << left | _from_planes(row["highs"], n)
-    return high, _from_planes(row["lows"], n), _from_planes(row["counts"], n)
+    n, quotient = row["n"], _quotient_bits(row["n"], bits, named)
+    left, half = np.uint64(bits - named - quotient), np.uint64(bits)
+    places = np.repeat(np.arange(1 << quotient, dtype=np.uint64), _from_planes(row["runs"], 1 << quotient).astype(np.int64))
+    ends, starts = _from_planes(row["ends"], n), _from_planes(row["starts"], n)
+    high = (np.uint64(number) << np.uint64(quotient) | places) << left | starts << np.uint64(64 - bits) | ends >> half
+    return high, ends & np.uint64((1 << bits) - 1), _from_planes(row["counts"], n)
 
 
 def word_runs(ids: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -199,7 +210,7 @@ def word_runs(ids: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
 def phrase_counts(blocks: DataFrame, bits: int, named: int, min_count: int) -> DataFrame:
     """Runs of words found at least ``min_count`` times: lang, ids (array), a.
 
-    ``blocks`` has lang, codes, wide and ids, the (code, id) of its numbered words. Two word ids take
+    ``blocks`` has lang, n, codes and ids, the (code, id) of its numbered words. Two word ids take
     ``bits`` bits, and the first ``named`` bits of a permuted number name its filter.
     """
 
@@ -208,9 +219,9 @@ def phrase_counts(blocks: DataFrame, bits: int, named: int, min_count: int) -> D
 
         for batch in batches:
             for i in range(batch.num_rows):
-                codes = np.frombuffer(batch.column("codes")[i].as_py(), "<u4" if batch.column("wide")[i].as_py() else "<u2")
+                codes = _from_planes(batch.column("codes")[i].as_py(), batch.column("n")[i].as_py()).astype(np.int64)
                 known = batch.column("ids")[i].values
-                ids = np.zeros(int(codes.max(initial=0)) + 1, np.uint64)
+                ids = np.zeros(codes.max(initial=0) + 1, np.uint64)
                 ids[known.field("code").to_numpy()] = known.field("id").to_numpy()
                 high, low = permuted(*word_runs(ids[codes], bits), bits)
                 high, low, counts = summed(high, low, np.ones(len(high), np.uint64))
@@ -253,9 +264,9 @@ def phrase_counts(blocks: DataFrame, bits: int, named: int, min_count: int) -> D
 
     import pyarrow as pa
 
-    names = ["runs", "highs", "lows", "counts"]
-    schema = pa.schema([("lang", pa.string()), ("filter", pa.int64())] + [(name, pa.binary()) for name in names])
-    filters = map_batches(blocks, count_runs, "lang string, filter long, " + ", ".join(f"{name} binary" for name in names))
+    names = ["runs", "counts", "ends", "starts"]
+    schema = pa.schema([("lang", pa.string()), ("filter", pa.int64()), ("n", pa.int64())] + [(name, pa.binary()) for name in names])
+    filters = map_batches(blocks, count_runs, "lang string, filter long, n long, " + ", ".join(f"{name} binary" for name in names))
     tasks = shuffle_partitions(blocks.sparkSession)
     return map_batches(
         filters.repartition(tasks, "lang", "filter").sortWithinPartitions("lang", "filter"), merge, "lang string, ids array<long>, a long"
@@ -318,7 +329,7 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     ids = words.join(known.select("lang", "word", "id"), ["lang", "word"]).groupBy("block").agg(
         F.collect_list(F.struct("code", "id")).alias("ids")
     )
-    found = phrase_counts(blocks.select("block", "lang", "codes", "wide").join(ids, "block"), bits, named, min_count)
+    found = phrase_counts(blocks.select("block", "lang", "n", "codes").join(ids, "block"), bits, named, min_count)
     counts = found.unionByName(known.select("lang", F.array("id").alias("ids"), "a")).checkpoint()
 
     phrases = scored_phrases(counts).checkpoint()
