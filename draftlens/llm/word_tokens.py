@@ -4,6 +4,10 @@ Byte-pair encoders split a text into pre-tokens before merging, and never merge
 boundary where white space follows a visible character. A text can therefore be cut at
 those boundaries, its words looked up in a cache, and their ids joined: the result equals
 encoding the whole text, at a fraction of the cost.
+
+Most of what remains is spent on words seen for the first time. Words are therefore told apart no
+further than the vocabulary does: many differ only in the punctuation after them, and for some
+vocabularies in case and the white space before them.
 """
 
 from __future__ import annotations
@@ -11,13 +15,12 @@ from __future__ import annotations
 import functools
 import os
 import re
-
-import numpy as np
+from array import array
 
 # A run of white space with the visible characters after it, or the white space at the end.
 _WORDS = re.compile(r"\s*\S+|\s+\Z")
 # Python counts these control characters as white space, tokenizers do not.
-_STOPS = (".", ",")
+_MARKS = ".,;:!?#$%&*)]}\"-"
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
@@ -29,38 +32,66 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` vocabulary file; ids are little-endian uint32 bytes.
 
-    ``max_words`` bounds the cache: beyond it the cache starts afresh, so memory stays
-    bounded on any number of texts.
+    The cache has two halves of at most ``max_words`` words and ``max_chars`` characters each, but
+    for the last texts. When one is full it replaces the other, and words still in use move on to
+    the new half, so memory stays bounded and frequent words stay known.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 500_000, max_chars: int = 1 << 25):
         # One thread per worker: Spark already runs one worker per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their names in a text are plain text
-        self._max_words = max_words
+        self._max_words, self._max_chars = max_words, max_chars
         self._cache: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._chars = 0
+        plain, other = (self._tokenizer.encode(x, add_special_tokens=False).ids for x in ("ab cd", "\tAB \nCd "))
+        self._folds = plain == other
 
     def words(self, text: str) -> list[str]:
         """The pieces of ``text`` that can be encoded apart; joined they give it back."""
         if any(c in text for c in _SEPARATORS):
             return [text]
+        if " ".join(text.split()) == text:  # single spaces only, which are quicker to find
+            return text.replace(" ", "\x1f ").split("\x1f") if text else []
         return _WORDS.findall(text)
 
+    def _keys(self, text: str) -> list[str]:
+        """``words``, less what the vocabulary ignores: white space and the case of A to Z."""
+        if self._folds and not any(c in text for c in _SEPARATORS):
+            return text.encode("utf-8", "replace").lower().decode().split()
+        return self.words(text)
+
     def _learn(self, words: set[str]) -> dict[str, bytes]:
-        if len(self._cache) > self._max_words:
-            self._cache = {}
-        known = self._cache
+        if len(self._cache) > self._max_words or self._chars > self._max_chars:
+            self._older, self._cache, self._chars = self._cache, {}, 0
+        known, older = self._cache, self._older
         new = words.difference(known)
-        # A stop or comma after a letter is a pre-token of its own, so "word" also serves "word,".
-        stopped = [w for w in new if w[-1:] in _STOPS and w[-2:-1].isascii() and w[-2:-1].isalpha()]
-        alone = new.difference(stopped).union(w[:-1] for w in stopped).union(w[-1] for w in stopped)
-        alone = list(alone.difference(known))
-        encoded = self._tokenizer.encode_batch_fast(alone, add_special_tokens=False)
-        known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(alone, encoded))
-        known.update([(w, known[w[:-1]] + known[w[-1]]) for w in stopped])
+        marked = []
+        for word in new.copy():
+            # Marks after a letter are a pre-token of their own, so "word" also serves "word," and "word!!".
+            bare = word.rstrip(_MARKS)
+            if len(bare) < len(word) and bare[-1:].isalpha() and bare[-1] < "\u0250":
+                marked.append((word, bare, word[len(bare):]))
+                new.discard(word)
+                new.add(bare)
+                new.add(word[len(bare):])
+        new = new.difference(known)
+        kept = {word: older[word] for word in new if word in older}
+        known.update(kept)
+        new = new.difference(kept)
+        # A single word in plain letters needs no normalising or splitting, only merging.
+        letters = [w for w in new if w.isascii() and (w[1:] if w[:1] == " " else w).isalpha()]
+        merge = self._tokenizer.model.tokenize
+        known.update([(w, array("I", [t.id for t in merge(w.replace(" ", "\u0120"))]).tobytes()) for w in letters])
+        rest = list(new.difference(letters))
+        encoded = self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        known.update(zip(rest, [array("I", e.ids).tobytes() for e in encoded]))
+        known.update([(word, known[bare] + known[marks]) for word, bare, marks in marked])
+        self._chars += sum(map(len, new)) + sum(map(len, kept)) + sum(len(m[0]) for m in marked)
         return known
 
     def encode_words(self, texts: list[str]) -> list[list[bytes]]:
@@ -76,7 +107,7 @@ class WordEncoder:
         """The ids of each whole text; null counts as empty."""
         out = []
         for start in range(0, len(texts), 256):
-            split = [self.words(text or "") for text in texts[start:start + 256]]
+            split = [self._keys(text or "") for text in texts[start:start + 256]]
             known = self._learn(set().union(*split))
             out += [b"".join(map(known.__getitem__, words)) for words in split]
         return out
