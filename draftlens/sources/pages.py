@@ -2,9 +2,9 @@
 
 The log holds exact repeated rows (same fetch id) and one very hot player. Key
 choices are therefore made on the narrow key columns first, with partial
-aggregation absorbing the hot key, and the wide HTML is fetched only for the
-chosen fetch ids by a join that adaptive execution can turn into a broadcast once
-the chosen-key side has a measured size.
+aggregation absorbing the hot key. The wide HTML is then fetched only for the
+chosen fetch ids: a Bloom filter of them drops other rows during the scan, and a
+join that adaptive execution can turn into a broadcast decides exactly.
 """
 
 from __future__ import annotations
@@ -62,22 +62,61 @@ def latest_fetch_keys(pages: DataFrame, key: str = "player_id", id_col: str = "f
 
 
 TOKENIZE_BYTES_PER_TASK = 128 << 20  # input bytes per tokenizing task
+LOG_BYTES_PER_FETCH = 16 << 10  # for sizing the filter: log rows are rarely smaller on disk
+FILTER_WORDS = (1 << 10, 1 << 20)  # least and greatest filter, in 64-bit words (8 KB to 8 MB)
 
 
-def parse_partitions(df: DataFrame) -> int:
-    """Task count for tokenizing ``df``'s bodies.
+def _estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size of ``df``, known without running it; 0 where it knows none, as for a stream's batch."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size if size < int(df.sparkSession.conf.get("spark.sql.defaultSizeInBytes", str((1 << 63) - 1))) else 0
+
+
+def parse_partitions(df: DataFrame, chosen: DataFrame | None = None) -> int:
+    """Task count for tokenizing the bodies of ``df``, or only of the fetches in ``chosen``.
 
     Tokenizing costs CPU per byte far above a scan's, so its input is spread over a fixed
     number of tasks that adaptive execution does not merge by size: at least the session's
-    shuffle partitions, and more as the input grows (one task per
-    ``TOKENIZE_BYTES_PER_TASK`` of the plan's estimated size, known without running it).
+    shuffle partitions, and more as the input grows. Rows are counted, on the id column alone,
+    only where the whole log would need more tasks than that.
     """
     base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return base
-    return max(base, -(-size // TOKENIZE_BYTES_PER_TASK))
+    tasks = -(-_estimated_bytes(df) // TOKENIZE_BYTES_PER_TASK)
+    if tasks > base and chosen is not None:
+        tasks = -(-tasks * chosen.count() // max(df.count(), 1))
+    return max(base, tasks)
+
+
+def _filter_bits(ids: Column, words: int) -> list[tuple[Column, Column]]:
+    """The two (word, bit) places of an id in a filter of ``words`` words."""
+    spots = [F.pmod(F.xxhash64(F.lit(seed), ids), F.lit(64 * words)) for seed in (1, 2)]
+    return [(F.shiftright(spot, 6).cast("int"), spot.bitwiseAND(63).cast("int")) for spot in spots]
+
+
+def id_filter(ids: DataFrame, words: int) -> DataFrame:
+    """A Bloom filter of the single column of ``ids``: one row with an array of ``words`` longs."""
+    spots = ids.select(F.explode(F.array(*[
+        F.struct(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bits"))
+        for word, bit in _filter_bits(F.col(ids.columns[0]), words)
+    ])).alias("spot")).select("spot.*")
+    empty = ids.sparkSession.range(words).select(F.col("id").cast("int").alias("word"), F.lit(0).cast("long").alias("bits"))
+    merged = spots.groupBy("word").agg(F.bit_or("bits").alias("bits")).unionByName(empty).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    in_order = F.sort_array(F.collect_list(F.struct("word", "bits")))
+    return merged.agg(F.transform(in_order, lambda w: w["bits"]).alias("filter"))
+
+
+def probably_chosen(pages: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """``pages`` without most rows whose id is not in ``ids``; none of those in it is lost.
+
+    The filter is built before the scan and applied to each row as it is read, so other bodies never
+    reach a shuffle. It grows with the log up to 8 MB, enough for about ten million ids; with more,
+    it lets more rows through and the join that follows drops them.
+    """
+    wanted = _estimated_bytes(pages) // LOG_BYTES_PER_FETCH // 4  # 16 bits an id
+    words = min(max(1 << max(wanted, 1).bit_length(), FILTER_WORDS[0]), FILTER_WORDS[1])
+    bits = id_filter(ids.select(id_col), words).scalar()
+    held = [F.call_function("getbit", F.get(bits, word), bit) == 1 for word, bit in _filter_bits(F.col(id_col), words)]
+    return pages.filter(held[0] & held[1])
 
 
 def rows_for_fetches(pages: DataFrame, keys: DataFrame, id_col: str = "fetch_id") -> DataFrame:
@@ -87,8 +126,8 @@ def rows_for_fetches(pages: DataFrame, keys: DataFrame, id_col: str = "fetch_id"
     ``parse_partitions`` tasks for tokenizing.
     """
     extra = keys.drop(*[c for c in keys.columns if c in pages.columns and c != id_col])
-    chosen = pages.join(extra, id_col)
-    return chosen.repartition(parse_partitions(pages), id_col).dropDuplicates([id_col])
+    chosen = probably_chosen(pages, keys, id_col).join(extra, id_col)
+    return chosen.repartition(parse_partitions(pages, keys), id_col).dropDuplicates([id_col])
 
 
 def latest_player_pages(player_pages: DataFrame, players: DataFrame | None = None) -> DataFrame:

@@ -22,6 +22,18 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p, jvm
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    fs, root, _ = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()] if fs.exists(root) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself wrote."""
+    fs, folder, _ = _fs(spark, path)
+    fs.delete(folder, True)
+
+
 def complete_versions(spark: SparkSession, base: str, complete: bool = True) -> list[int]:
     """Numbers of the complete versions under ``base`` (a handful of folder names, not data).
 

@@ -1,11 +1,11 @@
-"""Incremental jobs: pages arrive as a stream, state is kept as numbered versions.
+"""Incremental jobs: pages arrive as a stream, state is kept in buckets with numbered versions.
 
 Both jobs use ``foreachBatch`` with a checkpoint. Each micro-batch reduces its new
-rows to per-key candidates, merges them with the latest complete state version by an
-order-independent rule (greatest or least key wins), and writes the merged state as
-version ``batch_id``. The rule makes the result independent of batch boundaries,
-arrival order, late rows, repeated rows and replays: replaying a batch rewrites the
-same version with the same rows.
+rows to per-key candidates and merges them by an order-independent rule (greatest or
+least key wins) with the state of the buckets that its keys fall into; only these
+buckets are read and written again. The rule makes the result independent of batch
+boundaries, arrival order, late rows, repeated rows and replays: replaying a batch
+rewrites the same version with the same rows.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from draftlens.operators import enrich as E
 from draftlens.operators import roster as R
 from draftlens.operators.parse import parse_pages
 from draftlens.sources import pages as P
-from draftlens.sources import versions as V
+from draftlens.sources.buckets import BUCKETS, BucketState
 
 
 def file_source(path: str) -> str:
@@ -87,26 +87,19 @@ def _reader(spark: SparkSession, schema, max_files_per_trigger: int | None):
 
 def incremental_draft_table(spark: SparkSession, source: str, state_dir: str, checkpoint: str,
                             first_year: int = 2013, last_year: int = 2022, position: str = "WR",
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Run the draft-page stream to the end of its input and return the current draft table."""
     stream = _reader(spark, S.DRAFT_PAGES, max_files_per_trigger).parquet(file_source(source))
+    state = BucketState(spark, state_dir, DRAFT_STATE, ["league", "year"], buckets)
 
     def handle(batch: DataFrame, batch_id: int):
-        previous = V.read_latest(spark, state_dir, DRAFT_STATE, below=batch_id + 1)
-        if previous is None:
-            previous = spark.createDataFrame([], DRAFT_STATE)
-        merged = merge_latest(previous, draft_candidates(batch, first_year, last_year, position), ["league", "year"])
-        V.write_version(merged, state_dir, batch_id + 1)
-
-    _run(stream, handle, checkpoint)
-    return read_draft_state(spark, state_dir)
+        def merge(previous: DataFrame) -> DataFrame:
+            return merge_latest(previous, draft_candidates(batch, first_year, last_year, position), ["league", "year"])
 
+        state.update(batch_id + 1, batch.select("league", F.col("draft_year").alias("year")), merge)
 
-def read_draft_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    state = V.read_latest(spark, state_dir, DRAFT_STATE)
-    if state is None:
-        state = spark.createDataFrame([], DRAFT_STATE)
-    return state.select("league", "year", F.inline("picks")).select(*D.DRAFT_COLUMNS)
+    _run(stream, handle, checkpoint)
+    return state.read().select("league", "year", F.inline("picks")).select(*D.DRAFT_COLUMNS)
 
 
 # -- AV and games as player pages arrive ------------------------------------------------
@@ -179,7 +172,8 @@ def apply_outcomes(roster: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def incremental_enrichment(spark: SparkSession, roster: DataFrame, source: str, state_dir: str,
-                           checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                           checkpoint: str, max_files_per_trigger: int | None = None,
+                           buckets: int = BUCKETS) -> DataFrame:
     """Run the player-page stream to the end of its input and return the roster's AV and games.
 
     Outcomes are kept for every player, so one who joins the roster later is enriched from pages
@@ -187,15 +181,13 @@ def incremental_enrichment(spark: SparkSession, roster: DataFrame, source: str,
     """
     stream = _reader(spark, S.PLAYER_PAGES, max_files_per_trigger).parquet(file_source(source))
 
+    state = BucketState(spark, state_dir, ENRICH_STATE, ["player_id"], buckets)
+
     def handle(batch: DataFrame, batch_id: int):
-        previous = V.read_latest(spark, state_dir, ENRICH_STATE, below=batch_id + 1)
-        if previous is None:
-            previous = spark.createDataFrame([], ENRICH_STATE)
-        candidates = response_candidates(batch, previous)
-        V.write_version(merge_outcomes(previous, candidates), state_dir, batch_id + 1)
+        def merge(previous: DataFrame) -> DataFrame:
+            return merge_outcomes(previous, response_candidates(batch, previous))
+
+        state.update(batch_id + 1, batch, merge)
 
     _run(stream, handle, checkpoint)
-    state = V.read_latest(spark, state_dir, ENRICH_STATE)
-    if state is None:
-        state = spark.createDataFrame([], ENRICH_STATE)
-    return apply_outcomes(roster, state)
+    return apply_outcomes(roster, state.read())
