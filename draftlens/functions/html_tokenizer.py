@@ -11,9 +11,10 @@ standard-library ``html.parser`` and emits flat, ordered facts about it:
 * for the first ``div`` of each id, the first comment inside it (wrapper comments);
 * the ``th[data-stat=year_id]`` texts of the visible markup.
 
-Everything downstream (locating a season table, expanding colspans, cleaning
+Everything downstream (locating a season table, finding columns, cleaning
 seasons, summing careers) is Spark expressions over these arrays, so the tokenizer
-stays a small helper that is called once per page from ``mapInArrow``.
+stays a small helper that is called once per page from ``mapInArrow``. A job that needs
+only some tables or comments says so, and the others are neither collected nor returned.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
-# A wider column span is no real table; such a page counts as unreadable.
-MAX_COLSPAN = 1_000_000
+# Column numbers are 32-bit, so a wider span covers no more columns than this.
+MAX_COLSPAN = (1 << 31) - 1
 
 _SECTIONS = {"thead": "head", "tbody": "body", "tfoot": "foot"}
 
@@ -38,9 +39,18 @@ def _colspan(value):
         n = int(value.strip())
     except ValueError:
         return 1
-    if n > MAX_COLSPAN:
-        raise ValueError(f"column span {n} out of range")
-    return n if n > 0 else 1
+    return min(n, MAX_COLSPAN) if n > 0 else 1
+
+
+def _column_starts(cells):
+    """The first column of each cell; None where every cell has one column, so that its place tells."""
+    if all(cell["colspan"] == 1 for cell in cells):
+        return None
+    starts, at = [], 0
+    for cell in cells:
+        starts.append(at)
+        at += cell["colspan"]
+    return starts
 
 
 class _Element:
@@ -54,8 +64,12 @@ class _Element:
 
 
 class _Tokenizer(HTMLParser):
-    def __init__(self, counter, comment_idx=None, top=True):
+    def __init__(self, counter, comment_idx=None, top=True, table_ids=None, commented=True, needles=None, meta=True):
         super().__init__(convert_charrefs=True)
+        self.table_ids = table_ids
+        self.commented = commented
+        self.needles = needles
+        self.meta = meta
         self.counter = counter  # one-element list shared with comment sub-parsers
         self.comment_idx = comment_idx
         self.top = top
@@ -63,6 +77,7 @@ class _Tokenizer(HTMLParser):
         self.table_stack = []
         self.tables = []
         self.comments = []
+        self.comment_count = 0
         self.meta_found = False
         self.meta_open = False
         self.meta_nodes = []
@@ -85,7 +100,7 @@ class _Tokenizer(HTMLParser):
         if kind == "cell":
             cell, table = el.ref
             row = table["open_row"]
-            if row is not None:
+            if row is not None and table["wanted"]:
                 row["cells"].append(
                     {
                         "tag": cell["tag"],
@@ -95,12 +110,8 @@ class _Tokenizer(HTMLParser):
                         "attrs": cell["attrs"],
                     }
                 )
-                if (
-                    self.top
-                    and cell["tag"] == "th"
-                    and cell["data_stat"] == "year_id"
-                ):
-                    self.year_ids.append("".join(cell["parts"]).strip())
+            if row is not None and self.top and cell["tag"] == "th" and cell["data_stat"] == "year_id":
+                self.year_ids.append("".join(cell["parts"]).strip())
             if table["open_cell"] is cell:
                 table["open_cell"] = None
         elif kind == "row":
@@ -112,14 +123,14 @@ class _Tokenizer(HTMLParser):
                     table["tbody_rows"] += 1
                 n = table["row_counts"].get(section, 0)
                 table["row_counts"][section] = n + 1
-                table["rows"].append(
-                    {
+                if table["wanted"]:
+                    table["rows"].append({
                         "section": section,
                         "row_idx": n,
                         "row_class": row["row_class"],
                         "cells": row["cells"],
-                    }
-                )
+                        "starts": _column_starts(row["cells"]),
+                    })
             table["open_row"] = None
         elif kind == "section":
             el.ref["section"] = None
@@ -127,15 +138,14 @@ class _Tokenizer(HTMLParser):
             table = el.ref
             if self.table_stack and self.table_stack[-1] is table:
                 self.table_stack.pop()
-            self.tables.append(
-                {
+            if table["wanted"]:
+                self.tables.append({
                     "table_idx": table["table_idx"],
                     "table_id": table["table_id"],
                     "comment_idx": self.comment_idx,
                     "tbody_rows": table["tbody_rows"],
                     "rows": table["rows"],
-                }
-            )
+                })
         elif kind == "meta":
             self.meta_open = False
         elif kind == "para":
@@ -193,6 +203,7 @@ class _Tokenizer(HTMLParser):
             ctx = {
                 "table_idx": self.counter[0],
                 "table_id": amap.get("id"),
+                "wanted": self.table_ids is None or amap.get("id") in self.table_ids,
                 "rows": [],
                 "row_counts": {},
                 "tbody_rows": 0,
@@ -226,7 +237,7 @@ class _Tokenizer(HTMLParser):
             }
             table["open_cell"] = cell
             el.kind, el.ref = "cell", (cell, table)
-        elif self.top and not self.meta_found and amap.get("id") == "meta":
+        elif self.top and self.meta and not self.meta_found and amap.get("id") == "meta":
             self.meta_found = True
             self.meta_open = True
             el.kind = "meta"
@@ -309,14 +320,17 @@ class _Tokenizer(HTMLParser):
         self.last_was_data = False
         if not self.top:
             return
-        idx = len(self.comments) + 1
-        self.comments.append({"comment_idx": idx, "text": data.strip()})
+        self.comment_count += 1
+        idx = self.comment_count
+        if self.needles is None or any(needle in data for needle in self.needles):
+            self.comments.append({"comment_idx": idx, "text": data.strip()})
         for entry in self.open_wrappers:
             if entry["comment_idx"] is None:
                 entry["comment_idx"] = idx
-        inner = _Tokenizer(self.counter, comment_idx=idx, top=False)
-        inner.run(data)
-        self.tables.extend(inner.tables)
+        if self.commented:
+            inner = _Tokenizer(self.counter, comment_idx=idx, top=False, table_ids=self.table_ids)
+            inner.run(data)
+            self.tables.extend(inner.tables)
 
     def run(self, html):
         self.feed(html)
@@ -349,9 +363,14 @@ def _strong_lookups(strongs):
     return out
 
 
-def tokenize_page(html):
-    """Tokenize one page; returns a dict of ordered facts (see module docstring)."""
-    tok = _Tokenizer([0])
+def tokenize_page(html, table_ids=None, commented=True, needles=None, meta=True):
+    """Tokenize one page; returns a dict of ordered facts (see module docstring).
+
+    With ``table_ids`` only tables of these ids are collected, and without ``commented`` none inside
+    comments, which leaves tables after them with lower numbers. With ``needles`` only comments that
+    contain one of them are returned, and without ``meta`` nothing of the meta box.
+    """
+    tok = _Tokenizer([0], table_ids=table_ids, commented=commented, needles=needles, meta=meta)
     tok.run(html)
     tables = sorted(tok.tables, key=lambda t: t["table_idx"])
     return {

@@ -280,15 +280,14 @@ def enrich_career_honors_lower(roster: DataFrame, player_pages: DataFrame) -> Da
 def thousand_yard_seasons(threshold: int = 1000) -> Column:
     """Body rows (not deduplicated) with a four-digit season and first Yds column >= threshold."""
     t = H.table_in_first_matching_comment(H.SEASON_TABLE_ID)
-    names = H.header_names(t)
-    idx = H.name_index(names, "Yds")
+    idx = H.name_index(H.header_cells(t), "Yds")
     rows = H.section_rows(t, "body")
     hits = F.filter(
         rows,
         lambda r: F.coalesce(
             H.first(r.cells).isNotNull()
-            & F.get(H.expand_cells(r.cells, F.lit(1)), 0).rlike(H.FOUR_DIGITS)
-            & (C.cell_number(F.get(H.expand_cells(r.cells, idx + 1), idx)) >= threshold),
+            & H.cell_text(r, 0).rlike(H.FOUR_DIGITS)
+            & (C.cell_number(H.cell_text(r, idx)) >= threshold),
             F.lit(False),
         ),
     )

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from draftlens.functions import columns as C
 
 SEASON_TABLE_ID = "receiving_and_rushing"
+# What a job needs of a page (see ``tokenize_page``) that reads the visible season table alone, or
+# that table with honors and the meta box.
+SEASONS_ONLY = {"table_ids": [SEASON_TABLE_ID], "commented": False, "needles": [], "meta": False}
+SEASONS_AND_HONORS = SEASONS_ONLY | {"needles": ["Recognition"], "meta": True}
 LOOKUP_MODES = ("visible", "comment_by_id", "wrapper_comment", "visible_then_comment")
 FOUR_DIGITS = r"^[0-9]{4}$"
 
@@ -95,38 +99,61 @@ def section_rows(table: Column, section: str) -> Column:
     return F.filter(table.rows, lambda r: r.section == section)
 
 
-def expand_cells(cells: Column, width: Column | None = None) -> Column:
-    """Cell texts with each cell repeated over its column span.
+MAX_LISTED_SPAN = 1_000_000  # columns that one cell can add to an array of names
 
-    With ``width`` only the first ``width`` columns are sure to be right, and no cell is
-    repeated more often than that.
-    """
 
-    def span(c):
-        return c.colspan if width is None else F.least(c.colspan, width)
+def _start(row: Column, i: Column) -> Column:
+    """The first column of a row's cell number ``i``."""
+    return F.coalesce(F.get(row.starts, i), i.cast("long"))
+
+
+def cell_text(row: Column, at: Column | int) -> Column:
+    """Text of the cell that covers column ``at``; NULL when none does."""
+    at = F.lit(at).cast("long") if isinstance(at, int) else at
+    covering = F.filter(row.cells, lambda c, i: (_start(row, i) <= at) & (at < _start(row, i) + c.colspan))
+    place = F.least(at, F.lit((1 << 31) - 1)).cast("int")
+    return F.when(row.starts.isNull(), F.get(row.cells, place).text).otherwise(first(covering).text)
+
+
+def header_cells(table: Column) -> Column:
+    """Cells of the last head row as (name, start, span), found by position and never expanded."""
+    row = last(section_rows(table, "head"))
+    return F.transform(row.cells, lambda c, i: F.struct(
+        c.text.alias("name"), _start(row, i).alias("start"), c.colspan.cast("long").alias("span")))
+
+
+def header_width(table: Column) -> Column:
+    """Columns of the widest head row."""
+
+    def width(row):
+        return F.coalesce(last(row.starts) + last(row.cells).colspan, F.size(row.cells).cast("long"))
 
-    return F.flatten(F.transform(cells, lambda c: F.array_repeat(c.text, span(c))))
+    return F.array_max(F.transform(section_rows(table, "head"), width))
+
+
+def listed_header(table: Column) -> Column:
+    """``header_cells`` and, without a name, the columns that only a wider head row covers."""
+    cells, width = header_cells(table), header_width(table)
+    end = F.coalesce(last(cells).start + last(cells).span, F.lit(0).cast("long"))
+    pad = F.struct(F.lit(None).cast("string").alias("name"), end.alias("start"), (width - end).alias("span"))
+    return F.concat(cells, F.when(width > end, F.array(pad)).otherwise(F.array().cast("array<struct<name:string,start:long,span:long>>")))
 
 
 def header_names(table: Column) -> Column:
-    """Leaf column names: the last head row expanded over column spans.
+    """The column names as an array, each repeated over its span (up to ``MAX_LISTED_SPAN`` times)."""
+    return F.flatten(F.transform(
+        listed_header(table), lambda c: F.array_repeat(c["name"], F.least(c.span, F.lit(MAX_LISTED_SPAN)).cast("int"))))
 
-    Columns that only a wider head row covers are NULL, so every column of the header
-    has a position.
-    """
-    heads = section_rows(table, "head")
-    names = expand_cells(last(heads).cells)
-    width = F.array_max(F.transform(heads, lambda r: F.aggregate(r.cells, F.lit(0), lambda n, c: n + c.colspan)))
-    pad = F.array_repeat(F.lit(None).cast("string"), F.greatest(width - F.size(names), F.lit(0)))
-    return F.when(F.size(heads) > 0, F.concat(names, pad))
 
+def name_index(header: Column, name: str, ignore_case: bool = False, after: int = 0) -> Column:
+    """The first column from ``after`` on called ``name`` (0-based); -1 when there is none."""
+
+    def matches(c):
+        text = F.lower(c["name"]) if ignore_case else c["name"]
+        return (text == (name.lower() if ignore_case else name)) & (c.start + c.span > after)
 
-def name_index(names: Column, name: str, ignore_case: bool = False) -> Column:
-    """0-based position of the first column called ``name``; -1 when there is none."""
-    if ignore_case:
-        names = F.transform(names, lambda n: F.lower(n))
-        name = name.lower()
-    return (F.array_position(names, F.lit(name)) - 1).cast("int")
+    found = first(F.filter(header, matches)).start
+    return F.when(found.isNull(), F.lit(-1)).otherwise(F.greatest(found, F.lit(after))).cast("long")
 
 
 def cell_by_stat(cells: Column, stat: str) -> Column:
@@ -134,42 +161,35 @@ def cell_by_stat(cells: Column, stat: str) -> Column:
     return first(F.filter(cells, lambda c: c.data_stat == stat)).text
 
 
-def season_columns(names: Column, named: str = "exact") -> dict:
+def season_columns(header: Column, width: Column, named: str = "exact") -> dict:
     """Where the career jobs find each field (0-based column, -1 when absent).
 
     ``exact``: G, Rec and AV by exact name, receiving yards and TDs at columns 9 and 11.
     ``any_case``: the first columns named g, rec, yds, td and av in any case.
     """
     if named == "any_case":
-        return {f: name_index(names, f, True) for f in ["g", "rec", "yds", "td", "av"]}
+        return {f: name_index(header, f, True) for f in ["g", "rec", "yds", "td", "av"]}
 
     def fixed(i):
-        return F.when(F.size(names) > i, F.lit(i)).otherwise(F.lit(-1))
+        return F.when(width > i, F.lit(i)).otherwise(F.lit(-1)).cast("long")
 
     return {
-        "g": name_index(names, "G"),
-        "rec": name_index(names, "Rec"),
+        "g": name_index(header, "G"),
+        "rec": name_index(header, "Rec"),
         "yds": fixed(9),
         "td": fixed(11),
-        "av": name_index(names, "AV"),
+        "av": name_index(header, "AV"),
     }
 
 
 def named_rows(rows: Column, fields: dict) -> Column:
-    """Rows as structs of (row_idx, row_class, season, <fields>) texts, cells expanded."""
-
-    width = F.greatest(F.lit(1), *[idx + 1 for idx in fields.values()])
-
-    def one(r):
-        x = expand_cells(r.cells, width)
-        return F.struct(
-            r.row_idx.alias("row_idx"),
-            r.row_class.alias("row_class"),
-            F.get(x, 0).alias("season"),
-            *[F.get(x, idx).alias(name) for name, idx in fields.items()],
-        )
-
-    return F.transform(rows, one)
+    """Rows as structs of (row_idx, row_class, season, <fields>) texts, found by column."""
+    return F.transform(rows, lambda r: F.struct(
+        r.row_idx.alias("row_idx"),
+        r.row_class.alias("row_class"),
+        cell_text(r, 0).alias("season"),
+        *[cell_text(r, at).alias(name) for name, at in fields.items()],
+    ))
 
 
 def clean_rows(rows: Column, fields: list[str]) -> Column:
@@ -211,12 +231,13 @@ def sum_or_null(rows: Column, field: str) -> Column:
 
 def with_season_table(parsed: DataFrame, mode: str = "visible", named: str = "exact",
                       table_id: str = SEASON_TABLE_ID) -> DataFrame:
-    """Add ``season_table``, ``names``, ``col_idx`` (struct of field positions),
+    """Add ``season_table``, ``header`` (its cells), ``col_idx`` (struct of field positions),
     ``season_rows`` (body rows, named texts) and ``clean`` (kept seasons, numbers)."""
     fields = ["g", "rec", "yds", "td", "av"]
     df = parsed.withColumn("season_table", locate_table(mode, table_id))
-    df = df.withColumn("names", header_names(F.col("season_table")))
-    idx = season_columns(F.col("names"), named)
+    table = F.col("season_table")
+    df = df.withColumns({"header": header_cells(table), "header_width": header_width(table)})
+    idx = season_columns(F.col("header"), F.col("header_width"), named)
     df = df.withColumn("col_idx", F.struct(*[v.alias(k) for k, v in idx.items()]))
     df = df.withColumn(
         "season_rows",

@@ -29,6 +29,14 @@ _EMPTY = {
 }
 
 
+def _unreadable(exc):
+    """Empty facts of a page that raised ``exc``."""
+    return _EMPTY | {
+        "comments": [], "tables": [], "meta_found": False, "meta_paras": [], "wrappers": [], "year_ids": [],
+        "meta_strongs": [], "parse_error": f"{type(exc).__name__}: {exc}",
+    }
+
+
 def _for_arrow(result):
     for table in result["tables"]:
         for row in table["rows"]:
@@ -37,47 +45,53 @@ def _for_arrow(result):
     return result
 
 
-def parse_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
+def parse_pages(pages: DataFrame, html_col: str = "html", wanted: dict | None = None) -> DataFrame:
     """Replace ``html_col`` by the tokenizer's columns (see ``schemas.PARSED_FIELDS``).
 
     A page whose tokenizing raises gets empty facts and the error text in
     ``parse_error``; other pages of the batch are unaffected. A NULL body gives NULL
     facts. Select only the key columns and the body before calling this, so nothing
-    else crosses into Python.
+    else crosses into Python. ``wanted`` limits the facts, as options of ``tokenize_page``.
     """
+    wanted = wanted or {}
     keep = [f for f in pages.schema.fields if f.name != html_col]
     out_schema = T.StructType(keep + schemas.PARSED_FIELDS)
     arrow_schema = to_arrow_schema(out_schema, prefers_large_types=False)
     keep_names = [f.name for f in keep]
     parsed_names = [f.name for f in schemas.PARSED_FIELDS]
 
+    def arrow(results):
+        import pyarrow as pa
+
+        return [pa.array([r[name] for r in results], type=arrow_schema.field(name).type) for name in parsed_names]
+
+    def fitting(result):
+        try:
+            arrow([result])
+        except Exception as exc:
+            return _unreadable(exc)
+        return result
+
     def run(batches):
         import pyarrow as pa
 
         tokenize_page = html_tokenizer.tokenize_page
         for batch in batches:
-            htmls = batch.column(html_col).to_pylist()
-            columns = {name: [] for name in parsed_names}
-            for html in htmls:
+            results = []
+            for html in batch.column(html_col).to_pylist():
                 if html is None:
                     result = _EMPTY
                 else:
                     try:
-                        result = _for_arrow(tokenize_page(html))
+                        result = _for_arrow(tokenize_page(html, **wanted))
                         result["parse_error"] = None
-                        for name in parsed_names:  # a value that does not fit fails here, alone
-                            pa.array([result[name]], type=arrow_schema.field(name).type)
                     except Exception as exc:  # one bad page must not fail the batch
-                        result = dict(_EMPTY)
-                        result.update(
-                            comments=[], tables=[], meta_found=False, meta_paras=[],
-                            wrappers=[], year_ids=[], meta_strongs=[],
-                            parse_error=f"{type(exc).__name__}: {exc}",
-                        )
-                for name in parsed_names:
-                    columns[name].append(result[name])
-            arrays = [batch.column(name) for name in keep_names]
-            arrays += [pa.array(columns[name], type=arrow_schema.field(name).type) for name in parsed_names]
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+                        result = _unreadable(exc)
+                results.append(result)
+            try:
+                facts = arrow(results)
+            except (pa.ArrowException, OverflowError, UnicodeError, ValueError):  # some value does not fit: find its page
+                facts = arrow([fitting(result) for result in results])
+            yield pa.RecordBatch.from_arrays([batch.column(name) for name in keep_names] + facts, schema=arrow_schema)
 
     return pages.mapInArrow(run, out_schema)

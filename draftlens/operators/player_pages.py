@@ -14,6 +14,8 @@ from draftlens.operators import html_tables as H
 from draftlens.operators.parse import parse_pages
 from draftlens.sources import pages as P
 
+SPAN_PART = 10_000  # columns listed at a time
+
 CAREER_FIELDS = {
     "career_av": "av",
     "games_played": "g",
@@ -24,20 +26,21 @@ CAREER_FIELDS = {
 
 
 def tokenized_latest_pages(
-    player_pages: DataFrame, only_good: bool = True, players: DataFrame | None = None
+    player_pages: DataFrame, only_good: bool = True, players: DataFrame | None = None, wanted: dict | None = None
 ) -> DataFrame:
     """Each player's latest fetch, tokenized (status-200 bodies only when ``only_good``).
 
-    With ``players`` (a player_id column) the others are left out.
+    With ``players`` (a player_id column) the others are left out. ``wanted`` limits the facts, for
+    jobs that need only some (see ``parse_pages``).
     """
     latest = P.latest_player_pages(player_pages, players)
-    return tokenized_responses(latest.filter(F.col("status") == 200) if only_good else latest)
+    return tokenized_responses(latest.filter(F.col("status") == 200) if only_good else latest, wanted)
 
 
-def tokenized_responses(chosen: DataFrame) -> DataFrame:
+def tokenized_responses(chosen: DataFrame, wanted: dict | None = None) -> DataFrame:
     """Chosen fetches tokenized; only status-200 bodies are read."""
     body = F.when(F.col("status") == 200, F.col("html")).alias("html")
-    return parse_pages(chosen.select("player_id", "fetch_id", "status", "error", body))
+    return parse_pages(chosen.select("player_id", "fetch_id", "status", "error", body), wanted=wanted)
 
 
 # -- comments and tables ---------------------------------------------------------
@@ -107,9 +110,13 @@ def locate_season_table(parsed: DataFrame, table_id: str = H.SEASON_TABLE_ID) ->
 
 
 def season_table_headers(parsed: DataFrame, mode: str = "visible") -> DataFrame:
-    located = parsed.withColumn("t", H.locate_table(mode))
-    cols = located.select("player_id", F.posexplode_outer(H.header_names(F.col("t"))).alias("col_idx", "name"))
-    return cols.filter(F.col("col_idx").isNotNull()).select(
+    """Every column of the season table's header with its name, also where one cell spans very many."""
+    located = parsed.withColumn("t", H.locate_table(mode)).withColumn("cells", H.listed_header(F.col("t")))
+    cells = H.explode_array(located, "cells").select("player_id", "r.name", "r.start", (F.col("r.start") + F.col("r.span")).alias("end"))
+    # Two steps, so that no array is longer than the second one's.
+    parts = cells.select("*", F.explode(F.sequence("start", F.col("end") - 1, F.lit(SPAN_PART))).alias("part"))
+    columns = F.sequence("part", F.least(F.col("part") + SPAN_PART, F.col("end")) - 1)
+    return parts.select("player_id", F.explode(columns).alias("col_idx"), "name").select(
         "player_id", F.col("col_idx").cast("int").alias("col_idx"), "name", F.lower("name").alias("name_lower")
     )
 
@@ -254,7 +261,7 @@ def response_outcome() -> Column:
 
 def player_profile(player_pages: DataFrame) -> DataFrame:
     """The thirteen-field stats record of every fetched player from its latest response."""
-    return profiles_of_responses(tokenized_latest_pages(player_pages, only_good=False))
+    return profiles_of_responses(tokenized_latest_pages(player_pages, only_good=False, wanted=H.SEASONS_AND_HONORS))
 
 
 def profiles_of_responses(parsed: DataFrame) -> DataFrame:
@@ -275,7 +282,7 @@ def profiles_of_responses(parsed: DataFrame) -> DataFrame:
 
 def strict_profile(player_pages: DataFrame) -> DataFrame:
     """Totals with NULL-when-nothing-numeric sums, rates, and the strict two-of-three label."""
-    parsed = tokenized_latest_pages(player_pages, only_good=False)
+    parsed = tokenized_latest_pages(player_pages, only_good=False, wanted=H.SEASONS_ONLY)
     df = H.with_season_table(parsed, "visible")
     found = F.col("season_table").isNotNull()
     df = df.withColumns({k: F.when(found, v) for k, v in career_columns(lenient_null=True).items()})
@@ -410,7 +417,7 @@ def page_profile(parsed_with_len: DataFrame, mode: str = "visible") -> DataFrame
         count(F.filter("comments", lambda c: c.text.contains(H.SEASON_TABLE_ID))).alias("matching_comments"),
         count(F.col("tables")).alias("tables"),
         F.when(found, F.size(H.section_rows(F.col("season_table"), "body")).cast("long")).alias("season_rows"),
-        F.when(found, F.col("names")).alias("season_columns"),
+        F.when(found, H.header_names(F.col("season_table"))).alias("season_columns"),
         "html_chars",
     )
 
@@ -588,11 +595,7 @@ def receiving_share(parsed: DataFrame, mode: str = "visible") -> DataFrame:
     Yds after it. Shares are NULL when the player has no scrimmage yards.
     """
     df = H.with_season_table(parsed, mode)
-    names = F.col("names")
-    after = F.slice(names, 11, F.greatest(F.size(names) - 10, F.lit(1)))
-    rush_at = F.when(F.array_position(after, F.lit("Yds")) > 0,
-                     (F.array_position(after, F.lit("Yds")) + 9).cast("int")).otherwise(F.lit(-1))
-    df = df.withColumn("rush_at", rush_at)
+    df = df.withColumn("rush_at", H.name_index(F.col("header"), "Yds", after=10))
     df = df.withColumn(
         "rush_rows", H.named_rows(H.section_rows(F.col("season_table"), "body"), {"rush": F.col("rush_at")})
     )
@@ -625,7 +628,7 @@ def team_changes(parsed: DataFrame, mode: str = "visible") -> DataFrame:
     row per team with the same year; marks after the year ('*', '+') are ignored.
     """
     df = H.with_season_table(parsed, mode)
-    tm = H.name_index(F.col("names"), "Tm")
+    tm = H.name_index(F.col("header"), "Tm")
     df = df.withColumn("team_rows", H.named_rows(H.section_rows(F.col("season_table"), "body"), {"tm": tm}))
 
     def year(r):

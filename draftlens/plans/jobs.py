@@ -17,6 +17,7 @@ from draftlens.operators import player_pages as PP
 from draftlens.operators import refresh as RF
 from draftlens.operators import reports as RP
 from draftlens.operators import roster as R
+from draftlens.operators.html_tables import SEASONS_AND_HONORS, SEASONS_ONLY
 from draftlens.operators.model import draft_success_model as _draft_success_model
 from draftlens.sources import pages as P
 from draftlens.sources import versions as V
@@ -46,6 +47,11 @@ def _good(spark, base_dir):
     return PP.tokenized_latest_pages(_pages(spark, base_dir))
 
 
+def _seasons(spark, base_dir):
+    """Each player's latest good page with nothing but its visible season table."""
+    return PP.tokenized_latest_pages(_pages(spark, base_dir), wanted=SEASONS_ONLY)
+
+
 # -- crawl log -------------------------------------------------------------------------
 
 def fetch_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,31 +109,31 @@ def locate_season_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def season_table_headers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return PP.season_table_headers(_good(spark, base_dir))
+    return PP.season_table_headers(_seasons(spark, base_dir))
 
 
 def season_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return PP.season_rows(_good(spark, base_dir))
+    return PP.season_rows(_seasons(spark, base_dir))
 
 
 def non_career_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return PP.non_career_rows(_good(spark, base_dir))
+    return PP.non_career_rows(_seasons(spark, base_dir))
 
 
 def clean_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
-    return PP.clean_seasons(_good(spark, base_dir))
+    return PP.clean_seasons(_seasons(spark, base_dir))
 
 
 def recent_seasons(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
-    return PP.recent_seasons(_good(spark, base_dir), n)
+    return PP.recent_seasons(_seasons(spark, base_dir), n)
 
 
 def career_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return PP.career_totals(_good(spark, base_dir))
+    return PP.career_totals(_seasons(spark, base_dir))
 
 
 def per_game_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return PP.per_game_rates(PP.career_totals(_good(spark, base_dir)))
+    return PP.per_game_rates(PP.career_totals(_seasons(spark, base_dir)))
 
 
 def honors_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,7 +141,7 @@ def honors_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def success_label(spark: SparkSession, base_dir: str) -> DataFrame:
-    return PP.success_label(_good(spark, base_dir))
+    return PP.success_label(PP.tokenized_latest_pages(_pages(spark, base_dir), wanted=SEASONS_AND_HONORS))
 
 
 def player_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,7 +181,7 @@ def multi_table_av_games(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def season_trends(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RP.season_trends(PP.clean_seasons(_good(spark, base_dir)), _roster(spark, base_dir))
+    return RP.season_trends(PP.clean_seasons(_seasons(spark, base_dir)), _roster(spark, base_dir))
 
 
 def honors_by_season(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -187,15 +193,15 @@ def honors_mark_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def receiving_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return PP.receiving_share(_good(spark, base_dir))
+    return PP.receiving_share(_seasons(spark, base_dir))
 
 
 def team_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return PP.team_changes(_good(spark, base_dir))
+    return PP.team_changes(_seasons(spark, base_dir))
 
 
 def best_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
-    return PP.best_seasons(_good(spark, base_dir))
+    return PP.best_seasons(_seasons(spark, base_dir))
 
 
 def career_total_audit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -95,6 +95,8 @@ ROW = T.StructType(
         T.StructField("row_idx", T.IntegerType()),
         T.StructField("row_class", T.StringType()),
         T.StructField("cells", T.ArrayType(CELL)),
+        # First column of each cell; NULL where every cell has one column.
+        T.StructField("starts", T.ArrayType(T.LongType())),
     ]
 )
 TABLE = T.StructType(

@@ -3,7 +3,9 @@
 from pages_fixture import log_rows, page, season_row, season_table
 from pyspark.sql import functions as F
 
+from draftlens.functions import html_tokenizer
 from draftlens.functions.html_tokenizer import tokenize_page
+from draftlens.operators import html_tables as H
 from draftlens.operators import player_pages as PP
 from draftlens.sources.tables import read_roster_csv, write_csv
 
@@ -24,14 +26,50 @@ def test_a_span_in_a_season_row_moves_later_cells(spark):
     assert [(r.season, r.g, r.yds, r.av) for r in PP.season_rows(parsed).collect()] == [("2018", "10", "300", "5")]
 
 
-def test_an_impossible_span_fails_its_page_alone(spark):
-    bad = GOOD.replace('colspan="7"', 'colspan="99999999999"')
-    log = log_rows(spark, [{"player_id": "Badd0000", "fetch_id": 1, "html": bad}, {"player_id": "Good0000", "fetch_id": 2, "html": GOOD}])
+def test_no_span_loses_a_page_or_its_columns(spark):
+    # The upper header spans more columns than there are numbers; a leaf cell spans three million.
+    wide = GOOD.replace('colspan="7"', 'colspan="99999999999"')
+    late = GOOD.replace("<th>Tgt</th>", '<th colspan="3000000">Tgt</th>').replace("<td>9</td>", '<td colspan="3000000">9</td>')
+    pages = {"Wide0000": wide, "Late0000": late, "Good0000": GOOD}
+    log = log_rows(spark, [{"player_id": p, "fetch_id": i, "html": html} for i, (p, html) in enumerate(pages.items())])
+    parsed = PP.tokenized_latest_pages(log)
+    rows = {r.player_id: tuple(r)[1:] for r in PP.season_rows(parsed).collect()}
+    assert rows["Wide0000"] == rows["Good0000"] and rows["Late0000"][:5] == rows["Good0000"][:5]
+    assert rows["Late0000"][-1] == rows["Good0000"][-1] == "5"  # AV, by its name far to the right
+    assert rows["Late0000"][5:7] == ("9", "9")  # columns 9 and 11 lie within the wide cell
+    listed = PP.season_table_headers(parsed.filter("player_id = 'Late0000'"))
+    assert listed.groupBy("name").count().filter("name = 'Tgt'").first()["count"] == 3_000_000
+    assert listed.filter("name = 'AV'").first().col_idx == 3_000_013
+
+
+def test_a_page_that_cannot_be_read_fails_alone(spark, monkeypatch):
+    def tokenize(html, **wanted):
+        result = tokenize_page(html, **wanted)
+        if "bad" in html:
+            result["tables"][0]["table_idx"] = 1 << 40  # fits no column
+        return result
+
+    monkeypatch.setattr(html_tokenizer, "tokenize_page", tokenize)
+    log = log_rows(spark, [{"player_id": "Badd0000", "fetch_id": 1, "html": GOOD + "bad"}, {"player_id": "Good0000", "fetch_id": 2, "html": GOOD}])
     parsed = PP.tokenized_latest_pages(log)
     assert {r.player_id: r.parse_error is None for r in parsed.collect()} == {"Badd0000": False, "Good0000": True}
     assert [r.player_id for r in PP.table_catalog(parsed).collect()] == ["Good0000"]
 
 
+def test_only_wanted_facts_are_collected(spark):
+    hidden = f"<!-- {season_table([season_row('2019', 1, 2, 3, 4, 5)])} --><!-- 2x Recognition --><!-- ad -->"
+    html = page(hidden + '<table id="games"><tr><td>1</td></tr></table>' + season_table([season_row("2018", 10, 20, 300, 3, 5)]))
+    log = log_rows(spark, [{"player_id": "Good0000", "fetch_id": 1, "html": html}])
+    whole = PP.tokenized_latest_pages(log)
+    seasons = PP.tokenized_latest_pages(log, wanted=H.SEASONS_ONLY)
+    row = seasons.first()
+    assert [t.table_id for t in row.tables] == ["receiving_and_rushing"] and row.comments == row.meta_paras == []
+    assert PP.career_totals(seasons).collect() == PP.career_totals(whole).collect()
+    honors = PP.tokenized_latest_pages(log, wanted=H.SEASONS_AND_HONORS)
+    assert [(c.comment_idx, c.text) for c in honors.first().comments] == [(2, "2x Recognition")]
+    assert PP.honors_from_pages(honors).collect() == PP.honors_from_pages(whole).collect()
+
+
 def test_only_its_own_end_tag_closes_a_table():
     assert tokenize_page('<div><table id="x"><tr><td>1</div>')["tables"] == []
     tables = tokenize_page('<div><table id="x"><tr><td>1</div><td>2</table></div><table id="y"></table>')["tables"]
