@@ -21,6 +21,9 @@ from array import array
 _WORDS = re.compile(r"\s*\S+|\s+\Z")
 # Python counts these control characters as white space, tokenizers do not.
 _MARKS = ".,;:!?#$%&*)]}\"-"
+# Byte-level vocabularies write each byte as a character: itself if it is visible, else the next from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
@@ -55,8 +58,8 @@ class WordEncoder:
         """The pieces of ``text`` that can be encoded apart; joined they give it back."""
         if any(c in text for c in _SEPARATORS):
             return [text]
-        if " ".join(text.split()) == text:  # single spaces only, which are quicker to find
-            return text.replace(" ", "\x1f ").split("\x1f") if text else []
+        if " ".join(text.split()) == text.replace("\n", " "):  # no two in a row, which is quicker to split
+            return text.replace(" ", "\x1f ").replace("\n", "\x1f\n").split("\x1f") if text else []
         return _WORDS.findall(text)
 
     def _keys(self, text: str) -> list[str]:
@@ -83,10 +86,15 @@ class WordEncoder:
         kept = {word: older[word] for word in new if word in older}
         known.update(kept)
         new = new.difference(kept)
-        # A single word in plain letters needs no normalising or splitting, only merging.
-        letters = [w for w in new if w.isascii() and (w[1:] if w[:1] == " " else w).isalpha()]
+        # A single word in Latin letters needs no normalising or splitting, only merging.
+        letters = [
+            w for w in new
+            if (w[1:] if w[:1] == " " else w).isalpha() and max(w) < "\u0250" and not (self._folds and w != w.lower())
+        ]
         merge = self._tokenizer.model.tokenize
-        known.update([(w, array("I", [t.id for t in merge(w.replace(" ", "\u0120"))]).tobytes()) for w in letters])
+        for word in letters:
+            as_bytes = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            known[word] = array("I", [t.id for t in merge(as_bytes)]).tobytes()
         rest = list(new.difference(letters))
         encoded = self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)
         known.update(zip(rest, [array("I", e.ids).tobytes() for e in encoded]))
