@@ -4,9 +4,10 @@ from datetime import datetime
 
 import pytest
 from pages_fixture import log_rows, page, roster_rows, season_row, season_table
+from pyspark.sql import functions as F
 
 from draftlens import schemas
-from draftlens.operators import reports
+from draftlens.operators import player_pages, reports
 from draftlens.plans import jobs
 
 META = '<div id="meta"><p><strong>G</strong>: 41</p>\n<p><strong>AV</strong>: 33</p></div>'
@@ -127,3 +128,63 @@ def test_coverage_shares_without_gathering_all_notes(spark):
     assert counts == {**{f"error {i}": (3, 0.003, 2) for i in range(300)}, None: (100, 0.1, 100)}
     # A window without a key would put all notes into one task.
     assert "Window" not in found._jdf.queryExecution().toString()
+
+
+def test_season_rows_of_a_career(spark, base):
+    recent = jobs.recent_seasons(spark, base, 2).orderBy("player_id", "recency").collect()
+    assert [tuple(r) for r in recent] == [
+        ("Slow0000", 1, 2021, 10, 45, 549, 3, 2),
+        ("Star0000", 1, 2020, 10, 60, 900, 4, 9), ("Star0000", 2, 2018, 16, 80, 1200, 8, 12)]
+    assert {(r.player_id, r.season) for r in jobs.recent_seasons(spark, base, 1).collect()} == {("Slow0000", 2021), ("Star0000", 2020)}
+    published = jobs.published_career_row(spark, base).collect()
+    assert sorted(map(tuple, published)) == [("Star0000", source, 38, 200, 3000, 15, 30) for source in ("first_career", "last_row")]
+    body = [season_row(s, 1, 2, 3, 4, 5) for s in ("2018", "Career", "career", "", "Career ")]
+    log = log_rows(spark, [{"player_id": "Sums0000", "fetch_id": 1, "html": page(season_table(body))}])
+    left = player_pages.non_career_rows(player_pages.tokenized_latest_pages(log)).orderBy("row_idx").collect()
+    assert [(r.row_idx, r.season) for r in left] == [(0, "2018"), (2, "career"), (3, "")]
+    first, last = player_pages.published_career_row(player_pages.tokenized_latest_pages(log)).orderBy("source").collect()
+    assert (first.source, last.source, last.av) == ("first_career", "last_row", 5)
+
+
+def test_profiles_join_their_picks(spark, base):
+    columns = ["career_av", "games_played", "receptions", "rec_per_game", "pro_bowls", "all_pros", "successful"]
+    star = (21, 26, 140, 5.38, 2, 1, True)
+    assert rows(jobs.player_profile(spark, base), *columns) == {
+        "Star0000": star, "Slow0000": (2, 10, 45, 4.5, 0, 0, True), "Rate0000": (None,) * 7, "Gone0000": (None,) * 7}
+    joined = rows(jobs.draft_with_profiles(spark, base), "player", "pick", "round", *columns)
+    assert joined == {
+        "Star0000": ("Sam Star", 3, 1, *star), "NewwNe00": ("Ned New", 40, 2, *(None,) * 7), "": ("No Id", 200, 7, *(None,) * 7)}
+
+
+def test_totals_from_several_tables(spark):
+    def stats(table_id, stat, *values):
+        cells = "".join(f'<tr><td data-stat="{stat}">{v}</td><td data-stat="x">9</td></tr>' for v in values)
+        return f'<table id="{table_id}"><thead><tr><th data-stat="{stat}">70</th></tr></thead><tbody>{cells}</tbody></table>'
+
+    av, games, snaps = stats("av", "av", 5, "", "x", 7), stats("games", "g", 16, "1,002"), stats("snap_counts", "g", 3)
+    pages = {"Both0000": f"<!-- {av} -->{snaps}{games}", "Snap0000": snaps, "None0000": "<p>nothing</p>"}
+    log = log_rows(spark, [{"player_id": p, "fetch_id": i, "html": page(html)} for i, (p, html) in enumerate(pages.items())])
+    found = player_pages.multi_table_av_games(player_pages.tokenized_latest_pages(log))
+    assert rows(found, "career_av", "games_played", "av_source", "games_source") == {
+        "Both0000": (12, 1018, "av", "games"), "Snap0000": (None, 3, None, "snap_counts"), "None0000": (None,) * 4}
+
+
+def test_comment_dumps(spark, base, tmp_path):
+    dumps = jobs.dump_comments(spark, base).orderBy("comment_idx").collect()
+    assert [(r.player_id, r.comment_idx, r.has_table_id) for r in dumps] == [("Star0000", 1, False), ("Star0000", 2, True)]
+    assert dumps[0].block == "\n\n--- Comment 1 ---\n\nRecognition: 2x Pro Bowl, 1x All-Pro\n\n--- End Comment ---\n\n"
+    player_pages.write_comment_dumps(jobs.dump_comments(spark, base), str(tmp_path / "dumps"))
+    (written,) = (tmp_path / "dumps" / "player_id=Star0000").glob("*.txt")
+    assert written.read_text() == dumps[0].block + dumps[1].block
+
+
+def test_best_of_each_class(spark):
+    schema = "league string, year int, player_id string, player string, career_av long"
+    scored = [("a", 2015, f"P{i}", f"n{i}", i % 4) for i in range(8)] + [("a", 2015, "P0", "again", 9), ("a", 2016, "P9", "x", 1)]
+    other = [("a", 2015, "", "no id", 99), (None, 2015, "Q", "no league", 99), ("a", None, "Q", "no year", 99)]
+    enriched = spark.createDataFrame(scored + other, schema)
+    zeros = ["games_played", "receptions", "receiving_yards", "receiving_tds", "rec_per_game", "yards_per_game", "td_per_game", "pro_bowls", "all_pros"]
+    enriched = enriched.withColumns({c: F.lit(0).cast("long") for c in zeros} | {"opoy": F.lit(False)})
+    best = reports.top_performers_by_class(enriched, 4).orderBy("year", "rank").collect()
+    assert [(r.year, r.rank, r.player_id, r.player) for r in best] == [
+        (2015, 1, "P0", "again"), (2015, 2, "P3", "n3"), (2015, 3, "P7", "n7"), (2015, 4, "P2", "n2"), (2016, 1, "P9", "x")]
