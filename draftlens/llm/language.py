@@ -13,7 +13,6 @@ therefore rejected when its lead is well below that of nearly all known whole te
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -34,10 +33,14 @@ LEAST_SHARE, ODD_TEXTS = 0.6, 0.01
 UNKNOWN = "und"
 SLICE = 1 << 20
 
-_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS_ONLY = bytes(b if chr(b).isalpha() or b >= 128 else 32 for b in range(256))
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; number signs such as a half or a Roman eight are not."""
+    return any(map(str.isalpha, text))
+
+
 def subword_buckets(text: str) -> Iterator[np.ndarray]:
     """Buckets of all runs of three and four bytes, slice by slice; other than letters is space."""
     data = np.frombuffer(b" " + text.lower().encode("utf-8", "replace").translate(_LETTERS_ONLY) + b" ", np.uint8)
@@ -74,7 +77,7 @@ class LanguageModel:
 
         ``und`` and zeros for a text without letters.
         """
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not has_letter(text):
             return UNKNOWN, 0.0, 0.0
         scores = self.scores(text)
         return self.languages[int(scores.argmax())], float(_softmax(scores / self.temperature).max()), float(scores.max() - scores.mean())
@@ -100,7 +103,7 @@ def train_language_model(texts: list[str], languages: list[str], epochs: int = 5
     rows = []
     for text, language in zip(texts, languages):
         found = list(subword_buckets(text))
-        if found and _LETTER.search(text):
+        if found and has_letter(text):
             buckets, counts = np.unique(np.concatenate(found), return_counts=True)
             rows.append((buckets, (counts / counts.sum()).astype(np.float32), names.index(language)))
     order = rng.permutation(len(rows))

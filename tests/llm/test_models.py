@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from draftlens.llm import language, main_text, nearest, quality
+from draftlens.llm import language, main_text, nearest, quality, word_hashes
 from draftlens.llm.html_blocks import leaf_blocks
 
 WORDS = {"aa": "lorem ipsum dolor sit amet", "bb": "zwölf größte straßen führen über", "cc": "който която който което всички"}
@@ -172,3 +172,16 @@ def test_a_head_without_end_tag_hides_no_text(start):
     html = f"<html><head><meta charset=utf-8>\n<title>t</title><noscript><img></noscript><script>x</script>\n{start}a <i>b</i><p>c"
     blocks = leaf_blocks(html)
     assert [b.text for b in blocks] == ["a b", "c"] and not any("head" in b.path for b in blocks)
+
+
+def test_number_signs_are_no_letters():
+    assert not any(map(language.has_letter, ["", "½", "² ①", "Ⅷ 12", "_ -"])) and language.has_letter("12 é")
+
+
+def test_word_pairs_do_not_depend_on_slices(monkeypatch):
+    text = "One two  three\nfour fünf " * 40 + "x" * 90 + " end"
+    whole = sorted(np.concatenate(list(word_hashes.ngram_buckets(text, 20))).tolist())
+    monkeypatch.setattr(word_hashes, "SLICE", 7)
+    assert len(whole) == 2 * len(text.split()) - 1
+    assert sorted(np.concatenate(list(word_hashes.ngram_buckets(text, 20))).tolist()) == whole
+    assert list(word_hashes.ngram_buckets(None, 20)) == []
