@@ -3,7 +3,8 @@
 1. Each task turns its documents into blocks: the block's distinct words with their counts, and the
    text as numbers into that list. Word counts are summed, and words frequent enough to be part of
    a phrase get global ids. Each block is sent the ids of its own words only.
-2. A run of words becomes one packed number of four word ids. An invertible permutation spreads
+2. Pairs of words are counted first, then runs of three and four in which every pair is frequent.
+   A run becomes one packed number of four word ids. An invertible permutation spreads
    these numbers evenly, so that their leading bits, the quotient, can name the filter and the place
    in it, and only the remainder is stored beside the count. Nothing is lost: quotient and remainder
    give the word ids back. Each block's filters are sorted, and filters of the same quotients are
@@ -25,11 +26,10 @@ from draftlens.llm.corpus import map_batches, read_columns, shuffle_partitions
 from draftlens.sources.tables import shared_dir
 
 MIN_COUNT, TOP = 30, 2000
-MAX_WORDS = 4
 BLOCK_WORDS = 1 << 22  # words of text in a block
 BLOCK_BYTES = 1 << 26  # bytes of distinct words in a block
 SLICE = 1 << 20
-FILTER_RUNS = 1 << 22  # runs of words for which one more filter is made
+FILTER_RUNS = 1 << 21  # runs of words for which one more filter is made
 
 _ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", b"." * 10)
 
@@ -190,28 +190,56 @@ def read_filter(row: dict, number: int, bits: int, named: int) -> tuple[np.ndarr
     return high, ends & np.uint64((1 << bits) - 1), _from_planes(row["counts"], n)
 
 
-def word_runs(ids: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """All runs of two to MAX_WORDS ids without a zero, packed into two halves of two ids each."""
-    shift, highs, lows = np.uint64(bits // 2), [], []
-    ids = np.concatenate([ids, np.zeros(MAX_WORDS, np.uint64)])
-    end = len(ids) - MAX_WORDS
-    first, second, third, fourth = (ids[i:end + i] for i in range(MAX_WORDS))
-    whole = np.flatnonzero((first > 0) & (second > 0))
-    nothing = np.zeros(1, np.uint64)
-    for n, nexts in ((2, (nothing, nothing)), (3, (third, nothing)), (4, (third, fourth))):
-        if n > 2:
-            whole = whole[nexts[n - 3][whole] > 0]
-        c, d = (x[whole] if len(x) > 1 else np.zeros(len(whole), np.uint64) for x in nexts)
-        highs.append(first[whole] << shift | second[whole])
-        lows.append(c << shift | d)
-    return np.concatenate(highs), np.concatenate(lows)
-
-
-def phrase_counts(blocks: DataFrame, bits: int, named: int, min_count: int) -> DataFrame:
+def word_pairs(ids: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """All neighbouring ids without a zero, packed into the first of two halves of two ids each."""
+    pairs = (ids[:-1] << np.uint64(bits // 2) | ids[1:])[(ids[:-1] > 0) & (ids[1:] > 0)]
+    return pairs, np.zeros(len(pairs), np.uint64)
+
+
+def longer_runs(ids: np.ndarray, bits: int, likely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of three and four ids in which every pair may be frequent, packed likewise."""
+    pairs = ids[:-1] << np.uint64(bits // 2) | ids[1:]
+    place = _mixed(pairs, (8 * len(likely)).bit_length() - 1)
+    good = (ids[:-1] > 0) & (ids[1:] > 0) & ((likely[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0)
+    three = np.flatnonzero(good[:-1] & good[1:])
+    four = np.flatnonzero(good[:-2] & good[1:-1] & good[2:])
+    return np.concatenate([pairs[three], pairs[four]]), np.concatenate([ids[three + 2] << np.uint64(bits // 2), pairs[four + 2]])
+
+
+def likely_pairs(pairs: DataFrame, bits: int) -> DataFrame:
+    """One row, ``likely``: a bit set for each frequent pair of ids, by its hash.
+
+    With 16 bits a pair few others pass. It has at most 8 MB: with very many pairs more runs pass,
+    which are then counted in vain, and the result is the same.
+    """
+    size = min(max((16 * pairs.count()).bit_length(), 10), 26)
+
+    def places(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            first, second = (batch.column(c).to_numpy().astype(np.uint64) for c in ("first", "second"))
+            place = _mixed(first << np.uint64(bits // 2) | second, size)
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(place).astype(np.int64))], names=["place"])
+
+    def gather(batches):
+        import pyarrow as pa
+
+        likely = np.zeros(1 << size, np.uint8)
+        for batch in batches:
+            likely[batch.column("place").to_numpy()] = 1
+        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(likely, bitorder="little").tobytes()], pa.binary())], names=["likely"])
+
+    found = map_batches(pairs.select(F.col("ids")[0].alias("first"), F.col("ids")[1].alias("second")), places, "place long")
+    return map_batches(found.distinct().coalesce(1), gather, "likely binary")
+
+
+def run_counts(blocks: DataFrame, bits: int, named: int, min_count: int) -> DataFrame:
     """Runs of words found at least ``min_count`` times: lang, ids (array), a.
 
-    ``blocks`` has lang, n, codes and ids, the (code, id) of its numbered words. Two word ids take
-    ``bits`` bits, and the first ``named`` bits of a permuted number name its filter.
+    ``blocks`` has lang, n, codes and ids, the (code, id) of its numbered words. Pairs are counted, or
+    longer runs where there is a column ``likely`` too. Two word ids take ``bits`` bits, and the first
+    ``named`` bits of a permuted number name its filter.
     """
 
     def count_runs(batches):
@@ -219,19 +247,24 @@ def phrase_counts(blocks: DataFrame, bits: int, named: int, min_count: int) -> D
 
         for batch in batches:
             for i in range(batch.num_rows):
-                codes = _from_planes(batch.column("codes")[i].as_py(), batch.column("n")[i].as_py()).astype(np.int64)
+                codes = _from_planes(batch.column("codes")[i].as_py(), batch.column("n")[i].as_py()).astype(np.uint32)
                 known = batch.column("ids")[i].values
-                ids = np.zeros(codes.max(initial=0) + 1, np.uint64)
+                ids = np.zeros(int(codes.max(initial=0)) + 1, np.uint64)
                 ids[known.field("code").to_numpy()] = known.field("id").to_numpy()
-                high, low = permuted(*word_runs(ids[codes], bits), bits)
+                ids = ids[codes]
+                if "likely" in batch.schema.names:
+                    runs = longer_runs(ids, bits, np.frombuffer(batch.column("likely")[i].as_py(), np.uint8))
+                else:
+                    runs = word_pairs(ids, bits)
+                del codes, ids
+                high, low = permuted(*runs, bits)
                 high, low, counts = summed(high, low, np.ones(len(high), np.uint64))
                 numbers = (high >> np.uint64(bits - named)).astype(np.int64)
                 cuts = np.concatenate([[0], np.flatnonzero(np.diff(numbers)) + 1, [len(numbers)]])
-                rows = [
-                    {"lang": batch.column("lang")[i].as_py(), "filter": int(numbers[a])} | stored_filter(high[a:b], low[a:b], counts[a:b], bits, named)
-                    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()) if b > a
-                ]
-                yield pa.RecordBatch.from_pylist(rows, schema)
+                for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                    if b > a:
+                        row = stored_filter(high[a:b], low[a:b], counts[a:b], bits, named)
+                        yield pa.RecordBatch.from_pylist([{"lang": batch.column("lang")[i].as_py(), "filter": int(numbers[a])} | row], schema)
 
     def merge(batches):
         import pyarrow as pa
@@ -249,7 +282,8 @@ def phrase_counts(blocks: DataFrame, bits: int, named: int, min_count: int) -> D
 
         key, parts, waiting = None, [], 0
         for batch in batches:  # sorted by language and filter
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
                 if key != (row["lang"], row["filter"]):
                     if parts:
                         yield frequent(key, parts)
@@ -325,12 +359,15 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     known = numbered_words(totals.filter(F.col("a") >= min_count)).checkpoint()
     size = known.agg(F.max("id"), F.sum("a")).first()
     bits = 2 * max((size[0] or 1).bit_length(), 2)
-    named = min((MAX_WORDS * (size[1] or 0) // FILTER_RUNS).bit_length(), bits)
-    ids = words.join(known.select("lang", "word", "id"), ["lang", "word"]).groupBy("block").agg(
-        F.collect_list(F.struct("code", "id")).alias("ids")
+    named = min(((size[1] or 0) // FILTER_RUNS).bit_length(), bits)
+    # Every word of a block is looked up; rare ones have no id and are left out of the list.
+    ids = words.join(known.select("lang", "word", "id"), ["lang", "word"], "left").groupBy("block").agg(
+        F.collect_list(F.when(F.col("id").isNotNull(), F.struct("code", "id"))).alias("ids")
     )
-    found = phrase_counts(blocks.select("block", "lang", "n", "codes").join(ids, "block"), bits, named, min_count)
-    counts = found.unionByName(known.select("lang", F.array("id").alias("ids"), "a")).checkpoint()
+    numbered = blocks.select("block", "lang", "n", "codes").join(ids, "block").checkpoint()
+    pairs = run_counts(numbered, bits, named, min_count).checkpoint()
+    longer = run_counts(numbered.withColumn("likely", likely_pairs(pairs, bits).scalar()), bits, named, min_count)
+    counts = pairs.unionByName(longer).unionByName(known.select("lang", F.array("id").alias("ids"), "a")).checkpoint()
 
     phrases = scored_phrases(counts).checkpoint()
     spelled = (
