@@ -366,7 +366,8 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     )
     numbered = blocks.select("block", "lang", "n", "codes").join(ids, "block").checkpoint()
     pairs = run_counts(numbered, bits, named, min_count).checkpoint()
-    longer = run_counts(numbered.withColumn("likely", likely_pairs(pairs, bits).scalar()), bits, named, min_count)
+    likely = F.coalesce(likely_pairs(pairs, bits).scalar(), F.lit(bytearray(1)))  # none without any pairs
+    longer = run_counts(numbered.withColumn("likely", likely), bits, named, min_count)
     counts = pairs.unionByName(longer).unionByName(known.select("lang", F.array("id").alias("ids"), "a")).checkpoint()
 
     phrases = scored_phrases(counts).checkpoint()
