@@ -8,7 +8,8 @@
 * ``roster_validation`` writes ``OUTPUT_clean`` and ``OUTPUT_quarantine`` beside the reasons;
 * any job saves its result as a numbered version with ``--snapshots DIR``; ``merge_draft_into_roster``
   always does, by default under ``OUTPUT_versions``;
-* ``refresh_roster --set work_dir=DIR`` resumes an interrupted refresh;
+* enrichment jobs, ``score_success`` and ``refresh_roster`` save finished players under
+  ``OUTPUT_progress`` (or ``--set work_dir=DIR``); the same command resumes an interrupted run;
 * the stream jobs keep their checkpoint and state under ``--state DIR``, so a later run
   with the same folder resumes where the previous one stopped.
 
@@ -61,6 +62,8 @@ def main(argv=None) -> None:
     ap.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     args = ap.parse_args(argv)
     params = job_parameters(getattr(jobs, args.job), args.set)
+    if "work_dir" in inspect.signature(getattr(jobs, args.job)).parameters:
+        params.setdefault("work_dir", args.output.rstrip("/") + "_progress")
     if _inside(args.output, args.input):
         raise SystemExit("the output must not be inside an input")
 

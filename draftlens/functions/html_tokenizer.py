@@ -5,7 +5,7 @@ standard-library ``html.parser`` and emits flat, ordered facts about it:
 
 * every comment (numbered from 1 in document order, outer white space stripped);
 * every complete table, visible or inside a comment, with its rows and cells;
-* the text nodes and ``<strong>`` label paragraphs of the first ``id="meta"`` element, and
+* the text nodes, paragraph texts and ``<strong>`` label paragraphs of the first ``id="meta"`` element, and
   for each ``<strong>`` there the text of its parent's last child and of the parent's
   next sibling (the other places a label's value can sit);
 * for the first ``div`` of each id, the first comment inside it (wrapper comments);
@@ -82,6 +82,7 @@ class _Tokenizer(HTMLParser):
         self.meta_open = False
         self.meta_nodes = []
         self.meta_paras = []
+        self.meta_lines = []
         self.para = None
         self.div_seen = set()
         self.wrappers = []
@@ -150,12 +151,13 @@ class _Tokenizer(HTMLParser):
             self.meta_open = False
         elif kind == "para":
             para = el.ref
+            text = "".join(para["parts"])
+            self.meta_lines.append(text.strip())
             if para["strong"] is not None:
                 label = "".join(para["strong"]).strip()
                 if label.endswith(":"):
                     label = label[:-1]
                 label = label.strip()
-                text = "".join(para["parts"])
                 value = text.replace("".join(para["strong"]), "", 1).strip()
                 value = value.lstrip(":").strip()
                 self.meta_paras.append(
@@ -379,6 +381,7 @@ def tokenize_page(html, table_ids=None, commented=True, needles=None, meta=True)
         "meta_found": tok.meta_found,
         "meta_nodes": tok.meta_nodes if tok.meta_found else None,
         "meta_paras": tok.meta_paras,
+        "meta_lines": tok.meta_lines,
         "wrappers": tok.wrappers,
         "year_ids": tok.year_ids,
         "meta_strongs": _strong_lookups(tok.meta_strongs),

@@ -22,6 +22,7 @@ _EMPTY = {
     "meta_found": None,
     "meta_nodes": None,
     "meta_paras": None,
+    "meta_lines": None,
     "wrappers": None,
     "year_ids": None,
     "meta_strongs": None,
@@ -32,7 +33,7 @@ _EMPTY = {
 def _unreadable(exc):
     """Empty facts of a page that raised ``exc``."""
     return _EMPTY | {
-        "comments": [], "tables": [], "meta_found": False, "meta_paras": [], "wrappers": [], "year_ids": [],
+        "comments": [], "tables": [], "meta_found": False, "meta_paras": [], "meta_lines": [], "wrappers": [], "year_ids": [],
         "meta_strongs": [], "parse_error": f"{type(exc).__name__}: {exc}",
     }
 

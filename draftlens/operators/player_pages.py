@@ -369,6 +369,14 @@ def meta_labels(parsed: DataFrame) -> DataFrame:
     return parsed.select("player_id", F.inline("meta_paras"))
 
 
+def body_size() -> list[Column]:
+    """``height_in`` and ``weight_lb`` from the first meta paragraph that begins like '6-4, 188lb'."""
+    form = r"(?U)^([0-9]+)-([0-9]+),\s*([0-9]+)lb"
+    line = H.first(F.filter("meta_lines", lambda t: t.rlike(form)))
+    feet, inches, pounds = [F.regexp_extract(line, form, i).try_cast("int") for i in (1, 2, 3)]
+    return [(feet * 12 + inches).alias("height_in"), pounds.alias("weight_lb")]
+
+
 def meta_regex_stats(parsed: DataFrame) -> DataFrame:
     text = H.meta_text("")
     # (?d): only \n ends a line, as in the patterns' original regex dialect.

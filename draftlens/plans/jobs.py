@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from draftlens.operators import draft as D
 from draftlens.operators import draft_classes as DC
 from draftlens.operators import enrich as E
+from draftlens.operators import model as M
 from draftlens.operators import player_pages as PP
 from draftlens.operators import refresh as RF
 from draftlens.operators import reports as RP
 from draftlens.operators import roster as R
 from draftlens.operators.html_tables import SEASONS_AND_HONORS, SEASONS_ONLY
-from draftlens.operators.model import draft_success_model as _draft_success_model
 from draftlens.sources import pages as P
 from draftlens.sources import versions as V
 from draftlens.sources.tables import (
@@ -252,40 +252,46 @@ def score_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- enrichment -----------------------------------------------------------------------------
 
-def enrich_profiles_full(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.enrich_profiles_full(_roster(spark, base_dir), _pages(spark, base_dir))
+def _with_progress(job, spark, base_dir, work_dir):
+    """``job`` on roster and player pages; with a ``work_dir`` it saves finished players there and can be resumed."""
+    roster, pages = _roster(spark, base_dir), _pages(spark, base_dir)
+    return RF.in_saved_groups(job, roster, pages, work_dir) if work_dir else job(roster, pages)
+
 
+def enrich_profiles_full(spark: SparkSession, base_dir: str, work_dir: str = "") -> DataFrame:
+    return _with_progress(E.enrich_profiles_full, spark, base_dir, work_dir)
 
-def enrich_av_games_basic(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.enrich_av_games_basic(_roster(spark, base_dir), _pages(spark, base_dir))
+
+def enrich_av_games_basic(spark: SparkSession, base_dir: str, work_dir: str = "") -> DataFrame:
+    return _with_progress(E.enrich_av_games_basic, spark, base_dir, work_dir)
 
 
 def enrich_av_games_resumable(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.enrich_av_games_resumable(_roster(spark, base_dir), _pages(spark, base_dir))
 
 
-def enrich_av_games_smart(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.enrich_av_games_smart(_roster(spark, base_dir), _pages(spark, base_dir))
+def enrich_av_games_smart(spark: SparkSession, base_dir: str, work_dir: str = "") -> DataFrame:
+    return _with_progress(E.enrich_av_games_smart, spark, base_dir, work_dir)
 
 
-def enrich_av_games_safe(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.enrich_av_games_safe(_roster(spark, base_dir), _pages(spark, base_dir))
+def enrich_av_games_safe(spark: SparkSession, base_dir: str, work_dir: str = "") -> DataFrame:
+    return _with_progress(E.enrich_av_games_safe, spark, base_dir, work_dir)
 
 
-def enrich_career_honors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.enrich_career_honors(_roster(spark, base_dir), _pages(spark, base_dir))
+def enrich_career_honors(spark: SparkSession, base_dir: str, work_dir: str = "") -> DataFrame:
+    return _with_progress(E.enrich_career_honors, spark, base_dir, work_dir)
 
 
-def enrich_career_honors_lower(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.enrich_career_honors_lower(_roster(spark, base_dir), _pages(spark, base_dir))
+def enrich_career_honors_lower(spark: SparkSession, base_dir: str, work_dir: str = "") -> DataFrame:
+    return _with_progress(E.enrich_career_honors_lower, spark, base_dir, work_dir)
 
 
 def enrich_from_meta(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.enrich_from_meta(_roster(spark, base_dir), _pages(spark, base_dir))
 
 
-def score_success(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.score_success(_roster(spark, base_dir), _pages(spark, base_dir))
+def score_success(spark: SparkSession, base_dir: str, work_dir: str = "") -> DataFrame:
+    return _with_progress(E.score_success, spark, base_dir, work_dir)
 
 
 def honors_source_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -401,6 +407,11 @@ def career_years(spark: SparkSession, base_dir: str) -> DataFrame:
     return DC.career_years(*_class_pages(spark, base_dir))
 
 
+def career_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    draft = D.build_draft_table(_drafts(spark, base_dir), 2010, 2024)
+    return DC.career_survival(*_class_pages(spark, base_dir), D.one_draft_row_per_player(draft).select("player_id", "round"))
+
+
 def class_pace(spark: SparkSession, base_dir: str) -> DataFrame:
     return DC.class_pace(*_class_pages(spark, base_dir))
 
@@ -448,8 +459,33 @@ def draft_with_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def draft_day_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.draft_day_facts(D.draft_day_picks(_drafts(spark, base_dir)), _good(spark, base_dir))
+
+
+def _first_year_facts(spark, base_dir):
+    return M.first_year_facts(_roster(spark, base_dir), D.draft_day_picks(_drafts(spark, base_dir)), _good(spark, base_dir))
+
+
 def draft_success_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _draft_success_model(_enriched(spark, base_dir), _good(spark, base_dir))
+    return M.draft_success_model(_first_year_facts(spark, base_dir))
+
+
+def _saved_backtest(spark, base_dir, save_to):
+    """Writes the predictions for past classes and the report on them; returns the folder."""
+    folder = save_to or shared_dir(spark, "backtest")
+    M.model_backtest(_first_year_facts(spark, base_dir)).write.parquet(f"{folder}/predictions")
+    M.backtest_by_class(spark.read.parquet(f"{folder}/predictions")).write.parquet(f"{folder}/by-class")
+    return folder
+
+
+def model_backtest(spark: SparkSession, base_dir: str, save_to: str = "") -> DataFrame:
+    """Predictions for past classes; the report on each class is saved beside them."""
+    return spark.read.parquet(f"{_saved_backtest(spark, base_dir, save_to)}/predictions")
+
+
+def backtest_by_class(spark: SparkSession, base_dir: str, save_to: str = "") -> DataFrame:
+    return spark.read.parquet(f"{_saved_backtest(spark, base_dir, save_to)}/by-class")
 
 
 # -- streams ------------------------------------------------------------------------------------

@@ -137,6 +137,7 @@ PARSED_FIELDS = [
     T.StructField("meta_found", T.BooleanType()),
     T.StructField("meta_nodes", T.ArrayType(T.StringType())),
     T.StructField("meta_paras", T.ArrayType(META_PARA)),
+    T.StructField("meta_lines", T.ArrayType(T.StringType())),
     T.StructField("wrappers", T.ArrayType(WRAPPER)),
     T.StructField("year_ids", T.ArrayType(T.StringType())),
     T.StructField("meta_strongs", T.ArrayType(META_STRONG)),

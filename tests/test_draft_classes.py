@@ -83,7 +83,7 @@ def test_refresh_resumes_from_saved_steps(spark, roster, log, tmp_path):
     first = refresh_roster(roster, drafts, log, work, parts=2)
     expected = rows(E.enrich_profiles_full(roster, log))
     assert rows(first.drop("is_new", "performance_score")) == expected
-    again = refresh_roster(roster, drafts, log.limit(0), work, parts=2)
+    again = refresh_roster(roster, drafts, log.withColumn("html", F.lit("")), work, parts=2)
     assert rows(again) == rows(first)
 
 
