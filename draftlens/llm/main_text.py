@@ -19,17 +19,20 @@ from draftlens.llm.corpus import map_batches
 from draftlens.llm.html_blocks import Block, leaf_blocks
 
 TRAINING_PAGES = 2000  # labelled pages, at most
+NAME_START = 6  # characters of an ancestor's name, with the dot before a class, id or role
 
 
 def block_features(block: Block) -> list[str]:
     words = block.text.split()
     size = min(int(math.log2(len(words) + 1)), 8)
     linked = round(4 * block.linked / len(block.text))
-    tag = next((name for name in reversed(block.path) if name[0] != "."), "")
+    tag = block.element.tag
     return [
         "any", f"words={size}", f"linked={linked}", f"tag={tag}", f"end={block.text[-1] in '.!?:…”\"'}",
         f"sign={block.text[0] in '©®™|»›•'}", f"tag+words={tag},{size}",
-        *{f"in={name}" for name in block.path if name not in ("html", "body")},
+        f"place={block.place}", f"place+words={block.place},{size}", f"place+linked={block.place},{linked}",
+        # Sites join and vary the words of a name (comments, commentlist), so its start counts.
+        *{f"in={name[:NAME_START]}" for name in block.path if name not in ("html", "body")},
     ]
 
 

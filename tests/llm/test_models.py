@@ -146,6 +146,21 @@ def test_main_text_of_new_pages(spark):
     assert {r.page_id: (r.text, r.n_chars) for r in found.collect()} == {1: ("", 0), 2: ("", 0), 3: (new[0][1], len(new[0][1]))}
 
 
+def test_main_text_on_sites_with_unknown_names():
+    """Made-up pages whose class names say nothing: what stands where decides, not how it is called."""
+    rng = np.random.default_rng(8)
+
+    def page(*names):
+        html, text = made_page(rng, f"div class={names[0]}")
+        html = html.replace("div class='comments'", f"ol class={names[1]}><li").replace("</div><footer>", f"</ol><div id={names[2]}>")
+        return html, text
+
+    names = ["".join(rng.choice(list("bcdfgklm"), 7)) for _ in range(300)]
+    model = main_text.train_block_field([page(*names[i:i + 3]) for i in range(0, 300, 3)])
+    new = [page("primary", "commentlist", "colophon") for _ in range(40)]
+    assert np.mean([model.main_text(html) == text for html, text in new]) >= 0.9
+
+
 def test_viterbi_equals_the_best_of_all_labellings():
     rng = np.random.default_rng(7)
     blocks = leaf_blocks("<h1>One two</h1><p>Three</p><div class=ad>Buy</div><p>Four five six.</p><li>a")
@@ -167,6 +182,25 @@ def test_leaf_blocks_of_broken_pages():
     assert leaf_blocks(None) == leaf_blocks("<script>x") == []
 
 
+def test_rows_without_end_tags_do_not_nest():
+    html = "<table>" + "<tr><td>a<td><p>b" * 50_000 + "<tr><td><ul><li>c<li>d<table><tr><td>e</table>f</ul><td>g</table>h"
+    blocks = leaf_blocks(html)
+    assert [b.text for b in blocks] == ["a", "b"] * 50_000 + list("cdefgh")
+    depth = []
+    for block in blocks[-8:]:
+        element, n = block.element, 0
+        while element.parent:
+            element, n = element.parent, n + 1
+        depth.append(n)
+    assert depth == [3, 4, 5, 5, 8, 5, 3, 0]
+
+
+def test_place_is_relative_to_the_element_with_most_text():
+    html = "<div><a href=/>menu</a></div><div><h1>t</h1><p>long text here<p>more</div><div id=secondary><p>side</p></div>"
+    assert [(b.text, b.place) for b in leaf_blocks(html)] == [
+        ("menu", "before"), ("t", "in"), ("long text here", "in"), ("more", "in"), ("side", "after")]
+
+
 @pytest.mark.parametrize("start", ["<body><p>", "<p>", "<b>", "", "<noscript><link><body>"])
 def test_a_head_without_end_tag_hides_no_text(start):
     html = f"<html><head><meta charset=utf-8>\n<title>t</title><noscript><img></noscript><script>x</script>\n{start}a <i>b</i><p>c"
