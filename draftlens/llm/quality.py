@@ -4,8 +4,10 @@ Two generative models, each a distribution over hashed words and word pairs, des
 (documents labelled good) and the raw corpus. A document's score is the mean logarithm of their
 ratio over its n-grams. Labelled documents turn scores into log-odds of belonging to the target;
 their expected number sets how many documents are drawn. The draw is a Gumbel top-k: each document
-adds random noise to its log-odds and the k greatest stay, which samples without replacement in
-proportion to the odds. A smaller ``noise`` sharpens the draw, so that fewer good documents go by chance.
+adds random noise to its logarithmic weight and the k greatest stay, which samples without replacement
+in proportion to the weights. ``importance_sample`` weighs by the ratio of the whole text.
+``good_documents``, which cleans a corpus, weighs by the odds with less noise, so that fewer good
+documents go by chance.
 """
 
 from __future__ import annotations
@@ -75,22 +77,25 @@ def log_ratios(docs: DataFrame, labels: DataFrame, target_documents: int = TARGE
 
 
 def score_documents(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """doc_id, ``digest`` of the text and ``score``, the mean log ratio over all its n-grams, drawn to 0 for short texts."""
+    """doc_id, ``digest`` of the text, ``log_ratio`` of the whole text in the two models, and ``score``, the mean over
+    all its n-grams, drawn to 0 for short texts."""
 
     def score(batches):
         import pyarrow as pa
 
         for batch in batches:
-            scores = []
+            totals, scores = [], []
             for text in batch.column("text").to_pylist():
                 total, n = 0.0, 0
                 for buckets in ngram_buckets(text, BUCKET_BITS):
                     total += float(ratios[buckets].sum(dtype=np.float64))
                     n += len(buckets)
+                totals.append(total)
                 scores.append(total / (n + SHORT_TEXT))
-            yield batch.drop_columns(["text"]).append_column("score", pa.array(scores, pa.float64()))
+            yield batch.drop_columns(["text"]).append_column("log_ratio", pa.array(totals, pa.float64())).append_column(
+                "score", pa.array(scores, pa.float64()))
 
-    return map_batches(keyed_texts(docs).withColumn("digest", text_digest()), score, "doc_id long, digest binary, score double")
+    return map_batches(keyed_texts(docs).withColumn("digest", text_digest()), score, "doc_id long, digest binary, log_ratio double, score double")
 
 
 def fit_log_odds(scores: np.ndarray, good: np.ndarray, penalty: float = 1e-4) -> tuple[float, float]:
@@ -142,8 +147,19 @@ def choose_documents(docs: DataFrame, labels: DataFrame, noise: float = NOISE, s
     return _drawn(docs, labels, noise, seed).select("doc_id", "score", "log_odds", "kept")
 
 
-def _drawn(docs: DataFrame, labels: DataFrame, noise: float = NOISE, seed: int = 7) -> DataFrame:
-    """One row per row of ``docs``: doc_id, digest, score, log_odds, kept.
+def importance_sample(docs: DataFrame, labels: DataFrame, seed: int = 7) -> DataFrame:
+    """One row per row of ``docs``: doc_id, log_ratio, score, log_odds, kept.
+
+    A plain draw without replacement in proportion to the ratio of the two models: the log ratio of
+    the whole text plus full Gumbel noise. Labels only set how many documents are drawn (see ``_drawn``).
+    """
+    return _drawn(docs, labels, 1.0, seed, "log_ratio").select("doc_id", "log_ratio", "score", "log_odds", "kept")
+
+
+def _drawn(docs: DataFrame, labels: DataFrame, noise: float = NOISE, seed: int = 7, weight: str = "log_odds") -> DataFrame:
+    """One row per row of ``docs``: doc_id, digest, log_ratio, score, log_odds, kept.
+
+    The draw is in proportion to the exponential of ``weight``, one of these columns.
 
     ``labels`` has doc_id and quality (1 for the target, 0 for the rest; null is ignored). Null and
     empty texts score 0. Repeated rows get the same noise and stay or go together. Without labels
@@ -160,11 +176,11 @@ def _drawn(docs: DataFrame, labels: DataFrame, noise: float = NOISE, seed: int =
     mixed = F.when(F.col("doc_id").isNull(), F.xxhash64("digest", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
     uniform = (F.pmod(mixed, F.lit(1 << 52)) + 0.5) / float(1 << 52)
     drawn = scores.withColumn("log_odds", F.col("score") * slope + level).withColumn(
-        "key", F.col("log_odds") - noise * F.log(-F.log(uniform))
+        "key", F.col(weight) - noise * F.log(-F.log(uniform))
     )
     expected = drawn.agg(F.sum(1 / (1 + F.exp(-F.col("log_odds"))))).first()[0] or 0
     bound = kth_greatest(drawn, round(expected))
-    return drawn.select("doc_id", "digest", "score", "log_odds", (F.col("key") >= bound).alias("kept"))
+    return drawn.select("doc_id", "digest", "log_ratio", "score", "log_odds", (F.col("key") >= bound).alias("kept"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -174,8 +190,8 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def chosen_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Which of all ``documents`` an importance-weighted draw towards good quality keeps."""
-    return choose_documents(
+    """Which of all ``documents`` a draw in proportion to their likeness to good ones keeps."""
+    return importance_sample(
         read_columns(spark, base_dir, "documents", "doc_id", "text"),
         read_columns(spark, base_dir, "labels", "doc_id", "quality"),
     )

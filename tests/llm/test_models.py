@@ -59,6 +59,33 @@ def test_good_documents_stay_and_junk_goes(spark):
     assert quality.choose_documents(docs, labels.limit(0)).count() == 202
 
 
+def test_importance_sample_equals_a_plain_version(spark):
+    rng = np.random.default_rng(11)
+    words = WORDS["aa"].split()
+    texts = [" ".join(rng.choice(words[: 4 + i % 9], 1 + i % 7)) for i in range(90)] + [None, ""]
+    labels = [(i, int(i % 9 < 4)) for i in range(0, 90, 2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in quality.importance_sample(docs, spark.createDataFrame(labels, "doc_id long, quality int")).collect()}
+    size = 1 << quality.BUCKET_BITS
+    grams = [np.concatenate([np.zeros(0, int), *word_hashes.ngram_buckets(t, quality.BUCKET_BITS)]).astype(int) for t in texts]
+    raw, good = np.ones(size), np.ones(size)
+    for own in grams:
+        np.add.at(raw, own, 1)
+    good += raw / raw.sum() * size
+    for i, label in labels:
+        if label:
+            np.add.at(good, grams[i], 1)
+    ratio = np.log(good / good.sum()) - np.log(raw / raw.sum())
+    hashes = {r.doc_id: r.h for r in docs.select("doc_id", F.xxhash64("doc_id", F.lit(7)).alias("h")).collect()}
+    keys = {}
+    for i, own in enumerate(grams):
+        assert found[i].log_ratio == pytest.approx(ratio[own].sum(), abs=1e-4)
+        keys[i] = ratio[own].sum() - np.log(-np.log((hashes[i] % (1 << 52) + 0.5) / (1 << 52)))
+    k = round(sum(1 / (1 + np.exp(-r.log_odds)) for r in found.values()))
+    assert 0 < k < len(texts)
+    assert {i for i, r in found.items() if r.kept} == set(sorted(keys, key=keys.get, reverse=True)[:k])
+
+
 def test_good_documents_without_an_id_stay(spark):
     rng = np.random.default_rng(9)
     good = [" ".join(rng.choice(WORDS["aa"].split(), 40)) for _ in range(120)]
