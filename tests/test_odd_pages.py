@@ -1,5 +1,7 @@
 """Malformed and unusual pages: each affects its own rows only, and nothing is cut."""
 
+import weakref
+
 from pages_fixture import log_rows, page, season_row, season_table
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from draftlens.functions import html_tokenizer
 from draftlens.functions.html_tokenizer import tokenize_page
 from draftlens.operators import html_tables as H
 from draftlens.operators import player_pages as PP
+from draftlens.operators.parse import parse_pages
 from draftlens.sources.tables import read_roster_csv, write_csv
 
 GOOD = page(season_table([season_row("2018", 10, 20, 300, 3, 5)]))
@@ -56,6 +59,25 @@ def test_a_page_that_cannot_be_read_fails_alone(spark, monkeypatch):
     assert [r.player_id for r in PP.table_catalog(parsed).collect()] == ["Good0000"]
 
 
+def test_facts_are_handed_on_before_a_batch_ends(spark, monkeypatch):
+    class Facts(dict):
+        """Unlike a plain dict it can be watched by weak references."""
+
+    seen = []
+
+    def tokenize(html, **wanted):
+        held = sum(facts() is not None for facts in seen)
+        result = Facts(tokenize_page(html, **wanted), meta_lines=[str(held)])
+        seen.append(weakref.ref(result))
+        return result
+
+    monkeypatch.setattr(html_tokenizer, "tokenize_page", tokenize)
+    long = GOOD.replace("</body>", f"<script>{'x' * 200_000}</script></body>")
+    parsed = parse_pages(spark.range(40, numPartitions=1).select("id", F.lit(long).alias("html"))).collect()
+    assert [r.id for r in parsed] == list(range(40))
+    assert max(int(r.meta_lines[0]) for r in parsed) < 10
+
+
 def test_only_wanted_facts_are_collected(spark):
     hidden = f"<!-- {season_table([season_row('2019', 1, 2, 3, 4, 5)])} --><!-- 2x Recognition --><!-- ad -->"
     html = page(hidden + '<table id="games"><tr><td>1</td></tr></table>' + season_table([season_row("2018", 10, 20, 300, 3, 5)]))
