@@ -20,6 +20,7 @@ from draftlens.llm.corpus import keyed_texts, map_batches, read_columns
 from draftlens.llm.word_tokens import WordEncoder, encoder, tokenizer_file
 
 LEAF_WORDS = 32
+ROWS_AT_ONCE = 256
 EDITS = "array<struct<start:int,end:int,replacement:string>>"
 
 # What must not stay in training text, and what replaces it.
@@ -117,13 +118,20 @@ def _filled(leaf_chars: list[int], leaf: int, step: int) -> int:
     return min(max(leaf, 0), len(leaf_chars) - 1)
 
 
+def small_parts(batches):
+    """The rows of Arrow batches, few at a time: words and trees take many times their text's size as Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def counted_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Adds ``leaf_chars`` and ``token_tree`` to doc_id and text; null text has an empty tree."""
 
     def count(batches):
         import pyarrow as pa
 
-        for batch in batches:
+        for batch in small_parts(batches):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             known = encoder(tokenizer)
             found = [
@@ -156,7 +164,7 @@ def count_after_edits(counted: DataFrame, tokenizer: str) -> DataFrame:
         import pyarrow.compute as pc
 
         kinds = [pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32())] + [pa.int64()] * 4
-        for batch in batches:
+        for batch in small_parts(batches):
             edited = pc.greater(pc.fill_null(pc.list_value_length(batch.column("edits")), 0), 0)
             # Documents without edits keep their columns as they are; only their total is read.
             same = batch.filter(pc.invert(edited))

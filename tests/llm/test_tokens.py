@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from draftlens.llm import edit_counts, packing, token_shards
@@ -128,6 +129,20 @@ def test_masked_counts(docs, tokenizers):
     assert [found[i].n_edits for i in (1, 2, 3, 4)] == [1, 0, 0, 2]
 
 
+def test_long_batches_are_counted_in_small_parts(docs, tokenizers):
+    parts = list(edit_counts.small_parts([pa.record_batch({"n": list(range(600))}), pa.record_batch({"n": [600]})]))
+    assert max(part.num_rows for part in parts) <= 256
+    assert [n for part in parts for n in part.column("n").to_pylist()] == list(range(601))
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    # Made-up addresses in every third text.
+    texts = {i: "word " * (i % 5) + ("at 10.0.0.7" if i % 3 == 0 else "") for i in range(600)}
+    counted = edit_counts.counted_documents(docs(list(texts.items())).coalesce(1), path)
+    tokens = WordEncoder(path)._tokenizer
+    rows = edit_counts.count_after_edits(edit_counts.with_private_edits(counted), path).collect()
+    assert {r.doc_id: (r.n_edits, r.n_tokens * 4) for r in rows} == {
+        i: (int(i % 3 == 0), len(ids_of(tokens, text))) for i, text in texts.items()}
+
+
 def test_pieces_equal_the_model_and_decode_back(docs, tokenizers):
     from sentencepiece import SentencePieceProcessor
 
