@@ -24,7 +24,13 @@ _MARKS = ".,;:!?#$%&*)]}\"-"
 # Byte-level vocabularies write each byte as a character: itself if it is visible, else the next from 256 on.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 _BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
+_LATIN = {chr(i): chr(i).encode().decode("latin-1").translate(_BYTE_LETTERS) for i in range(0x250)}
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
+# White space other than one space or line feed between two words.
+_UNEVEN = (
+    r"^[ \n]|[ \n][ \n]|[ \n]$|[\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+)
+CHARS_AT_ONCE = 1 << 23
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -73,12 +79,12 @@ class WordEncoder:
             self._older, self._cache, self._chars = self._cache, {}, 0
         known, older = self._cache, self._older
         new = words.difference(known)
-        marked = []
+        marked = {}  # the length of the word before its marks
         for word in new.copy():
             # Marks after a letter are a pre-token of their own, so "word" also serves "word," and "word!!".
             bare = word.rstrip(_MARKS)
             if len(bare) < len(word) and bare[-1:].isalpha() and bare[-1] < "\u0250":
-                marked.append((word, bare, word[len(bare):]))
+                marked[word] = len(bare)
                 new.discard(word)
                 new.add(bare)
                 new.add(word[len(bare):])
@@ -93,13 +99,14 @@ class WordEncoder:
         ]
         merge = self._tokenizer.model.tokenize
         for word in letters:
-            as_bytes = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            as_bytes = "".join([_LATIN[c] for c in word])
             known[word] = array("I", [t.id for t in merge(as_bytes)]).tobytes()
         rest = list(new.difference(letters))
         encoded = self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)
         known.update(zip(rest, [array("I", e.ids).tobytes() for e in encoded]))
-        known.update([(word, known[bare] + known[marks]) for word, bare, marks in marked])
-        self._chars += sum(map(len, new)) + sum(map(len, kept)) + sum(len(m[0]) for m in marked)
+        for word, end in marked.items():
+            known[word] = known[word[:end]] + known[word[end:]]
+        self._chars += sum(map(len, new)) + sum(map(len, kept)) + sum(map(len, marked))
         return known
 
     def encode_words(self, texts: list[str]) -> list[list[bytes]]:
@@ -113,12 +120,40 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each whole text; null counts as empty."""
-        out = []
-        for start in range(0, len(texts), 256):
-            split = [self._keys(text or "") for text in texts[start:start + 256]]
-            known = self._learn(set().union(*split))
-            out += [b"".join(map(known.__getitem__, words)) for words in split]
-        return out
+        out, part, chars = [], [], 0
+        for text in texts:
+            part.append(text or "")
+            chars += len(part[-1])
+            if chars >= CHARS_AT_ONCE:
+                out += self._encode_part(part)
+                part, chars = [], 0
+        return out + self._encode_part(part)
+
+    def _encode_part(self, texts: list[str]) -> list[bytes]:
+        """Evenly spaced texts are split and joined as one Arrow column, the others one by one."""
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        even = [len(text) <= CHARS_AT_ONCE for text in texts]
+        column = pa.array([text if short else " " for text, short in zip(texts, even)], pa.string())
+        uneven = pc.match_substring_regex(column, _UNEVEN)
+        column = column.filter(pc.invert(uneven))
+        if self._folds:
+            split = pc.split_pattern(pc.ascii_lower(pc.replace_substring(column, "\n", " ")), " ")
+        else:
+            for space in " \n":
+                column = pc.replace_substring(column, space, "\x1f" + space)
+            split = pc.split_pattern(column, "\x1f")
+        words = split.values.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = self._learn(set(distinct))
+        ids = pa.array([known[word] for word in distinct], pa.binary()).take(words.indices)
+        joined = iter(pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist())
+        return [self._encode_uneven(text) if odd else next(joined) for text, odd in zip(texts, uneven.to_pylist())]
+
+    def _encode_uneven(self, text: str) -> bytes:
+        words = self._keys(text)
+        return b"".join(map(self._learn(set(words)).__getitem__, words))
 
 
 @functools.lru_cache(maxsize=2)

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from draftlens.llm import edit_counts, packing, token_shards
+from draftlens.llm import edit_counts, packing, token_shards, word_tokens
 from draftlens.llm.key_index import KeyIndex, fingerprints
 from draftlens.llm.piece_transducer import PieceTransducer, encode_pieces
 from draftlens.llm.word_tokens import WordEncoder
@@ -27,6 +27,22 @@ def test_word_cache_equals_whole_text_encoding(tokenizers, name):
     assert encoder.encode([None]) == [b""]
 
 
+def test_words_of_many_texts_are_looked_up_together(tokenizers, monkeypatch):
+    encoder, asked = WordEncoder(os.path.join(tokenizers, "byte_bpe_50k.json")), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: asked.append(len(words)) or learn(words))
+    texts = [f"the number {i % 7},\nthe end" for i in range(1000)]
+    assert encoder.encode(texts) == [ids_of(encoder._tokenizer, text) for text in texts]
+    assert asked == [11]  # "the", " number", seven numbers, "\nthe" and " end"
+
+
+def test_long_texts_are_encoded_in_parts(tokenizers, monkeypatch):
+    monkeypatch.setattr(word_tokens, "CHARS_AT_ONCE", 20)
+    encoder = WordEncoder(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    texts = ["one two", "", "three four five, six seven eight", "nine", "ten\neleven twelve"]
+    assert encoder.encode(texts) == [ids_of(encoder._tokenizer, text) for text in texts]
+
+
 def test_key_index_gives_each_key_its_own_slot():
     keys = np.unique(np.random.default_rng(0).integers(-2**62, 2**62, 5000))
     index = KeyIndex.build(keys)
