@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,11 @@ class PieceTransducer:
             stop for stop in ".,"
             if not any(a.isascii() and a.isalpha() and b == stop for piece in self.lexicon for a, b in zip(piece, piece[1:]))
         }
-        self._prefixes = {piece[:n] for piece in self.lexicon for n in range(1, len(piece) + 1)}
+        # No piece crosses a line feed, so the lines of a word have paths of their own.
+        self._whole_lines = not any("\n" in piece for piece in self.lexicon)
+        # Every beginning of a piece, and whether it is one itself.
+        self._begun = {piece[:n]: False for piece in self.lexicon for n in range(1, len(piece))} | dict.fromkeys(self.lexicon, True)
+        self._scores = {piece: score for piece, (_, score) in self.lexicon.items()}
         self._spelled = [piece.encode() for piece in self.pieces]
         for byte, i in self.bytes.items():
             self._spelled[i] = bytes([byte])
@@ -58,52 +63,60 @@ class PieceTransducer:
 
     def _stays_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces, best score first, ends in these two."""
-        symbols = list(left + right)
-        while len(symbols) > 1:
-            joined = [self.lexicon.get(a + b, (0, -np.inf))[1] for a, b in zip(symbols, symbols[1:])]
-            best = max(joined)
-            if best == -np.inf:
-                break
+        symbols, edge = list(left + right), len(left)  # the edge is where the right piece begins
+        score, none = self._scores.get, -np.inf
+        joined = [score(a + b, none) for a, b in zip(symbols, symbols[1:])]
+        while joined and (best := max(joined)) != none:
             at = joined.index(best)
+            if at + 1 == edge:
+                return False
+            edge -= at < edge
             symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
+            del joined[at]
+            if at:
+                joined[at - 1] = score(symbols[at - 1] + symbols[at], none)
+            if at < len(joined):
+                joined[at] = score(symbols[at] + symbols[at + 1], none)
         return symbols == [left, right]
 
     def path(self, word: str) -> list[int]:
         """Ids along the cheapest path for one normalised word."""
-        n = len(word)
+        n, begun, apart = len(word), self._begun.get, self._apart
         cost = [0.0] + [float("inf")] * n
-        came: list[tuple[int, str | None]] = [(0, None)] * (n + 1)  # where the last arc began, its piece
+        came: list[str | None] = [None] * (n + 1)  # the last arc's piece; none where it spells a character
         for start in range(n):
             if cost[start] == float("inf"):
                 continue
-            last = came[start][1]
+            last, dearer = came[start], cost[start] + PIECE_COST
             for end in range(start + 1, n + 1):
                 piece = word[start:end]
-                if piece not in self._prefixes:
+                is_piece = begun(piece)
+                if is_piece is None:
                     break
-                if piece in self.lexicon and cost[start] + PIECE_COST < cost[end] and (
-                    last is None or self._apart(last, piece)
-                ):
-                    cost[end], came[end] = cost[start] + PIECE_COST, (start, piece)
+                if is_piece and dearer < cost[end] and (last is None or apart(last, piece)):
+                    cost[end], came[end] = dearer, piece
             if word[start] not in self.lexicon and cost[start] + BYTE_COST < cost[start + 1]:
-                cost[start + 1], came[start + 1] = cost[start] + BYTE_COST, (start, None)
+                cost[start + 1], came[start + 1] = cost[start] + BYTE_COST, None
         out, at = [], n
         while at:
-            start, piece = came[at]
+            piece = came[at]
             if piece is None:
-                out += [self.bytes[b] for b in reversed(word[start:at].encode("utf-8", "replace"))]
+                out += [self.bytes[b] for b in reversed(word[at - 1].encode("utf-8", "replace"))]
+                at -= 1
             else:
                 out.append(self.lexicon[piece][0])
-            at = start
+                at -= len(piece)
         return out[::-1]
 
     def _word_ids(self, word: str) -> bytes:
         found = self._words.get(word)
         if found is None:
-            if word[-1] in self._stops and word[-2:-1].isascii() and word[-2:-1].isalpha():
+            if self._whole_lines and "\n" in word and word != "\n":
+                found = b"".join([self._word_ids(part) for part in re.split("(\n)", word) if part])
+            elif word[-1] in self._stops and word[-2:-1].isascii() and word[-2:-1].isalpha():
                 found = self._word_ids(word[:-1]) + self._word_ids(word[-1])
             else:
-                found = np.array(self.path(word), "<u4").tobytes()
+                found = array("I", self.path(word)).tobytes()
             self._words[word] = found
         return found
 

@@ -171,3 +171,15 @@ def test_pieces_equal_the_model_and_decode_back(docs, tokenizers):
         assert own.decode(ids) == text.replace("▁", " ")
     rows = {r.doc_id: r for r in encode_pieces(docs([(1, None), (2, "a b")]), path).collect()}
     assert bytes(rows[1].ids) == b"" and rows[1].decoded == "" and rows[2].decoded == "a b"
+
+
+def test_lines_of_a_word_share_their_paths(tokenizers, monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(tokenizers, "piece_bpe_32k.model")
+    own, found = PieceTransducer(path), []
+    find = own.path
+    monkeypatch.setattr(own, "path", lambda word: found.append(word) or find(word))
+    text = "end.\nNext end.\nLast\n\n end"
+    assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == SentencePieceProcessor(model_file=path).encode(text)
+    assert sorted(found) == sorted(["▁end", ".", "\n", "Next", "Last"])
