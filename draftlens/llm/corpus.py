@@ -7,9 +7,10 @@ import os
 import shutil
 import tempfile
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -74,6 +75,18 @@ def ship_package(spark: SparkSession) -> None:
     context._draftlens_shipped = True
 
 
+def small_parts(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches, few at a time: as Python objects, texts and their words take many times the space.
+
+    Memory that a batch needed goes back to the system, as workers wait for further tasks beside running ones.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def map_batches(df: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
     """``df.mapInArrow`` with a function that uses this package's modules."""
     ship_package(df.sparkSession)

@@ -17,11 +17,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from draftlens.llm.corpus import keyed_texts, map_batches, read_columns, ship_package
+from draftlens.llm.corpus import keyed_texts, map_batches, read_columns, ship_package, small_parts
 
 BUCKET_BITS = 16
 DIMENSIONS = 16
@@ -32,6 +32,7 @@ EXCERPT_CHARS = 2000  # characters of a training text, at most
 LEAST_SHARE, ODD_TEXTS = 0.6, 0.01
 UNKNOWN = "und"
 SLICE = 1 << 20
+ROWS_AT_ONCE = 1024
 
 _LETTERS_ONLY = bytes(b if chr(b).isalpha() or b >= 128 else 32 for b in range(256))
 
@@ -175,9 +176,7 @@ def _read_texts(docs: DataFrame, model: LanguageModel, name: str) -> DataFrame:
     texts = docs.select(name, F.col("text").cast("string").alias("text"))
 
     def read(batches):
-        import pyarrow as pa
-
-        for batch in batches:
+        for batch in small_parts(batches, ROWS_AT_ONCE):
             found = [model.read(text) for text in batch.column("text").to_pylist()]
             found = [(*x, model.rejects(x[0], x[2])) for x in found]
             kinds = (pa.string(), pa.float64(), pa.float64(), pa.bool_())
@@ -206,10 +205,10 @@ def documents_in_known_languages(docs: DataFrame, labelled: DataFrame) -> DataFr
     model = fit_languages(labelled)
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf("boolean")
-    def recognised(texts: pd.Series) -> pd.Series:
-        found = [model.read(text) for text in texts]
-        return pd.Series([not model.rejects(name, lead) for name, _, lead in found], dtype=bool)
+    @F.arrow_udf("boolean")
+    def recognised(texts: pa.Array) -> pa.Array:
+        found = (model.read(text.as_py()) for text in texts)
+        return pa.array([not model.rejects(name, lead) for name, _, lead in found], pa.bool_())
 
     return docs.filter(recognised(F.col("text").cast("string")))
 

@@ -19,11 +19,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.llm.corpus import keyed_texts, map_batches, read_columns
+from draftlens.llm.corpus import keyed_texts, map_batches, read_columns, small_parts
 from draftlens.llm.word_tokens import encoder, tokenizer_file
 
 WINDOW = 2048
 MAX_OPEN = 8192
+ROWS_AT_ONCE = 1024
 
 # A piece: doc_id, ids of the document before it, its ids as bytes, ids of the whole document.
 Piece = tuple[int, int, bytes, int]
@@ -130,7 +131,7 @@ def pack_documents(
                 names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
             )
 
-        for batch in batches:
+        for batch in small_parts(batches, ROWS_AT_ONCE):
             encoded = encoder(tokenizer).encode(batch.column("text").to_pylist())
             yield batch_of([
                 row for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded)

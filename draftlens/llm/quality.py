@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.llm.corpus import keyed_texts, map_batches, read_columns, row_key, rows_with_keys, text_digest
+from draftlens.llm.corpus import keyed_texts, map_batches, read_columns, row_key, rows_with_keys, small_parts, text_digest
 from draftlens.llm.word_hashes import ngram_buckets
 from draftlens.sources.tables import shared_dir
 
@@ -24,6 +24,7 @@ BUCKET_BITS = 16
 TARGET_DOCUMENTS = 20_000  # labelled documents behind the target model, at most
 LABELLED_SCORES = 20_000  # labelled scores behind the log-odds, at most
 NOISE = 0.25  # weight of the random part of the draw; 1 samples in plain proportion to the odds
+ROWS_AT_ONCE = 1024
 SHORT_TEXT = 50  # n-grams at which a text's own mean counts half
 
 
@@ -53,7 +54,7 @@ def log_ratios(docs: DataFrame, labels: DataFrame, target_documents: int = TARGE
         import pyarrow as pa
 
         sums = np.zeros((2, size), np.int64)
-        for batch in batches:
+        for batch in small_parts(batches, ROWS_AT_ONCE):
             for text, in_target in zip(batch.column("text").to_pylist(), batch.column("in_target").to_pylist()):
                 for buckets in ngram_buckets(text, BUCKET_BITS):
                     found = np.bincount(buckets, minlength=size)
@@ -83,7 +84,7 @@ def score_documents(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     def score(batches):
         import pyarrow as pa
 
-        for batch in batches:
+        for batch in small_parts(batches, ROWS_AT_ONCE):
             totals, scores = [], []
             for text in batch.column("text").to_pylist():
                 total, n = 0.0, 0

@@ -31,6 +31,7 @@ _UNEVEN = (
     r"^[ \n]|[ \n][ \n]|[ \n]$|[\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 CHARS_AT_ONCE = 1 << 23
+KNOWN_WORDS = 1 << 18
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -46,7 +47,7 @@ class WordEncoder:
     the new half, so memory stays bounded and frequent words stay known.
     """
 
-    def __init__(self, path: str, max_words: int = 500_000, max_chars: int = 1 << 25):
+    def __init__(self, path: str, max_words: int = KNOWN_WORDS, max_chars: int = 1 << 24):
         # One thread per worker: Spark already runs one worker per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -157,6 +158,6 @@ class WordEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, max_words: int = KNOWN_WORDS) -> WordEncoder:
     """One encoder per Python worker and file, kept from task to task."""
-    return WordEncoder(path)
+    return WordEncoder(path, max_words)

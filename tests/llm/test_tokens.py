@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from draftlens.llm import edit_counts, packing, token_shards, word_tokens
+from draftlens.llm import corpus, edit_counts, packing, token_shards, word_tokens
 from draftlens.llm.key_index import KeyIndex, fingerprints
 from draftlens.llm.piece_transducer import PieceTransducer, encode_pieces
 from draftlens.llm.word_tokens import WordEncoder
@@ -43,6 +43,22 @@ def test_long_texts_are_encoded_in_parts(tokenizers, monkeypatch):
     assert encoder.encode(texts) == [ids_of(encoder._tokenizer, text) for text in texts]
 
 
+def words_kept(encoder):
+    for start in range(0, 700_000, 20_000):
+        encoder.encode([" ".join(map(str, range(start, start + 20_000)))])
+    return len(encoder._cache) + len(encoder._older)
+
+
+def test_encoders_forget_rare_words(tokenizers):
+    assert words_kept(word_tokens.encoder(os.path.join(tokenizers, "byte_bpe_50k.json"))) < 600_000
+
+
+def test_small_parts_hold_all_rows_in_order():
+    batches = [pa.RecordBatch.from_pydict({"x": list(range(a, b))}) for a, b in ((0, 10), (10, 10), (10, 13))]
+    parts = [part.column("x").to_pylist() for part in corpus.small_parts(iter(batches), 4)]
+    assert parts == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9], [10, 11, 12]]
+
+
 def test_key_index_gives_each_key_its_own_slot():
     keys = np.unique(np.random.default_rng(0).integers(-2**62, 2**62, 5000))
     index = KeyIndex.build(keys)
