@@ -12,15 +12,16 @@ import re
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.llm.corpus import keyed_texts, map_batches, read_columns
+from draftlens.llm.corpus import keyed_texts, map_batches, read_columns, small_parts
 from draftlens.llm.word_tokens import WordEncoder, encoder, tokenizer_file
 
 LEAF_WORDS = 32
-ROWS_AT_ONCE = 256
+KNOWN_WORDS = 1 << 17  # in each half of an encoder's cache; a task runs several steps with one each
 EDITS = "array<struct<start:int,end:int,replacement:string>>"
 
 # What must not stay in training text, and what replaces it.
@@ -118,22 +119,13 @@ def _filled(leaf_chars: list[int], leaf: int, step: int) -> int:
     return min(max(leaf, 0), len(leaf_chars) - 1)
 
 
-def small_parts(batches):
-    """The rows of Arrow batches, few at a time: words and trees take many times their text's size as Python objects."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield batch.slice(start, ROWS_AT_ONCE)
-
-
 def counted_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Adds ``leaf_chars`` and ``token_tree`` to doc_id and text; null text has an empty tree."""
 
     def count(batches):
-        import pyarrow as pa
-
         for batch in small_parts(batches):
             texts = [text or "" for text in batch.column("text").to_pylist()]
-            known = encoder(tokenizer)
+            known = encoder(tokenizer, KNOWN_WORDS)
             found = [
                 document_tree(text, known.words(text), ids) for text, ids in zip(texts, known.encode_words(texts))
             ]
@@ -160,9 +152,6 @@ def count_after_edits(counted: DataFrame, tokenizer: str) -> DataFrame:
     names = ["doc_id", "text", "leaf_chars", "token_tree", "n_edits", "n_tokens", "n_tokens_after", "encoded_chars"]
 
     def follow(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
         kinds = [pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32())] + [pa.int64()] * 4
         for batch in small_parts(batches):
             edited = pc.greater(pc.fill_null(pc.list_value_length(batch.column("edits")), 0), 0)
@@ -179,7 +168,7 @@ def count_after_edits(counted: DataFrame, tokenizer: str) -> DataFrame:
                 text, chars, tree = row["text"] or "", row["leaf_chars"], row["token_tree"]
                 edits = [(e["start"], e["end"], e["replacement"] or "") for e in row["edits"]]
                 before = total(tree)
-                text, encoded = apply_edits(text, chars, tree, edits, encoder(tokenizer))
+                text, encoded = apply_edits(text, chars, tree, edits, encoder(tokenizer, KNOWN_WORDS))
                 rows.append((row["doc_id"], text, chars, tree, len(edits), before, total(tree), encoded))
             columns = zip(*rows) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
@@ -206,9 +195,12 @@ def private_spans(text: str | None) -> list[tuple[int, int, str]]:
 def with_private_edits(counted: DataFrame) -> DataFrame:
     """Adds the ``edits`` that mask private details."""
 
-    @F.pandas_udf(EDITS)
-    def spans(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: [dict(zip(("start", "end", "replacement"), e)) for e in private_spans(text)])
+    @F.arrow_udf(EDITS)
+    def spans(texts: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("replacement", pa.string())]))
+        # One text at a time: the found spans are few, the texts of a batch are not.
+        found = (private_spans(text.as_py()) for text in texts)
+        return pa.array([[dict(zip(("start", "end", "replacement"), e)) for e in spans] for spans in found], kind)
 
     return counted.withColumn("edits", spans("text"))
 

@@ -53,6 +53,11 @@ def test_encoders_forget_rare_words(tokenizers):
     assert words_kept(word_tokens.encoder(os.path.join(tokenizers, "byte_bpe_50k.json"))) < 600_000
 
 
+def test_counting_steps_keep_fewer_words(tokenizers):
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    assert words_kept(word_tokens.encoder(path, edit_counts.KNOWN_WORDS)) < 300_000
+
+
 def test_small_parts_hold_all_rows_in_order():
     batches = [pa.RecordBatch.from_pydict({"x": list(range(a, b))}) for a, b in ((0, 10), (10, 10), (10, 13))]
     parts = [part.column("x").to_pylist() for part in corpus.small_parts(iter(batches), 4)]
